@@ -1,0 +1,5 @@
+"""Text forms of a word count record (re-exported from ``text``)."""
+
+from tidepool.functions.text import render_compact, render_named
+
+__all__ = ["render_compact", "render_named"]
