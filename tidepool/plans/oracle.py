@@ -260,12 +260,13 @@ FROM rec, last_m QUALIFY row_number() OVER (PARTITION BY word ORDER BY i DESC) =
 """
 
 SOCKET_SESSIONS_SQL = f"""
-WITH l AS (SELECT timestamp, len({_tokens("value")}) AS n,
-                  lag(timestamp) OVER (ORDER BY timestamp) AS prev FROM socket_lines),
-f AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(timestamp) - epoch_us(prev) > 30000000 THEN 1 ELSE 0 END)
-                OVER (ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sid FROM l)
+WITH l AS (SELECT timestamp, len({_tokens("value")}) AS n FROM socket_lines),
+d AS (SELECT DISTINCT timestamp FROM l),
+f AS (SELECT timestamp, sum(CASE WHEN prev IS NULL OR epoch_us(timestamp) - epoch_us(prev) > 30000000 THEN 1 ELSE 0 END)
+                        OVER (ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT timestamp, lag(timestamp) OVER (ORDER BY timestamp) AS prev FROM d))
 SELECT min(timestamp) AS session_start, max(timestamp) + INTERVAL 30 SECOND AS session_end,
-       count(*) AS lines, CAST(sum(n) AS BIGINT) AS tokens FROM f GROUP BY sid
+       count(*) AS lines, CAST(sum(n) AS BIGINT) AS tokens FROM l JOIN f USING (timestamp) GROUP BY sid
 """
 
 REPORT_NOTE_WORD_COUNTS_SQL = f"""
@@ -411,13 +412,15 @@ FROM ({_REPORTS}) WHERE key IS NOT NULL GROUP BY ALL
 
 STATION_SESSIONS_SQL = f"""
 WITH {_REPORT_RECS}, {_STRUCTURED},
-s AS (SELECT station, event_time, report_id,
-             lag(event_time) OVER (PARTITION BY station ORDER BY event_time) AS prev FROM st
-      WHERE station IS NOT NULL AND event_time IS NOT NULL),
-f AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 600000000 THEN 1 ELSE 0 END)
-                OVER (PARTITION BY station ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+s AS (SELECT station, event_time, report_id FROM st WHERE station IS NOT NULL AND event_time IS NOT NULL),
+d AS (SELECT DISTINCT station, event_time FROM s),
+f AS (SELECT station, event_time,
+             sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 600000000 THEN 1 ELSE 0 END)
+               OVER (PARTITION BY station ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+      FROM (SELECT *, lag(event_time) OVER (PARTITION BY station ORDER BY event_time) AS prev FROM d))
 SELECT station, min(event_time) AS session_start, max(event_time) + INTERVAL 10 MINUTE AS session_end,
-       count(*) AS reports, count(DISTINCT report_id) AS distinct_reports FROM f GROUP BY station, sid
+       count(*) AS reports, count(DISTINCT report_id) AS distinct_reports
+FROM s JOIN f USING (station, event_time) GROUP BY station, sid
 """
 
 _ENTRIES = ("e AS (SELECT *, regexp_extract(file, '[^/]*$') AS name, "
