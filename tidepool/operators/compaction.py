@@ -1,0 +1,73 @@
+"""Rewrite many small text files into few files of bounded size.
+
+Lines of each folder get exact byte offsets without a global sort: sizes
+are summed per (folder, input partition), those few sums are prefix-summed,
+and a window within each input partition (bounded by the scan's split size)
+adds the running size.  A line starting at offset ``s`` goes to chunk
+``s // (max_bytes / 2)``; a chunk then holds at most ``max_bytes`` (half
+from lines starting in it, at most half more from its last line).  Lines
+longer than half the bound get a chunk of their own.
+
+Each chunk becomes exactly one file: chunk ``g`` is routed to shuffle
+partition ``g`` by giving it a key whose Spark hash lands there, found by
+hashing a range of candidate keys, so no two chunks share a writer task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+from tidepool.streaming.sinks import MAX_FILE_BYTES
+
+
+def assign_chunks(lines: DataFrame, folder_col: str = "folder", value_col: str = "value",
+                  max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Add ``chunk`` (per folder) so each chunk's lines, with one LF each,
+    total at most ``max_bytes`` unless one line is longer."""
+    half = max(1, max_bytes // 2)
+    d = (lines.withColumn("__b", F.octet_length(value_col) + 1)
+         .withColumn("__p", F.spark_partition_id())
+         .withColumn("__i", F.monotonically_increasing_id()))
+    spark = d.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None):
+        # Pin partition ids and row ids: both feed the offsets, so a retried
+        # task must see the same rows in the same places.
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        d = d.checkpoint(eager=True)
+    sums = d.groupBy(folder_col, "__p").agg(F.sum("__b").alias("__s"))
+    wf = Window.partitionBy(folder_col).orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    base = sums.select(folder_col, "__p", F.coalesce(F.sum("__s").over(wf), F.lit(0)).alias("__base"))
+    wl = Window.partitionBy(folder_col, "__p").orderBy("__i").rowsBetween(Window.unboundedPreceding, -1)
+    placed = (d.withColumn("__run", F.coalesce(F.sum("__b").over(wl), F.lit(0)))
+              .join(base, [folder_col, "__p"])
+              .withColumn("__start", F.col("__base") + F.col("__run")))
+    chunk = F.when(F.col("__b") > half, F.concat(F.lit("L"), F.col("__start").cast("string"))) \
+        .otherwise(F.concat(F.lit("C"), (F.floor(F.col("__start") / half)).cast("string")))
+    return placed.withColumn("chunk", chunk).drop("__b", "__p", "__i", "__run", "__base", "__start")
+
+
+def route_keys(spark: SparkSession, n: int, oversample: int = 32) -> DataFrame:
+    """``gid, route`` for ``gid`` in ``0..n-1``: ``route`` hashes (with the
+    hash Spark's shuffle uses) to partition ``gid`` of ``n``."""
+    cand = spark.range(0, n * oversample).select(F.col("id").alias("route"),
+                                                 F.pmod(F.hash("id"), F.lit(n)).alias("gid"))
+    keys = cand.groupBy("gid").agg(F.min("route").alias("route"))
+    return keys
+
+
+def write_chunks(chunked: DataFrame, out_root: str, folder_col: str = "folder", value_col: str = "value") -> int:
+    """Write each (folder, chunk) as one text file below ``out_root/<folder>``;
+    returns the number of files."""
+    spark = chunked.sparkSession
+    ids = chunked.select(folder_col, "chunk").distinct()
+    n = ids.count()
+    if n == 0:
+        return 0
+    numbered = ids.withColumn("gid", (F.row_number().over(Window.orderBy(folder_col, "chunk")) - 1).cast("long"))
+    keys = route_keys(spark, n)
+    if keys.count() < n:
+        raise RuntimeError("could not route every chunk to its own partition")
+    routed = chunked.join(numbered.join(keys, "gid"), [folder_col, "chunk"])
+    (routed.repartition(n, "route").select(F.col(value_col).alias("value"), F.col(folder_col).alias("folder"))
+     .write.mode("errorifexists").partitionBy("folder").text(out_root))
+    return n

@@ -74,3 +74,20 @@ def archive_reconcile(spark: SparkSession, tables_dir: str, group_id: str = "rep
     matched = pieces.join(stored, "piece", "left")
     return matched.groupBy("partition", "offset").agg(
         F.coalesce(F.bool_and(F.col("piece").isNull() | F.col("found").isNotNull()), F.lit(True)).alias("archived"))
+
+
+def compact_archive(spark: SparkSession, archive_root: str, out_root: str,
+                    max_bytes: int | None = None) -> int:
+    """Rewrite the finished files of an archive folder tree into few files of
+    at most ``max_bytes`` (128 MB by default) per folder, below ``out_root``.
+
+    Hidden in-progress leftovers are not carried over.  The old tree is left
+    as it is; readers switch to ``out_root`` once this returns, so they see
+    either the old files or the new ones.  Returns the number of files.
+    """
+    from tidepool.operators.compaction import assign_chunks, write_chunks
+    from tidepool.sources.archive import read_archive_folder
+    from tidepool.streaming.sinks import MAX_FILE_BYTES
+    lines = with_archive_entry(read_archive_folder(spark, archive_root)).where(F.col("finished"))
+    chunked = assign_chunks(lines.select("folder", "value"), max_bytes=max_bytes or MAX_FILE_BYTES)
+    return write_chunks(chunked, out_root)

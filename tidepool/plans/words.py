@@ -215,3 +215,35 @@ def event_time_word_count(spark: SparkSession, tables_dir: str, size_s: int = 2,
     return out.select("window_start",
                       F.timestamp_micros(F.unix_micros("window_start") + win_us).alias("window_end"),
                       "word", "count", "dropped_late")
+
+
+def word_count_restart(spark: SparkSession, tables_dir: str, group_id: str = "wordcount-2s",
+                       topic: str = "lines.raw", size_s: int = 2, delay_s: int = 10) -> DataFrame:
+    """Finish the windows a stopped windowed word count left open.
+
+    The stopped run had consumed every record below its group's latest
+    committed offset per partition (the saved state); a restart reads the
+    records from there on.  At the stop, the watermark stood ``delay_s``
+    behind the newest record time consumed, so every window ending after it
+    was still open, holding partial counts.  Result, for each such window
+    that holds saved counts and each word in it: window_start, window_end,
+    word, saved_count (tokens counted before the stop) and count (final,
+    after the restart's records are added).  Partitions without a commit are
+    not resumed and contribute nothing.
+    """
+    from tidepool.operators import offsets as O
+    resume = O.resume_offsets(read_table(spark, tables_dir, "offset_commits"), group_id, topic)
+    recs = timed_line_records(spark, tables_dir).join(resume, "partition")
+    recs = recs.withColumn("saved", F.col("offset") < F.col("resume_offset"))
+    stop = recs.where("saved").agg(F.max("timestamp").alias("t")).scalar()
+    win_us = size_s * 1_000_000
+    start = floor_time(F.col("timestamp"), win_us)
+    open_recs = recs.withColumn("window_start", start).where(
+        F.unix_micros("window_start") + win_us > F.unix_micros(stop) - delay_s * 1_000_000)
+    toks = explode_tokens(open_recs, keep=["window_start", "saved"])
+    counts = toks.groupBy("window_start", "word").agg(F.count_if("saved").alias("saved_count"),
+                                                      F.count(F.lit(1)).alias("count"))
+    with_state = counts.groupBy("window_start").agg(F.sum("saved_count").alias("s")).where("s > 0").select("window_start")
+    return (counts.join(with_state, "window_start", "left_semi")
+            .select("window_start", F.timestamp_micros(F.unix_micros("window_start") + win_us).alias("window_end"),
+                    "word", "saved_count", "count"))

@@ -20,8 +20,10 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     hidden ``_metadata`` column, so nothing is listed on the driver beyond
     Spark's own file index.
     """
+    # The scan reports paths as URIs; decode them ('+' is literal in a path).
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
     df = (spark.read.option("recursiveFileLookup", "true").text(root)
-          .select(F.col("_metadata.file_path").alias("path"),
+          .select(path.alias("path"),
                   F.col("_metadata.file_modification_time").alias("modified"),
                   "value"))
     prefix = root.rstrip("/") + "/"
