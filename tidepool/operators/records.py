@@ -21,14 +21,16 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None,
                      key: list[str] | None = None) -> DataFrame:
     """One row per record.
 
-    Only ``columns`` (plus the key) travel through the shuffle; the
-    aggregation de-duplicates within each input partition before the
-    exchange, so copies cost no network.  The exchange hashes the full
-    record key, so a hot topic partition still spreads evenly.
+    Copies of a record are whole-row equal, so a ``distinct`` over the key
+    and the kept ``columns`` is exact.  It plans as a hash aggregation that
+    de-duplicates within each task before the exchange (copies cost no
+    network), and filters on kept columns (a non-null value, a timestamp
+    type) are pushed below it into the Parquet scan.  The exchange hashes
+    the whole record, so a hot topic partition still spreads evenly.
     """
     key = key or RECORD_KEY
     keep = list(dict.fromkeys(key + (columns or [c for c in df.columns if c not in key])))
-    return df.select(*keep).dropDuplicates(key)
+    return df.select(*keep).distinct()
 
 
 def decoded_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
