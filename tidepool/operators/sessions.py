@@ -25,40 +25,44 @@ def _slice(ts: Column, gap_s: int) -> Column:
 
 
 def slice_sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: int,
-                   sums: dict[str, Column] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Assign sessions.
+                   sums: dict[str, Column] | None = None, distinct: str | None = None) -> DataFrame:
+    """Sessions of ``df`` per ``keys``.
 
-    Returns ``(sessions, slice_map)``.  ``sessions`` has ``keys,
-    session_start, session_end`` (last time + gap), ``rows`` and one column
-    per entry of ``sums`` (an aggregate expression evaluated per slice and
-    summed).  ``slice_map`` maps ``keys, __tp_slice`` to ``session_start``,
-    for attaching rows (or per-slice partial results) to their session.
+    Returns ``keys, session_start, session_end`` (last time + gap),
+    ``rows``, one column per entry of ``sums`` (an aggregate over rows,
+    summed over the session) and, when ``distinct`` names a column,
+    ``distinct_<column>``: its distinct non-null values in the session.
+
+    Rows are reduced once, per (key, slice[, distinct value]); both the
+    session bounds and the distinct counts come from that one aggregate.
     """
     sums = sums or {}
     t = F.col(time_col)
-    per_slice = (df.withColumn(_SLICE, _slice(t, gap_s))
-                 .groupBy(*keys, _SLICE)
-                 .agg(F.min(t).alias("first"), F.max(t).alias("last"),
-                      F.count(F.lit(1)).alias("rows"),
-                      *[agg.alias(name) for name, agg in sums.items()]))
+    base = df.withColumn(_SLICE, _slice(t, gap_s))
+    group = [*keys, _SLICE] + ([distinct] if distinct else [])
+    per = base.groupBy(*group).agg(F.min(t).alias("first"), F.max(t).alias("last"),
+                                   F.count(F.lit(1)).alias("rows"),
+                                   *[agg.alias(name) for name, agg in sums.items()])
+    per_slice = per.groupBy(*keys, _SLICE).agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                               F.sum("rows").alias("rows"),
+                                               *[F.sum(name).alias(name) for name in sums])
     w = Window.partitionBy(*keys).orderBy(_SLICE)
     prev_last = F.lag("last").over(w)
     gap_us = gap_s * 1_000_000
     starts = F.when(prev_last.isNull() |
                     (F.unix_micros(F.col("first")) - F.unix_micros(prev_last) > gap_us), 1).otherwise(0)
-    flagged = per_slice.withColumn("__tp_new", starts)
-    numbered = flagged.withColumn(
-        "__tp_sid", F.sum("__tp_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    ws = Window.partitionBy(*keys, "__tp_sid")
-    mapped = numbered.withColumn("session_start", F.min("first").over(ws))
+    numbered = (per_slice.withColumn("__tp_new", starts)
+                .withColumn("__tp_sid", F.sum("__tp_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    mapped = numbered.withColumn("session_start", F.min("first").over(Window.partitionBy(*keys, "__tp_sid")))
     sessions = (mapped.groupBy(*keys, "session_start")
                 .agg((F.max("last") + F.make_dt_interval(secs=F.lit(gap_s))).alias("session_end"),
                      F.sum("rows").cast("long").alias("rows"),
                      *[F.sum(name).cast("long").alias(name) for name in sums]))
+    if not distinct:
+        return sessions
     slice_map = mapped.select(*keys, _SLICE, "session_start")
-    return sessions, slice_map
-
-
-def session_slice(ts: Column, gap_s: int) -> Column:
-    """The slice id used by ``slice_sessions`` for a timestamp column."""
-    return _slice(ts, gap_s).alias(_SLICE)
+    ids = (per.select(*keys, _SLICE, distinct)
+           .join(slice_map, [*keys, _SLICE])
+           .groupBy(*keys, "session_start").agg(F.count_distinct(distinct).alias(f"distinct_{distinct}")))
+    return (sessions.join(ids, [*keys, "session_start"], "left")
+            .withColumn(f"distinct_{distinct}", F.coalesce(F.col(f"distinct_{distinct}"), F.lit(0)).cast("long")))

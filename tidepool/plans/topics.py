@@ -55,19 +55,20 @@ def envelope_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: rows, records, repeats, offset range and holes,
     null keys and values, time range and records out of time order."""
     raw = _both_topics(spark, tables_dir)
-    rows = raw.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("rows"))
-    recs = distinct_records(raw, ["key", "value", "timestamp"])
-    ordered = with_previous(recs.select("topic", "partition", "offset", "timestamp", "key", "value"),
-                            ["topic", "partition"], ["offset"], ["timestamp"], offset_bucket())
+    # One scan: copies are counted while records are de-duplicated.
+    recs = (raw.groupBy("topic", "partition", "offset", "key", "value", "timestamp")
+            .agg(F.count(F.lit(1)).alias("copies")))
+    ordered = with_previous(recs, ["topic", "partition"], ["offset"], ["timestamp"], offset_bucket())
     prof = ordered.groupBy("topic", "partition").agg(
+        F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
         F.count_if(F.col("key").isNull()).alias("null_keys"),
         F.count_if(F.col("value").isNull()).alias("null_values"),
         F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp"),
         F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("out_of_order"))
-    return (prof.join(rows, ["topic", "partition"])
-            .select("topic", "partition", "rows", "records",
+    return (prof
+            .select("topic", "partition", F.col("rows").cast("long"), "records",
                     (F.col("rows") - F.col("records")).alias("repeated_rows"),
                     "min_offset", "max_offset",
                     (F.col("max_offset") - F.col("min_offset") + 1 - F.col("records")).alias("missing_offsets"),

@@ -7,11 +7,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tidepool.functions.text import render_compact, render_named, split_whitespace
+from tidepool.functions.text import ASCII_WHITESPACE, render_compact, render_named, split_whitespace
+from tidepool.functions.utf8 import decode_utf8
 from tidepool.functions import reports as R
 from tidepool.functions.timefmt import floor_time
 from tidepool.operators.records import NO_TIMESTAMP
-from tidepool.operators.sessions import session_slice, slice_sessions
+from tidepool.operators.sessions import slice_sessions
 from tidepool.operators.tokens import explode_tokens
 from tidepool.operators.topk import top_k
 from tidepool.operators.windows import windowed_counts
@@ -156,7 +157,13 @@ def word_ewma_trend(spark: SparkSession, tables_dir: str, alpha: float = 0.3) ->
     """
     counts = _minute_counts(spark, tables_dir).withColumn(
         "m", (F.unix_micros("window_start") / MINUTE_US).cast("long"))
-    last_minute = counts.agg(F.max("m").alias("M"))
+    # The last minute with a token: copies do not change a maximum, so it is
+    # read from a pruned scan of the raw records, without de-duplication.
+    raw = read_table(spark, tables_dir, "line_messages").where(F.col("timestampType") != NO_TIMESTAMP)
+    line = decode_utf8(F.col("value"))
+    has_token = F.col("value").isNotNull() & ((line == "") | (F.rtrim(line, F.lit(ASCII_WHITESPACE)) != ""))
+    last_minute = raw.where(has_token).agg(
+        F.floor(F.max(F.unix_micros("timestamp")) / MINUTE_US).cast("long").alias("M"))
     keep = 1.0 - alpha
     per_word = counts.groupBy("word").agg(
         F.array_sort(F.collect_list(F.struct(F.col("m"), F.col("count").cast("double").alias("x")))).alias("xs"))
@@ -179,8 +186,8 @@ def word_ewma_trend(spark: SparkSession, tables_dir: str, alpha: float = 0.3) ->
 def socket_sessions(spark: SparkSession, tables_dir: str, gap_s: int = 30) -> DataFrame:
     """Typing sessions of the socket input, split by more than ``gap_s`` of silence."""
     lines = read_table(spark, tables_dir, "socket_lines")
-    sessions, _ = slice_sessions(lines, [], "timestamp", gap_s,
-                                 {"tokens": F.sum(F.size(split_whitespace(F.col("value"))))})
+    sessions = slice_sessions(lines, [], "timestamp", gap_s,
+                              {"tokens": F.sum(F.size(split_whitespace(F.col("value"))))})
     return sessions.select("session_start", "session_end", F.col("rows").alias("lines"), "tokens")
 
 
@@ -235,7 +242,11 @@ def word_count_restart(spark: SparkSession, tables_dir: str, group_id: str = "wo
     resume = O.resume_offsets(read_table(spark, tables_dir, "offset_commits"), group_id, topic)
     recs = timed_line_records(spark, tables_dir).join(resume, "partition")
     recs = recs.withColumn("saved", F.col("offset") < F.col("resume_offset"))
-    stop = recs.where("saved").agg(F.max("timestamp").alias("t")).scalar()
+    # Newest record time consumed before the stop, from a pruned raw scan
+    # (copies do not change a maximum).
+    raw = (read_table(spark, tables_dir, "line_messages").where(F.col("timestampType") != NO_TIMESTAMP)
+           .select("partition", "offset", "timestamp"))
+    stop = O.from_resume(raw, resume, before=True).agg(F.max("timestamp").alias("t")).scalar()
     win_us = size_s * 1_000_000
     start = floor_time(F.col("timestamp"), win_us)
     open_recs = recs.withColumn("window_start", start).where(
