@@ -45,11 +45,11 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
 def offset_bucket(offset: str = "offset", width: int = 1 << 20) -> Column:
     """Bucket of offsets: at most ``width`` distinct offsets per bucket."""
     o = F.col(offset)
-    return (o - F.pmod(o, F.lit(width))) / F.lit(width)
+    return ((o - F.pmod(o, F.lit(width))) / F.lit(width)).cast("long")
 
 
 def time_bucket(ts: str, width_s: int) -> Column:
     """Bucket of a timestamp column: epoch-aligned slices of ``width_s``."""
     us = F.unix_micros(F.col(ts))
     size = width_s * 1_000_000
-    return (us - F.pmod(us, F.lit(size))) / F.lit(size)
+    return ((us - F.pmod(us, F.lit(size))) / F.lit(size)).cast("long")
