@@ -93,7 +93,7 @@ BUCKETS = [
 
 def test_event_date_bucket(spark):
     df = spark.createDataFrame([(s,) for s, _ in BUCKETS], "v string")
-    got = [r[0] for r in df.select(R.event_date_bucket(R.clean_fields(F.col("v")))).collect()]
+    got = [r[0] for r in df.select(R.event_date_bucket(F.col("v"))).collect()]
     assert got == [b for _, b in BUCKETS]
 
 
@@ -112,7 +112,7 @@ def test_hour_bucket_ignores_session_zone(spark):
 def test_structured_fields(spark):
     line = "id:42\tstation:st00001\t  ok \tscore:1e3\tnote:x: y\ttime:1704153600000\tseq:5\tack"
     df = spark.createDataFrame([(line,), ("id:-1\ts\tFAIL\t+7.50\tn",), ("\t\t",)], "v string")
-    rows = df.select(*R.structured(R.clean_fields(F.col("v")))).collect()
+    rows = df.select(*R.structured(F.col("v"))).collect()
     r = rows[0]
     assert (r.report_id, r.station, r.status, r.score, r.note) == (42, "st00001", "ok", None, "x: y")
     assert r.extra == ["5", "ack"]
@@ -175,8 +175,10 @@ def test_split_whitespace_property(spark, lines):
 @given(st.lists(st.text(alphabet="\t:：ab\n\r 1", max_size=14), min_size=1, max_size=8))
 def test_clean_forms_agree_property(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "v string")
-    got = df.select(R.clean_separated(F.col("v")), F.array_join(R.clean_fields(F.col("v")), "\t")).collect()
-    for (a, b), s in zip(got, lines):
+    got = df.select(R.clean_separated(F.col("v")), R.clean_fields(F.col("v")),
+                    F.transform(R.split_fields(F.col("v")), R.strip_label)).collect()
+    for (a, b, c), s in zip(got, lines):
         fields = s.rstrip("\t").split("\t") if s.rstrip("\t") or not s else []
-        want = "\t".join(f.split(":", 1)[1] if ":" in f else f for f in fields)
-        assert a == b == want
+        cleaned = [f.split(":", 1)[1] if ":" in f else f for f in fields]
+        assert a == "\t".join(cleaned)
+        assert b == c == cleaned

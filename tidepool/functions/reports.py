@@ -61,7 +61,11 @@ def label_of(field: Column | str) -> Column:
 
 
 def clean_fields(line: Column | str) -> Column:
-    """Array of cleaned fields of a report line."""
+    """Array of cleaned fields of a report line.
+
+    Jobs that read several fields use this array once per row and take
+    fields from it by position, so the line is split and cleaned once.
+    """
     return F.transform(split_fields(line), strip_label)
 
 
@@ -105,12 +109,16 @@ def utc_date_of_millis(ms: Column) -> Column:
     return F.date_from_unix_date(days.cast("int"))
 
 
-def event_date_bucket(cleaned: Column) -> Column:
-    """``yyyy-MM-dd`` (UTC) of the sixth cleaned field, else ``invalid``.
+def cleaned_field(line: Column | str, index: int) -> Column:
+    """Cleaned field ``index`` of a report line (null when missing), without
+    cleaning the other fields."""
+    return strip_label(F.get(split_fields(line), index))
 
-    ``cleaned`` is the array of cleaned fields.
-    """
-    ms = epoch_millis_field(F.get(cleaned, EVENT_TIME_INDEX))
+
+def event_date_bucket(line: Column | str) -> Column:
+    """``yyyy-MM-dd`` (UTC) of the sixth cleaned field of a report line,
+    else ``invalid``."""
+    ms = epoch_millis_field(cleaned_field(line, EVENT_TIME_INDEX))
     return F.coalesce(utc_date_of_millis(ms).cast("string"), F.lit(INVALID_BUCKET))
 
 
@@ -127,8 +135,9 @@ def score_field(field: Column | str) -> Column:
     return F.when(col.rlike("\\A[+-]?[0-9]+(\\.[0-9]+)?\\z"), col.try_cast("double"))
 
 
-def structured(cleaned: Column) -> list[Column]:
-    """Typed columns of a cleaned report, by field position."""
+def structured(line: Column | str) -> list[Column]:
+    """Typed columns of a report line, by cleaned field position."""
+    cleaned = clean_fields(line)
     n = F.size(cleaned)
     return [
         report_id_field(F.get(cleaned, 0)).alias("report_id"),

@@ -38,4 +38,4 @@ def structured_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report records as typed columns (see ``functions.reports.structured``),
     plus ``partition``, ``offset`` and the record ``timestamp``."""
     recs = report_records(spark, tables_dir)
-    return recs.select("partition", "offset", "timestamp", *R.structured(R.clean_fields(F.col("line"))))
+    return recs.select("partition", "offset", "timestamp", *R.structured(F.col("line")))

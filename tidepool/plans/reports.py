@@ -50,7 +50,7 @@ def report_archive_hourly(spark: SparkSession, tables_dir: str, zone: str = "UTC
 
 def event_date_rows(recs: DataFrame) -> DataFrame:
     """Cleaned lines with the UTC event-date folder (or ``invalid``)."""
-    return recs.select("partition", "offset", R.event_date_bucket(R.clean_fields(F.col("line"))).alias("bucket"),
+    return recs.select("partition", "offset", R.event_date_bucket(F.col("line")).alias("bucket"),
                        R.clean_terminated(F.col("line")).alias("line"))
 
 
@@ -247,7 +247,7 @@ def archive_bucket_crosstab(spark: SparkSession, tables_dir: str, arrival_zone:
     """Reports cross-counted by hourly arrival folder and event-date folder."""
     recs = report_records(spark, tables_dir, ["value", "timestamp"])
     return (recs.select(hour_bucket(F.col("timestamp"), arrival_zone).alias("arrival_bucket"),
-                        R.event_date_bucket(R.clean_fields(F.col("line"))).alias("event_bucket"))
+                        R.event_date_bucket(F.col("line")).alias("event_bucket"))
             .groupBy("arrival_bucket", "event_bucket").agg(F.count(F.lit(1)).alias("records")))
 
 

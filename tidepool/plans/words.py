@@ -194,7 +194,7 @@ def socket_sessions(spark: SparkSession, tables_dir: str, gap_s: int = 30) -> Da
 def report_note_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of the free-text note field (index 4) of the reports."""
     recs = report_records(spark, tables_dir, ["value"])
-    notes = recs.select(F.get(R.clean_fields(F.col("line")), 4).alias("note"))
+    notes = recs.select(R.cleaned_field(F.col("line"), 4).alias("note"))
     return explode_tokens(notes, line_col="note").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -139,7 +139,7 @@ def cleaned_reports(batch: DataFrame, layout: str = "separated", zone: str = "UT
     if layout == "hourly":
         return live.select("partition", "offset", hour_bucket(F.col("timestamp"), zone).alias("bucket"), line)
     if layout == "event_date":
-        return live.select("partition", "offset", R.event_date_bucket(R.clean_fields(F.col("line"))).alias("bucket"), line)
+        return live.select("partition", "offset", R.event_date_bucket(F.col("line")).alias("bucket"), line)
     raise ValueError(f"unknown layout {layout!r}")
 
 
