@@ -98,3 +98,29 @@ def test_watermark_before_equals_running_max(spark):
             g = got[(p, o)]
             assert (g.replace(tzinfo=None) if g else None) == (want.replace(tzinfo=None) if want else None)
             seen = t if seen is None else max(seen, t)
+
+
+def test_report_dedup_equals_brute_force(spark, tmp_path):
+    from tidepool.plans.reports import report_dedup
+    from tidepool.sources.topics import MESSAGE_SCHEMA
+    rnd = random.Random(17)
+    rows, off = [], {0: 0, 1: 0}
+    for i in range(400):
+        p = rnd.choice([0, 1])
+        key = rnd.choice([None, b"st1", b"st2"])
+        val = rnd.choice([b"a", b"b", b"c\td", b""])
+        ms = rnd.choice([0, 1000, 4999, 5000, 5001, 10000, 10001, 20000]) + rnd.choice([0, 0, 30000])
+        rows.append((key, bytearray(val), "reports.raw", p, off[p], T0 + dt.timedelta(milliseconds=ms), 0))
+        off[p] += 1
+    rows.append((b"st1", None, "reports.raw", 0, 999, T0, 0))
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(str(tmp_path / "report_messages.parquet"))
+    got = sorted((r.partition, r.offset) for r in report_dedup(spark, str(tmp_path)).collect())
+    want = []
+    for k, v, _, p, o, t, _ in rows:
+        if v is None:
+            continue
+        retry = any(p2 == p and o2 < o and k2 == k and v2 == v and abs((t2 - t).total_seconds()) <= 5.0
+                    for k2, v2, _, p2, o2, t2, _ in rows if v2 is not None)
+        if not retry:
+            want.append((p, o))
+    assert got == sorted(want)

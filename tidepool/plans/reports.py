@@ -152,7 +152,7 @@ def report_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = _versions(spark, tables_dir).withColumn("nstatus", R.upper_ascii(F.col("status")))
     ordered = with_previous(v.select("report_id", "event_time", "timestamp", "partition", "offset", "nstatus"),
                             ["report_id"], ["event_time", "timestamp", "partition", "offset"], ["nstatus"],
-                            time_bucket("event_time", 86_400))
+                            time_bucket("event_time", 60))
     changed = ordered.where(F.col("prev_offset").isNotNull() & ~F.col("nstatus").eqNullSafe(F.col("prev_nstatus")))
     return changed.select("report_id", "event_time", "partition", "offset",
                           F.col("prev_nstatus").alias("old_status"), F.col("nstatus").alias("new_status"))
@@ -214,33 +214,42 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
                     F.col("q")[1].cast("long").alias("p90"), F.col("q")[2].cast("long").alias("p99")))
 
 
-def report_dedup(spark: SparkSession, tables_dir: str, within_ms: int = 5_000,
-                 slice_ms: int = 3_600_000) -> DataFrame:
+def report_dedup(spark: SparkSession, tables_dir: str, within_ms: int = 5_000) -> DataFrame:
     """Report records without producer retries.
 
     A record is a retry when a lower offset of the same partition carries an
-    equal key and value within ``within_ms`` of its timestamp.  Records are
-    grouped by content and sliced by time; a record within ``within_ms`` of a
-    slice edge is also copied into the neighbouring slice as context, so each
-    slice is decided alone and a burst of equal messages never lands in one
-    task as a whole.
+    equal key and value within ``within_ms`` of its timestamp.  Records of
+    equal content are cut into ``within_ms`` slices of time: two records in
+    one slice are close enough, so every record but the lowest offset of its
+    slice (the head) is a retry.  A head is a retry only if a record of a
+    neighbouring slice has a lower offset and lies within ``within_ms``; that
+    check joins each head with the records of the two slices beside it, so
+    the work stays linear and a burst of equal messages is split across
+    tasks like any other skewed join input.
     """
-    recs = distinct_records(read_table(spark, tables_dir, REPORT_TOPIC_TABLE), ["key", "value", "timestamp"]) \
-        .where(F.col("value").isNotNull())
-    ms = F.unix_millis("timestamp")
-    s = (ms - F.pmod(ms, F.lit(slice_ms))) / F.lit(slice_ms)
-    base = recs.withColumn("ms", ms).withColumn("slice", s.cast("long"))
-    own = base.withColumn("ctx", F.lit(False))
-    before = (base.where(F.col("ms") - F.col("slice") * slice_ms < within_ms)
-              .withColumn("slice", F.col("slice") - 1).withColumn("ctx", F.lit(True)))
-    after = (base.where((F.col("slice") + 1) * slice_ms - F.col("ms") <= within_ms)
-             .withColumn("slice", F.col("slice") + 1).withColumn("ctx", F.lit(True)))
-    allrows = own.unionByName(before).unionByName(after)
-    w = (Window.partitionBy("partition", "key", "value", "slice").orderBy("ms")
-         .rangeBetween(-within_ms, within_ms))
-    marked = allrows.withColumn("first_near", F.min("offset").over(w))
-    kept = marked.where(~F.col("ctx") & (F.col("first_near") >= F.col("offset")))
-    return kept.select("partition", "offset", "key", "value", "timestamp")
+    recs = (distinct_records(read_table(spark, tables_dir, REPORT_TOPIC_TABLE), ["key", "value", "timestamp"])
+            .where(F.col("value").isNotNull())
+            .select("partition", "offset", "key", "value", "timestamp",
+                    F.unix_millis("timestamp").alias("ms")))
+    content = ["partition", "key", "value"]
+    sl = F.floor(F.col("ms") / within_ms).alias("slice")
+    heads = (recs.groupBy(*content, sl)
+             .agg(F.min(F.struct("offset", "ms", "timestamp")).alias("h"))
+             .select(*content, "slice", F.col("h.offset").alias("offset"), F.col("h.ms").alias("ms"),
+                     F.col("h.timestamp").alias("timestamp")))
+    around = recs.select(*content, sl, F.col("offset").alias("n_offset"), F.col("ms").alias("n_ms"))
+    neighbours = (around.withColumn("slice", F.col("slice") + 1)
+                  .unionByName(around.withColumn("slice", F.col("slice") - 1)))
+    # Null keys are equal to each other here, as in the definition of a retry.
+    h = heads.alias("h")
+    n = neighbours.alias("n")
+    cond = ((F.col("h.partition") == F.col("n.partition")) & F.col("h.key").eqNullSafe(F.col("n.key"))
+            & (F.col("h.value") == F.col("n.value")) & (F.col("h.slice") == F.col("n.slice")))
+    retried = (n.join(h, cond)
+               .where((F.col("n.n_offset") < F.col("h.offset")) & (F.abs(F.col("n.n_ms") - F.col("h.ms")) <= within_ms))
+               .select(F.col("h.partition").alias("partition"), F.col("h.offset").alias("offset")).distinct())
+    return (heads.join(retried, ["partition", "offset"], "left_anti")
+            .select("partition", "offset", "key", "value", "timestamp"))
 
 
 def archive_bucket_crosstab(spark: SparkSession, tables_dir: str, arrival_zone: str = "+08:00") -> DataFrame:
