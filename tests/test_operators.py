@@ -124,3 +124,25 @@ def test_report_dedup_equals_brute_force(spark, tmp_path):
         if not retry:
             want.append((p, o))
     assert got == sorted(want)
+
+
+def test_user_map_and_flat_map(spark):
+    from tidepool.functions.text import split_whitespace
+    from tidepool.operators.udfs import user_flat_map, user_map
+    # Made-up lines, odd ones included; a no-break space is not a separator.
+    df = spark.createDataFrame([(1, "a b a"), (2, ""), (3, None), (4, "x\u00a0y")], "id int, line string")
+    jvm = user_map(df, lambda c: F.upper(c), "line", "up").orderBy("id").collect()
+    py = user_map(df, lambda v: v.upper(), "line", "up", python=True).orderBy("id").collect()
+    assert [r.up for r in jvm] == [r.up for r in py] == ["A B A", "", None, "X\u00a0Y"]
+    jvm_t = user_flat_map(df, split_whitespace, "line", "tok", keep=["id"]).collect()
+    py_t = user_flat_map(df, lambda v: v.split(" ") if v else [""], "line", "tok", python=True, keep=["id"]).collect()
+    assert sorted(map(tuple, jvm_t)) == sorted(map(tuple, py_t)) == [(1, "a"), (1, "a"), (1, "b"), (2, ""), (4, "x\u00a0y")]
+
+
+def test_resume_options(spark):
+    from tidepool.streaming.jobs import resume_options
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 10, 1, T0, None), ("g", "t", 0, 7, 2, T0, None), ("h", "t", 1, 99, 5, T0, None)],
+        "group_id string, topic string, partition int, offset long, checkpoint_id long, committed_at timestamp, metadata string")
+    opts = resume_options({"subscribe": "t"}, commits, "g", "t", [0, 1])
+    assert opts == {"subscribe": "t", "startingOffsets": '{"t": {"0": 7, "1": -1}}'}

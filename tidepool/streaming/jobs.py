@@ -209,3 +209,15 @@ def starting_offsets(latest: DataFrame, topic: str, partitions: list[int]) -> st
     import json
     known = {int(r["partition"]): int(r["resume_offset"]) for r in latest.collect()}
     return json.dumps({topic: {str(p): known.get(p, -1) for p in partitions}})
+
+
+def resume_options(base: dict[str, str], commits: DataFrame, group_id: str, topic: str,
+                   partitions: list[int]) -> dict[str, str]:
+    """Kafka source options that restart a stopped consumer group from its
+    latest committed offsets (partitions without a commit start at the
+    latest offset).  A fresh checkpoint takes these offsets; a restarted
+    query keeps following its own checkpoint."""
+    from tidepool.operators.offsets import resume_offsets
+    opts = dict(base)
+    opts["startingOffsets"] = starting_offsets(resume_offsets(commits, group_id, topic), topic, partitions)
+    return opts
