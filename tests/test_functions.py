@@ -21,8 +21,8 @@ TOKENS = [
     ("a\tb\r\nc", ["a", "b", "", "c"]),
     ("A a, a", ["A", "a,", "a"]),
     ("a\u000bb", ["a", "b"]),
-    ("a b", ["a b"]),
-    ("你好　世界 x", ["你好　世界", "x"]),
+    ("a\u00a0b", ["a\u00a0b"]),  # no-break space is not a separator
+    ("你好\u3000世界 x", ["你好\u3000世界", "x"]),  # nor is the ideographic space
     ("a\fb\u0085", ["a", "b\u0085"]),
     ("x \u0085", ["x", "\u0085"]),
     (None, None),
@@ -50,7 +50,7 @@ REPORTS = [
     ("k: v ", " v ", " v \t"),
     ("", "", "\t"),
     ("\t\t", "", ""),
-    ("名：值", "名：值", "名：值\t"),
+    ("名\uff1a值", "名\uff1a值", "名\uff1a值\t"),  # a full-width colon is not a colon
     ("a:1\nb:2", "1\nb:2", "1\nb:2\t"),
     ("a:1\r\t b:x:y\r", "1\r\tx:y\r", "1\r\tx:y\r\t"),
     (None, None, None),
@@ -68,9 +68,9 @@ def test_clean_reports(spark):
 
 
 def test_labels(spark):
-    df = spark.createDataFrame([("12:30:45",), ("plain",), ("a：b",), (":x",), ("",)], "f string")
+    df = spark.createDataFrame([("12:30:45",), ("plain",), ("a\uff1ab",), (":x",), ("",)], "f string")
     got = df.select(R.label_of(F.col("f")), R.strip_label(F.col("f"))).collect()
-    assert [tuple(r) for r in got] == [("12", "30:45"), (None, "plain"), (None, "a：b"), ("", "x"), (None, "")]
+    assert [tuple(r) for r in got] == [("12", "30:45"), (None, "plain"), (None, "a\uff1ab"), ("", "x"), (None, "")]
 
 
 BUCKETS = [
@@ -87,7 +87,7 @@ BUCKETS = [
     ("a\tb\tc\td\te\t-62135596800000", "0001-01-01"),
     ("a\tb\tc\td\te\t-62135596800001", "invalid"),
     ("a\tb\tc\td\te\t253402300799999", "9999-12-31"),
-    ("a\tb\tc\td\te\t１２", "invalid"),
+    ("a\tb\tc\td\te\t\uff11\uff12", "invalid"),  # full-width digits
 ]
 
 
@@ -164,7 +164,7 @@ def _java_split_ws(s: str) -> list[str]:
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.text(alphabet=" \t\n\u000b\f\r 　ab:é", max_size=12), min_size=1, max_size=8))
+@given(st.lists(st.text(alphabet=" \t\n\u000b\f\r\u00a0\u3000ab:\u00e9", max_size=12), min_size=1, max_size=8))
 def test_split_whitespace_property(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "v string")
     got = [r[0] for r in df.select(split_whitespace(F.col("v"))).collect()]
@@ -172,7 +172,7 @@ def test_split_whitespace_property(spark, lines):
 
 
 @settings(max_examples=40, deadline=None)
-@given(st.lists(st.text(alphabet="\t:：ab\n\r 1", max_size=14), min_size=1, max_size=8))
+@given(st.lists(st.text(alphabet="\t:\uff1aab\n\r 1", max_size=14), min_size=1, max_size=8))
 def test_clean_forms_agree_property(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "v string")
     got = df.select(R.clean_separated(F.col("v")), R.clean_fields(F.col("v")),
