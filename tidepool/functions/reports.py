@@ -137,7 +137,12 @@ def score_field(field: Column | str) -> Column:
 
 def structured(line: Column | str) -> list[Column]:
     """Typed columns of a report line, by cleaned field position."""
-    cleaned = clean_fields(line)
+    return structured_from_cleaned(clean_fields(line))
+
+
+def structured_from_cleaned(cleaned: Column) -> list[Column]:
+    """Typed columns from the array of cleaned fields: report_id, station,
+    status (trimmed of spaces), score, note, event_time and extra fields."""
     n = F.size(cleaned)
     return [
         report_id_field(F.get(cleaned, 0)).alias("report_id"),

@@ -36,6 +36,15 @@ def report_records(spark: SparkSession, tables_dir: str, columns: list[str] | No
 
 def structured_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report records as typed columns (see ``functions.reports.structured``),
-    plus ``partition``, ``offset`` and the record ``timestamp``."""
+    plus ``partition``, ``offset`` and the record ``timestamp``.
+
+    The fields are cleaned once per record into an array, and the typed
+    columns are expanded from it with ``inline``.  A filter on a typed column
+    (``event_time IS NOT NULL``) then reads the expanded value: it cannot be
+    pushed below the generator, where it would re-derive the whole parse
+    from the raw text for every reference, before de-duplication.
+    """
     recs = report_records(spark, tables_dir)
-    return recs.select("partition", "offset", "timestamp", *R.structured(F.col("line")))
+    cleaned = recs.select("partition", "offset", "timestamp", R.clean_fields(F.col("line")).alias("cleaned"))
+    typed = F.struct(*R.structured_from_cleaned(F.col("cleaned")))
+    return cleaned.select("partition", "offset", "timestamp", F.inline(F.array(typed)))
