@@ -43,26 +43,22 @@ def slice_sessions(df: DataFrame, keys: list[str], time_col: str, gap_s: int,
     per = base.groupBy(*group).agg(F.min(t).alias("first"), F.max(t).alias("last"),
                                    F.count(F.lit(1)).alias("rows"),
                                    *[agg.alias(name) for name, agg in sums.items()])
-    per_slice = per.groupBy(*keys, _SLICE).agg(F.min("first").alias("first"), F.max("last").alias("last"),
-                                               F.sum("rows").alias("rows"),
-                                               *[F.sum(name).alias(name) for name in sums])
+    per_slice = per.groupBy(*keys, _SLICE).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     w = Window.partitionBy(*keys).orderBy(_SLICE)
     prev_last = F.lag("last").over(w)
     gap_us = gap_s * 1_000_000
     starts = F.when(prev_last.isNull() |
                     (F.unix_micros(F.col("first")) - F.unix_micros(prev_last) > gap_us), 1).otherwise(0)
-    numbered = (per_slice.withColumn("__tp_new", starts)
-                .withColumn("__tp_sid", F.sum("__tp_new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    mapped = numbered.withColumn("session_start", F.min("first").over(Window.partitionBy(*keys, "__tp_sid")))
-    sessions = (mapped.groupBy(*keys, "session_start")
-                .agg((F.max("last") + F.make_dt_interval(secs=F.lit(gap_s))).alias("session_end"),
-                     F.sum("rows").cast("long").alias("rows"),
-                     *[F.sum(name).cast("long").alias(name) for name in sums]))
-    if not distinct:
-        return sessions
-    slice_map = mapped.select(*keys, _SLICE, "session_start")
-    ids = (per.select(*keys, _SLICE, distinct)
-           .join(slice_map, [*keys, _SLICE])
-           .groupBy(*keys, "session_start").agg(F.count_distinct(distinct).alias(f"distinct_{distinct}")))
-    return (sessions.join(ids, [*keys, "session_start"], "left")
-            .withColumn(f"distinct_{distinct}", F.coalesce(F.col(f"distinct_{distinct}"), F.lit(0)).cast("long")))
+    slice_map = (per_slice.withColumn("__tp_new", starts)
+                 .select(*keys, _SLICE, F.sum("__tp_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+                         .alias("__tp_sid")))
+    # The final aggregation reads every column of ``per``, so both uses of it
+    # share one shuffle; the small slice map is broadcast when it is small.
+    aggs = [F.min("first").alias("session_start"),
+            (F.max("last") + F.make_dt_interval(secs=F.lit(gap_s))).alias("session_end"),
+            F.sum("rows").cast("long").alias("rows"),
+            *[F.sum(name).cast("long").alias(name) for name in sums]]
+    if distinct:
+        aggs.append(F.count_distinct(distinct).alias(f"distinct_{distinct}"))
+    return (per.join(slice_map, [*keys, _SLICE]).groupBy(*keys, "__tp_sid").agg(*aggs)
+            .drop("__tp_sid"))
