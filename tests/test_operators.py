@@ -29,7 +29,7 @@ def test_with_previous_equals_lag(spark):
             prev = (o, v)
 
 
-def test_consumer_lag_across_buckets(spark):
+def test_consumer_lag_brute_force(spark):
     rnd = random.Random(5)
     recs = [("t", p, o) for p in range(2) for o in sorted(rnd.sample(range(100), 40))]
     commits = [("g1", "t", 0, 30, 1, T0, None), ("g1", "t", 0, 70, 2, T0, None), ("g2", "t", 1, 5, 9, T0, None),
@@ -37,7 +37,7 @@ def test_consumer_lag_across_buckets(spark):
     rdf = spark.createDataFrame(recs, "topic string, partition int, offset long")
     cdf = spark.createDataFrame(commits, "group_id string, topic string, partition int, offset long, "
                                          "checkpoint_id long, committed_at timestamp, metadata string")
-    got = {(r.group_id, r.partition): tuple(r)[3:] for r in consumer_lag(latest_commits(cdf), rdf, 8).collect()}
+    got = {(r.group_id, r.partition): tuple(r)[3:] for r in consumer_lag(latest_commits(cdf), rdf).collect()}
     for g, p, c in [("g1", 0, 70), ("g2", 1, 5), ("g3", 7, 12)]:
         offs = [o for _, q, o in recs if q == p]
         end = max(offs) + 1 if offs else c

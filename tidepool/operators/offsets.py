@@ -38,35 +38,25 @@ def from_resume(records: DataFrame, resume: DataFrame, before: bool = False) ->
     return joined.where(cond).drop("resume_offset")
 
 
-def consumer_lag(latest: DataFrame, records: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+def consumer_lag(latest: DataFrame, records: DataFrame) -> DataFrame:
     """Lag of each latest commit behind its partition's log end.
 
     ``records`` holds one row per record (``topic, partition, offset``).
-    Pending records are counted without pairing every record with every
-    group: records are counted per offset bucket (a partial aggregation);
-    a commit sums the buckets wholly above its offset, and only the records
-    of the one bucket holding its offset are compared with it.
+    Records meet the latest commits of their partition in one join (the
+    commit table holds one row per group and partition, so adaptive
+    execution broadcasts it when small) and a single partial aggregation
+    gives both the log end and the pending count; each record is seen once
+    per group reading its partition.
     """
-    b = F.floor(F.col("offset") / bucket_width)
-    recs = records.select("topic", "partition", "offset", b.alias("bucket"))
-    per_bucket = recs.groupBy("topic", "partition", "bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.max("offset").alias("hi"))
-    ends = per_bucket.groupBy("topic", "partition").agg((F.max("hi") + 1).alias("end"))
-    c = latest.select(*GROUP_KEY, F.col("offset").alias("committed_offset"),
-                      F.floor(F.col("offset") / bucket_width).alias("cbucket"))
-    above = (c.join(per_bucket, ["topic", "partition"])
-             .where(F.col("bucket") > F.col("cbucket"))
-             .groupBy(*GROUP_KEY).agg(F.sum("n").alias("above")))
-    edge = (recs.join(c, ["topic", "partition"])
-            .where((F.col("bucket") == F.col("cbucket")) & (F.col("offset") >= F.col("committed_offset")))
-            .groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).alias("edge")))
-    out = (c.join(ends, ["topic", "partition"], "left")
-           .join(above, GROUP_KEY, "left").join(edge, GROUP_KEY, "left"))
+    c = latest.select(*GROUP_KEY, F.col("offset").alias("committed_offset"))
+    per = (records.select("topic", "partition", "offset").join(c, ["topic", "partition"])
+           .groupBy(*GROUP_KEY).agg((F.max("offset") + 1).alias("end"),
+                                    F.count_if(F.col("offset") >= F.col("committed_offset")).alias("pending")))
+    out = c.join(per, GROUP_KEY, "left")
     log_end = F.coalesce(F.col("end"), F.col("committed_offset"))
-    pending = F.coalesce(F.col("above"), F.lit(0)) + F.coalesce(F.col("edge"), F.lit(0))
     return out.select(*GROUP_KEY, "committed_offset", log_end.alias("log_end_offset"),
                       (log_end - F.col("committed_offset")).alias("lag"),
-                      pending.cast("long").alias("pending_records"))
+                      F.coalesce(F.col("pending"), F.lit(0)).cast("long").alias("pending_records"))
 
 
 def commit_rewinds(commits: DataFrame) -> DataFrame:

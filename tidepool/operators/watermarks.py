@@ -21,14 +21,17 @@ def with_watermark_before(records: DataFrame, delay_s: float, time_col: str = "t
     partition, minus ``delay_s`` (null for a partition's first record)."""
     b = "__tp_wb"
     d = records.withColumn(b, offset_bucket("offset", width))
-    w = (Window.partitionBy("topic", "partition", b).orderBy("offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    d = d.withColumn("__tp_local", F.max(time_col).over(w))
-    per_bucket = d.groupBy("topic", "partition", b).agg(F.max(time_col).alias("__tp_bmax"))
+    part = Window.partitionBy("topic", "partition", b)
+    # One shuffle: the running maximum and the bucket maximum share the
+    # (partition, bucket) windowing.
+    d = (d.withColumn("__tp_local", F.max(time_col).over(part.orderBy("offset")
+                                                         .rowsBetween(Window.unboundedPreceding, -1)))
+         .withColumn("__tp_bmax", F.max(time_col).over(part)))
+    per_bucket = d.select("topic", "partition", b, "__tp_bmax").dropDuplicates(["topic", "partition", b])
     wb = Window.partitionBy("topic", "partition").orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_bucket.select("topic", "partition", b, F.max("__tp_bmax").over(wb).alias("__tp_carry"))
     d = d.join(carry, ["topic", "partition", b], "left")
     seen = F.greatest(F.col("__tp_local"), F.col("__tp_carry"))
     delay_us = int(delay_s * 1_000_000)
     return (d.withColumn("watermark", F.timestamp_micros(F.unix_micros(seen) - delay_us))
-            .drop(b, "__tp_local", "__tp_carry"))
+            .drop(b, "__tp_local", "__tp_carry", "__tp_bmax"))
