@@ -136,3 +136,20 @@ def test_messages_round_trip(spark):
                                                     F.lit(0).alias("timestampType"), "value")), "line").collect()
     assert [bytes(r.value) for r in back] == [b"a b", "你".encode(), b"a\xef\xbf\xbdb"]
     assert all(r.key is None for r in back)
+
+
+def test_tail_resumes_from_commits(spark, tmp_path):
+    from tidepool.operators.offsets import from_resume, resume_offsets
+    from tidepool.plans.topics import topic_tail_resume
+    from tidepool.sources.tables import read_table
+    from tests.conftest import data_root
+    tables = os.path.join(data_root(), "sf0.001")
+    src = str(tmp_path / "replay")
+    read_table(spark, tables, "line_messages").write.parquet(src)
+    resume = resume_offsets(read_table(spark, tables, "offset_commits"), "topic-tail", "lines.raw")
+    stream = from_resume(read_message_files_stream(spark, src), resume).dropDuplicates(["partition", "offset"])
+    out = Collect(["partition", "offset", "line"])
+    q = J.start_topic_tail(spark, stream, str(tmp_path / "ck"), [out], trigger_s=None)
+    q.awaitTermination(300)
+    want = sorted(tuple(r) for r in topic_tail_resume(spark, tables).collect())
+    assert sorted(out.rows) == want and want
