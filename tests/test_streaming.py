@@ -97,6 +97,7 @@ def test_replayed_batch_is_archived_once(spark, tmp_path):
     back = read_archive_folder(spark, root).collect()
     assert sorted(r.value for r in back) == ["1\ta\tok\t1\tx\t0\t", "2\tb\tok\t2\ty\t0\t", "3\tc\tok\t3\tz\t0\t"]
     assert all("bucket=2024-01-01--00/batch=0/" in r.file for r in back)
+    assert os.path.isdir(os.path.join(root, "_batches", "batch=0"))
 
 
 def test_archive_files_are_bounded(spark, tmp_path):

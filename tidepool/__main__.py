@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("tidepool")
 
     if args.cmd == "batch":
-        _batch_job(args.job)(spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+        _batch_job(args.job)(spark, args.tables).write.mode("errorifexists").format(args.format).save(args.out)
         return 0
 
     from tidepool.sources import kafka_source_options, read_kafka_stream, read_socket_stream

@@ -1,7 +1,8 @@
 """Batch writers: quarantine tables, text archives and exports.
 
 Each writer reads the stored topic tables, applies the same transforms as
-the corresponding job, and writes with Spark's file writers.  Text output
+the corresponding job, and writes with Spark's file writers into a folder
+that must not exist yet.  Text output
 is one UTF-8 line per row; part files hold at most 128 MB unless a single
 line is longer.
 """
@@ -50,7 +51,7 @@ def write_message_quarantine(spark: SparkSession, tables_dir: str, out_path: str
     both = (read_table(spark, tables_dir, LINE_TOPIC_TABLE)
             .unionByName(read_table(spark, tables_dir, REPORT_TOPIC_TABLE)))
     ok, bad = split_decodable(distinct_records(both))
-    bad.write.mode("overwrite").partitionBy("topic").parquet(out_path)
+    bad.write.mode("errorifexists").partitionBy("topic").parquet(out_path)
     return ok
 
 
@@ -59,15 +60,16 @@ def write_report_quarantine(spark: SparkSession, tables_dir: str, out_path: str)
     table; return the usable ones for cleaning and archiving."""
     recs = distinct_records(read_table(spark, tables_dir, REPORT_TOPIC_TABLE))
     ok, bad = split_valid_reports(recs)
-    bad.write.mode("overwrite").partitionBy("status").parquet(out_path)
+    bad.write.mode("errorifexists").partitionBy("status").parquet(out_path)
     return ok
 
 
 def _write_text(df: DataFrame, path: str, partition_by: str | None = None,
                 max_bytes: int = MAX_FILE_BYTES) -> None:
-    w = df.write.mode("overwrite").option("maxRecordsPerFile", str(records_per_file(df, "value", max_bytes)))
+    # A new folder each time: existing output is never replaced or removed.
+    w = df.write.mode("errorifexists").option("maxRecordsPerFile", str(records_per_file(df, "value", max_bytes)))
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+        w = w.partitionBy(partition_by)
     w.text(path)
 
 

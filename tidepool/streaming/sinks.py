@@ -61,20 +61,34 @@ def records_per_file(df: DataFrame, line_col: str = "line", max_bytes: int = MAX
     return max(1, max_bytes // longest)
 
 
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_archive_batch(df: DataFrame, root: str, batch_id: int, line_col: str = "line",
-                        bucket_col: str = "bucket", max_bytes: int = MAX_FILE_BYTES) -> None:
-    """Write one micro-batch of lines under ``<root>/bucket=<b>/batch=<id>/``.
-
-    The write replaces exactly the ``(bucket, batch)`` folders present in the
-    batch (dynamic partition overwrite), so a batch replayed after a failure
-    leaves each line once.  Files close with the batch, and hold at most
-    ``max_bytes`` unless a single line is longer.  One archive root belongs
-    to one checkpoint, since batch ids restart with a new checkpoint.
+                        bucket_col: str = "bucket", max_bytes: int = MAX_FILE_BYTES) -> bool:
+    """Write one micro-batch of lines under ``<root>/bucket=<b>/batch=<id>/``,
+    at most once.
+
+    After the lines are committed (Spark's file commit makes them visible
+    together), a marker ``<root>/_batches/batch=<id>`` is written.  A batch
+    replayed after a failure finds the marker and writes nothing, so each
+    line is archived once and no file is ever removed.  Files close with the
+    batch and hold at most ``max_bytes`` unless a single line is longer.  One
+    archive root belongs to one checkpoint, since batch ids restart with a
+    new checkpoint.  Returns whether the batch was written now.
     """
+    spark = df.sparkSession
+    marker = f"{root.rstrip('/')}/_batches/batch={batch_id}"
+    if _exists(spark, marker):
+        return False
     rows = records_per_file(df, line_col, max_bytes)
     (df.select(F.col(line_col).alias("value"), F.col(bucket_col).alias("bucket"), F.lit(batch_id).alias("batch"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", str(rows)).partitionBy("bucket", "batch").text(root))
+     .write.mode("append").option("maxRecordsPerFile", str(rows)).partitionBy("bucket", "batch").text(root))
+    spark.createDataFrame([(batch_id,)], "batch long").write.mode("errorifexists").parquet(marker)
+    return True
 
 
 def archive_batch(root: str, line_col: str = "line", bucket_col: str = "bucket",
