@@ -154,3 +154,15 @@ def test_tail_resumes_from_commits(spark, tmp_path):
     q.awaitTermination(300)
     want = sorted(tuple(r) for r in topic_tail_resume(spark, tables).collect())
     assert sorted(out.rows) == want and want
+
+
+def test_relay_forwards_lines_unchanged(spark, tmp_path):
+    src = str(tmp_path / "in")
+    # Made-up socket lines: empty, trailing CR, no-break space, non-ASCII.
+    rows = [("", _at(0)), ("a b\r", _at(1)), ("x\u00a0y", _at(2)), ("\u4f60\u597d", _at(3)), ("a b\r", _at(4))]
+    spark.createDataFrame(rows, "value string, timestamp timestamp").write.parquet(src)
+    out = Collect(["key", "value", "timestamp"])
+    q = J.start_relay(spark, spark.readStream.schema("value string, timestamp timestamp").parquet(src),
+                      str(tmp_path / "ck"), sinks=[out], trigger_s=None)
+    q.awaitTermination(120)
+    assert sorted((k, bytes(v)) for k, v, _ in out.rows) == sorted((None, v.encode()) for v, _ in rows)

@@ -118,6 +118,8 @@ def _latest(group: str, topic: str) -> str:
 
 MESSAGES_TO_LINES_SQL = f'SELECT topic, "partition", "offset", {_decode("value")} AS line FROM ({_BOTH})'
 
+SOCKET_TO_TOPIC_RELAY_SQL = "SELECT NULL::BLOB AS key, encode(value) AS value, timestamp FROM socket_lines"
+
 LINES_TO_MESSAGES_SQL = (f'SELECT "partition", "offset", NULL::BLOB AS key, encode({_decode("value")}) AS value '
                          f'FROM ({_LINES}) WHERE value IS NOT NULL')
 
@@ -469,6 +471,7 @@ FROM t
 ORACLE_SQL: dict[str, str] = {
     "messages_to_lines": MESSAGES_TO_LINES_SQL,
     "lines_to_messages": LINES_TO_MESSAGES_SQL,
+    "socket_to_topic_relay": SOCKET_TO_TOPIC_RELAY_SQL,
     "message_decode_quarantine": MESSAGE_DECODE_QUARANTINE_SQL,
     "topic_tail": TOPIC_TAIL_SQL,
     "topic_tail_resume": TOPIC_TAIL_RESUME_SQL,

@@ -113,3 +113,11 @@ def topic_tail_resume(spark: SparkSession, tables_dir: str, group_id: str = "top
 
 
 
+
+
+def socket_to_topic_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outgoing messages for every socket line: null key, the line as UTF-8
+    bytes, unchanged, and the line's arrival time."""
+    lines = read_table(spark, tables_dir, "socket_lines")
+    return lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                        "timestamp")

@@ -173,11 +173,16 @@ def start_report_cleaning(spark: SparkSession, messages: DataFrame, checkpoint:
                   batch=S.fan_out(lambda d: cleaned_reports(d, layout, zone), sinks, raw_tap))
 
 
-def start_relay(spark: SparkSession, lines: DataFrame, checkpoint: str, bootstrap_servers: str,
-                topic: str, trigger_s: float | None = 1) -> StreamingQuery:
-    """Forward every line as a message with a null key."""
-    msgs = lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
-    return _start(msgs, checkpoint, trigger_s, None, fmt="kafka",
+def start_relay(spark: SparkSession, lines: DataFrame, checkpoint: str, bootstrap_servers: str | None = None,
+                topic: str | None = None, sinks: list[S.BatchSink] | None = None,
+                trigger_s: float | None = 1) -> StreamingQuery:
+    """Forward every line (``value``, ``timestamp``) as a message with a null
+    key and the line's UTF-8 bytes, straight to a topic, or to ``sinks``."""
+    msgs = lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+                        "timestamp")
+    if sinks:
+        return _start(msgs, checkpoint, trigger_s, None, batch=S.fan_out(lambda d: d, sinks))
+    return _start(msgs.select("key", "value"), checkpoint, trigger_s, None, fmt="kafka",
                   options=S.kafka_sink_options(bootstrap_servers, topic))
 
 
