@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "tidepool", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Create (or reuse) a session with settings the jobs rely on.
 
     Adaptive execution stays on so shuffle partitions coalesce and skewed
-    joins split at run time.  The web UI is off: jobs are batch or headless
-    streams.
+    joins split at run time.  Streaming window state lives in RocksDB, off
+    the JVM heap, so a large vocabulary of open windows does not press on
+    executor memory.  The web UI is off: jobs are batch or headless streams.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +29,8 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
