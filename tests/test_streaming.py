@@ -166,3 +166,32 @@ def test_relay_forwards_lines_unchanged(spark, tmp_path):
                       str(tmp_path / "ck"), sinks=[out], trigger_s=None)
     q.awaitTermination(120)
     assert sorted((k, bytes(v)) for k, v, _ in out.rows) == sorted((None, v.encode()) for v, _ in rows)
+
+
+def test_commit_sink_records_next_offsets(spark, tmp_path):
+    from tidepool.operators.offsets import latest_commits
+    src, commits = str(tmp_path / "in"), str(tmp_path / "commits")
+    data = [(None, bytearray(f"id:{i}\tst:a".encode()), "reports.raw", i % 2, 100 + i, _at(i), 0) for i in range(6)]
+    spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(src)
+    q = J.start_report_cleaning(spark, read_message_files_stream(spark, src), str(tmp_path / "ck"), [],
+                                raw_tap=[S.commit_batch(commits, "report-republisher")], trigger_s=None)
+    q.awaitTermination(120)
+    got = {(r.partition, r.offset) for r in latest_commits(spark.read.parquet(commits)).collect()}
+    assert got == {(0, 105), (1, 106)}
+
+
+def test_strict_event_dates_in_stream(spark, tmp_path):
+    src, root = str(tmp_path / "in"), str(tmp_path / "archive")
+    lines = ["id:1\ts\tok\t1\tn\ttime:1704153600000", "id:2\ts\tok\t1\tn\ttime:soon"]
+    data = [(None, bytearray(v.encode()), "reports.raw", 0, i, _at(i), 0) for i, v in enumerate(lines)]
+    spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(src)
+    q = J.start_report_cleaning(spark, read_message_files_stream(spark, src), str(tmp_path / "ck"),
+                                [J.strict_event_dates(S.archive_batch(root))], layout="event_date", trigger_s=None)
+    with pytest.raises(Exception):
+        q.awaitTermination(120)
+    assert not os.path.exists(root)
+    q = J.start_report_cleaning(spark, read_message_files_stream(spark, src), str(tmp_path / "ck2"),
+                                [S.archive_batch(root)], layout="event_date", trigger_s=None)
+    q.awaitTermination(120)
+    back = {(r.value, r.file.split("/")[-3]) for r in read_archive_folder(spark, root).collect()}
+    assert back == {("1\ts\tok\t1\tn\t1704153600000\t", "bucket=2024-01-02"), ("2\ts\tok\t1\tn\tsoon\t", "bucket=invalid")}
