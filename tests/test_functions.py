@@ -1,8 +1,5 @@
 """Golden cases for the column functions, odd inputs included."""
 
-import datetime as dt
-
-import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 

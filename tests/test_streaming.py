@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.functions.reports import InvalidReportTime
 from tidepool.sources.socket import socket_source_options
 from tidepool.sources.topics import MESSAGE_SCHEMA, kafka_source_options, read_message_files_stream
 from tidepool.sources.archive import read_archive_folder
@@ -115,7 +116,7 @@ def test_strict_event_dates_fail_before_writing(spark, tmp_path):
     good = spark.createDataFrame([(0, 1, "2024-01-01", "x\t")], "partition int, offset long, bucket string, line string")
     bad = spark.createDataFrame([(0, 2, "invalid", "y\t")], "partition int, offset long, bucket string, line string")
     sink(good, 0)
-    with pytest.raises(J.InvalidReportTime):
+    with pytest.raises(InvalidReportTime):
         sink(bad, 1)
     assert written == [0]
 

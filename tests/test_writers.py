@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from tidepool.functions.reports import InvalidReportTime
 from tidepool.plans import reports, topics, words, writers
-from tidepool.plans.reports import _versions, latest_versions, merge_latest
-from tidepool.sources.archive import read_archive_folder
+from tidepool.plans.reports import report_versions, latest_versions, merge_latest
 from tidepool.sources.tables import read_table
 from tidepool.sources.topics import read_message_files_stream
 from tidepool.streaming import jobs as J
@@ -54,13 +54,13 @@ def test_archive_by_event_date(spark, tmp_path):
     for r in want.collect():
         assert got.get(r.bucket, 0) >= r["count"]
     assert "invalid" in got
-    with pytest.raises(writers.InvalidReportTime):
+    with pytest.raises(InvalidReportTime):
         writers.archive_by_event_date(spark, TABLES, str(tmp_path / "b"), strict=True)
     assert not os.path.exists(str(tmp_path / "b"))
 
 
 def test_merge_latest_is_idempotent(spark):
-    versions = _versions(spark, TABLES).persist()
+    versions = report_versions(spark, TABLES).persist()
     table0 = latest_versions(versions).withColumn("timestamp", F.current_timestamp()).limit(0)
     marks0 = spark.createDataFrame([], "partition int, merged_offset long")
     mid = versions.groupBy("partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("mid"))

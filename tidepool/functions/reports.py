@@ -23,6 +23,10 @@ from pyspark.sql import Column, functions as F
 
 INVALID_BUCKET = "invalid"
 
+
+class InvalidReportTime(ValueError):
+    """A report without a valid event time, where strict archiving demands one."""
+
 # Smallest and largest epoch milliseconds accepted as a report time:
 # 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 MIN_EVENT_MILLIS = -62135596800000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions import reports as R
 from tidepool.functions.timefmt import hour_bucket
@@ -95,7 +95,9 @@ def report_structured(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structured_reports(spark, tables_dir).drop("timestamp")
 
 
-def _versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed report records with a report id and an event time: the versions
+    that latest-version and status-change jobs order."""
     return structured_reports(spark, tables_dir).where(
         F.col("report_id").isNotNull() & F.col("event_time").isNotNull())
 
@@ -113,7 +115,7 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
 def report_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest version of every report."""
-    return latest_versions(_versions(spark, tables_dir))
+    return latest_versions(report_versions(spark, tables_dir))
 
 
 _VERSION = ["event_time", "timestamp", "partition", "offset", "station", "status", "score"]
@@ -126,7 +128,7 @@ def merge_latest(current: DataFrame, marks: DataFrame, updates: DataFrame) -> tu
     ``current`` holds one row per report_id (columns of ``latest_versions``
     plus the version's record ``timestamp``); ``marks`` holds ``partition,
     merged_offset``, the highest offset merged per partition.  ``updates``
-    are parsed versions (``_versions``).  Records at or below their
+    are parsed versions (``report_versions``).  Records at or below their
     partition's mark were merged before and are skipped, so rerunning over
     merged input changes nothing.  New ids are inserted and a row is replaced
     only by a later version.  Returns the new table and the new marks.
@@ -149,7 +151,7 @@ def merge_latest(current: DataFrame, marks: DataFrame, updates: DataFrame) -> tu
 
 def report_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions whose upper-cased status differs from the previous version's."""
-    v = _versions(spark, tables_dir).withColumn("nstatus", R.upper_ascii(F.col("status")))
+    v = report_versions(spark, tables_dir).withColumn("nstatus", R.upper_ascii(F.col("status")))
     ordered = with_previous(v.select("report_id", "event_time", "timestamp", "partition", "offset", "nstatus"),
                             ["report_id"], ["event_time", "timestamp", "partition", "offset"], ["nstatus"],
                             time_bucket("event_time", 60))

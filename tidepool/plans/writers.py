@@ -22,10 +22,6 @@ from tidepool.sources.tables import read_table
 from tidepool.streaming.sinks import MAX_FILE_BYTES, records_per_file
 
 
-class InvalidReportTime(ValueError):
-    """A report without a valid event time, in strict event-date archiving."""
-
-
 def split_decodable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(ok, quarantine)``: records whose value is readable text, with the
     decoded ``line``; and tombstones and undecodable values with raw key,
@@ -93,7 +89,7 @@ def archive_by_event_date(spark: SparkSession, tables_dir: str, root: str, stric
     if strict:
         bad = rows.where(F.col("bucket") == R.INVALID_BUCKET).select("partition", "offset").limit(1).collect()
         if bad:
-            raise InvalidReportTime(f"report at partition {bad[0][0]} offset {bad[0][1]} has no valid event time")
+            raise R.InvalidReportTime(f"report at partition {bad[0][0]} offset {bad[0][1]} has no valid event time")
     _write_text(rows.select(F.col("line").alias("value"), "bucket"), root, "bucket", max_bytes)
 
 

@@ -143,17 +143,13 @@ def cleaned_reports(batch: DataFrame, layout: str = "separated", zone: str = "UT
     raise ValueError(f"unknown layout {layout!r}")
 
 
-class InvalidReportTime(ValueError):
-    """A report without a valid event time, in strict event-date archiving."""
-
-
 def strict_event_dates(sink: S.BatchSink) -> S.BatchSink:
     """Fail the batch, before anything is written, on the first report
     whose event date is invalid."""
     def run(df: DataFrame, batch_id: int) -> None:
         bad = df.where(F.col("bucket") == R.INVALID_BUCKET).select("partition", "offset").limit(1).collect()
         if bad:
-            raise InvalidReportTime(f"report at partition {bad[0][0]} offset {bad[0][1]} has no valid event time")
+            raise R.InvalidReportTime(f"report at partition {bad[0][0]} offset {bad[0][1]} has no valid event time")
         sink(df, batch_id)
     return run
 
