@@ -196,3 +196,22 @@ def test_strict_event_dates_in_stream(spark, tmp_path):
     q.awaitTermination(120)
     back = {(r.value, r.file.split("/")[-3]) for r in read_archive_folder(spark, root).collect()}
     assert back == {("1\ts\tok\t1\tn\t1704153600000\t", "bucket=2024-01-02"), ("2\ts\tok\t1\tn\tsoon\t", "bucket=invalid")}
+
+
+def test_stream_upsert_equals_latest_versions(spark, tmp_path):
+    from tests.conftest import data_root
+    from tidepool.plans.reports import report_latest_upsert
+    from tidepool.sources.tables import read_table
+    from tidepool.streaming.upsert import read_latest_table, start_latest_upsert
+    tables = os.path.join(data_root(), "odd")
+    src, root = str(tmp_path / "replay"), str(tmp_path / "table")
+    msgs = read_table(spark, tables, "report_messages")
+    # Three files in offset order, one per batch; copies of records included.
+    msgs.repartitionByRange(3, "partition", "offset").write.parquet(src)
+    q = start_latest_upsert(spark, read_message_files_stream(spark, src, max_files_per_trigger=1),
+                            str(tmp_path / "ck"), root, trigger_s=None)
+    q.awaitTermination(300)
+    cols = ["report_id", "station", "status", "score", "event_time", "partition", "offset", "versions"]
+    got = sorted(tuple(r) for r in read_latest_table(spark, root).select(*cols).collect())
+    want = sorted(tuple(r) for r in report_latest_upsert(spark, tables).select(*cols).collect())
+    assert got == want and got
