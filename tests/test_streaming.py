@@ -6,7 +6,7 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from tidepool.functions.reports import InvalidReportTime
 from tidepool.sources.socket import socket_source_options
@@ -206,8 +206,12 @@ def test_stream_upsert_equals_latest_versions(spark, tmp_path):
     tables = os.path.join(data_root(), "odd")
     src, root = str(tmp_path / "replay"), str(tmp_path / "table")
     msgs = read_table(spark, tables, "report_messages")
-    # Three files in offset order, one per batch; copies of records included.
-    msgs.repartitionByRange(3, "partition", "offset").write.parquet(src)
+    # Three appends in offset order, one per batch, as a topic delivers them;
+    # copies of records included.
+    ranked = msgs.withColumn("third", F.ntile(3).over(Window.partitionBy("partition").orderBy("offset")))
+    for third in (1, 2, 3):
+        ranked.where(F.col("third") == third).drop("third").coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)
     q = start_latest_upsert(spark, read_message_files_stream(spark, src, max_files_per_trigger=1),
                             str(tmp_path / "ck"), root, trigger_s=None)
     q.awaitTermination(300)
@@ -215,3 +219,18 @@ def test_stream_upsert_equals_latest_versions(spark, tmp_path):
     got = sorted(tuple(r) for r in read_latest_table(spark, root).select(*cols).collect())
     want = sorted(tuple(r) for r in report_latest_upsert(spark, tables).select(*cols).collect())
     assert got == want and got
+
+
+def test_quarantine_sink_sets_aside_bad_records(spark, tmp_path):
+    src, q_path = str(tmp_path / "in"), str(tmp_path / "quarantine")
+    # Made-up records: a good report, a tombstone, invalid bytes and a short report.
+    vals = [b"id:1\ts\tok\t1\tn\ttime:5", None, b"id:2\xff\ts", b"id:3\ts"]
+    data = [(None, None if v is None else bytearray(v), "reports.raw", 0, i, _at(i), 0) for i, v in enumerate(vals)]
+    spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(src)
+    q = J.start_report_cleaning(spark, read_message_files_stream(spark, src), str(tmp_path / "ck"), [],
+                                raw_tap=[S.quarantine_batch(q_path, reports=True)], trigger_s=None)
+    q.awaitTermination(120)
+    got = sorted((r.offset, r.status) for r in spark.read.parquet(q_path).collect())
+    assert got == [(1, "tombstone"), (2, "invalid_utf8"), (3, "short")]
+    S.quarantine_batch(q_path, reports=True)(spark.read.parquet(src), 0)
+    assert spark.read.parquet(q_path).count() == 3

@@ -164,9 +164,9 @@ def start_report_cleaning(spark: SparkSession, messages: DataFrame, checkpoint:
     (exactly once per record across replays) and ``commit_batch`` on the raw
     tap to record consumed offsets.
     """
-    lines = decoded_stream(messages)
-    return _start(lines, checkpoint, trigger_s, None,
-                  batch=S.fan_out(lambda d: cleaned_reports(d, layout, zone), sinks, raw_tap))
+    # Taps see the raw records (key, value, envelope); sinks see cleaned lines.
+    return _start(messages, checkpoint, trigger_s, None,
+                  batch=S.fan_out(lambda d: cleaned_reports(decoded_stream(d), layout, zone), sinks, raw_tap))
 
 
 def start_relay(spark: SparkSession, lines: DataFrame, checkpoint: str, bootstrap_servers: str | None = None,

@@ -98,6 +98,37 @@ def archive_batch(root: str, line_col: str = "line", bucket_col: str = "bucket",
     return sink
 
 
+def quarantine_batch(path: str, reports: bool = False) -> BatchSink:
+    """Write a raw micro-batch's unusable records, with raw key, value,
+    envelope and ``status``, to a Parquet table under
+    ``<path>/batch=<id>/``, once per batch (a marker ``_batches/batch=<id>``
+    makes a replay skip it).
+
+    ``reports=False`` sets aside tombstones and values that are not valid
+    UTF-8; ``reports=True`` applies the report checks as well (empty, short,
+    bad time).  Put it on a job's raw tap.
+    """
+    from tidepool.functions.utf8 import decode_utf8
+    from tidepool.operators.records import decode_status
+    from tidepool.plans.reports import validation_status
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        base = path.rstrip("/")
+        marker = f"{base}/_batches/batch={batch_id}"
+        if _exists(spark, marker):
+            return
+        raw = df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+        if reports:
+            marked = raw.withColumn("line", decode_utf8(F.col("value"))).withColumn("status", validation_status()).drop("line")
+        else:
+            marked = raw.withColumn("status", decode_status("value"))
+        (marked.where(F.col("status") != "ok").withColumn("batch", F.lit(batch_id))
+         .write.mode("append").partitionBy("batch").parquet(base))
+        spark.createDataFrame([(batch_id,)], "batch long").write.mode("errorifexists").parquet(marker)
+    return sink
+
+
 def commit_batch(path: str, group_id: str) -> BatchSink:
     """Record the batch's next offsets per topic partition as commit rows
     (``group_id, topic, partition, offset, checkpoint_id, committed_at,
