@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 import time
 
 import pytest
@@ -234,3 +235,30 @@ def test_quarantine_sink_sets_aside_bad_records(spark, tmp_path):
     assert got == [(1, "tombstone"), (2, "invalid_utf8"), (3, "short")]
     S.quarantine_batch(q_path, reports=True)(spark.read.parquet(src), 0)
     assert spark.read.parquet(q_path).count() == 3
+
+
+def test_archive_resume_from_commits_writes_each_line_once(spark, tmp_path):
+    from tidepool.operators.offsets import from_resume, resume_offsets
+    from tidepool.plans.reports import report_archive_resume
+    from tidepool.sources.tables import read_table
+    from tests.conftest import data_root
+    tables = os.path.join(data_root(), "sf0.001")
+    src, root, commits = str(tmp_path / "replay"), str(tmp_path / "archive"), str(tmp_path / "commits")
+    read_table(spark, tables, "report_messages").write.parquet(src)
+    resume = resume_offsets(read_table(spark, tables, "offset_commits"), "report-archiver", "reports.raw")
+
+    def run(ckpt):
+        stream = from_resume(read_message_files_stream(spark, src), resume).dropDuplicates(["partition", "offset"])
+        q = J.start_report_cleaning(spark, stream, str(tmp_path / ckpt), [S.archive_batch(root)], layout="hourly",
+                                    raw_tap=[S.commit_batch(commits, "report-archiver")], trigger_s=None)
+        q.awaitTermination(300)
+
+    run("ck")
+    run("ck")       # the same checkpoint: nothing new to read
+    run("ck-new")   # the same commits, a new checkpoint: the batch is already archived
+    back = sorted(r.value for r in read_archive_folder(spark, root).collect())
+    # Reading text back splits a line at CR LF, CR or LF, as the archive holds it.
+    want = sorted(p for r in report_archive_resume(spark, tables).collect()
+                  for p in re.split("\r\n|\r|\n", r.line))
+    assert back == want and back
+    assert spark.read.parquet(commits).count() >= 1
