@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions import reports as R
+from tidepool.functions.utf8 import decode_utf8
 from tidepool.operators.records import decoded_lines, distinct_records, timed
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread_if_narrow
 
 LINE_TOPIC_TABLE = "line_messages"
 REPORT_TOPIC_TABLE = "report_messages"
@@ -34,17 +35,35 @@ def report_records(spark: SparkSession, tables_dir: str, columns: list[str] | No
     return decoded_lines(df)
 
 
-def structured_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report records as typed columns (see ``functions.reports.structured``),
-    plus ``partition``, ``offset`` and the record ``timestamp``.
+STRUCTURED_COLUMNS = ["report_id", "station", "status", "score", "note", "event_time", "extra"]
+
+
+def parsed_reports(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """One row per report record with ``partition``, ``offset`` and the
+    requested ``columns`` (typed fields of ``functions.reports.structured``
+    and/or the record ``timestamp``); tombstones are skipped.
+
+    Copies of a record are whole-row equal, so their parsed fields are
+    equal too: records are parsed where they are read and de-duplicated on
+    the record key plus the requested fields only.  The shuffle then carries
+    a few small columns per record instead of the whole report text.
 
-    The fields are cleaned once per record into an array, and the typed
-    columns are expanded from it with ``inline``.  A filter on a typed column
-    (``event_time IS NOT NULL``) then reads the expanded value: it cannot be
-    pushed below the generator, where it would re-derive the whole parse
-    from the raw text for every reference, before de-duplication.
+    The fields are cleaned once per record into an array and expanded with
+    ``inline``; a filter on a typed column (``event_time IS NOT NULL``)
+    therefore reads the expanded value and is not re-derived from the raw
+    text for every reference.
     """
-    recs = report_records(spark, tables_dir)
-    cleaned = recs.select("partition", "offset", "timestamp", R.clean_fields(F.col("line")).alias("cleaned"))
-    typed = F.struct(*R.structured_from_cleaned(F.col("cleaned")))
-    return cleaned.select("partition", "offset", "timestamp", F.inline(F.array(typed)))
+    raw = spread_if_narrow(read_table(spark, tables_dir, REPORT_TOPIC_TABLE).where(F.col("value").isNotNull()),
+                           ["topic", "partition", "offset"])
+    lines = raw.select("topic", "partition", "offset", "timestamp", decode_utf8(F.col("value")).alias("line"))
+    cleaned = lines.select("topic", "partition", "offset", "timestamp", R.clean_fields(F.col("line")).alias("cleaned"))
+    typed = cleaned.select("topic", "partition", "offset", "timestamp",
+                           F.inline(F.array(F.struct(*R.structured_from_cleaned(F.col("cleaned"))))))
+    keep = [c for c in columns if c not in ("partition", "offset")]
+    return typed.select("topic", "partition", "offset", *keep).distinct().drop("topic")
+
+
+def structured_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report records as typed columns (see ``functions.reports.structured``),
+    plus ``partition``, ``offset`` and the record ``timestamp``."""
+    return parsed_reports(spark, tables_dir, ["timestamp", *STRUCTURED_COLUMNS])

@@ -12,7 +12,7 @@ from tidepool.functions.utf8 import is_wellformed_utf8
 from tidepool.operators import offsets as O
 from tidepool.operators.ordered import time_bucket, with_previous
 from tidepool.operators.records import distinct_records
-from tidepool.plans.inputs import REPORT_TOPIC_TABLE, report_records, structured_reports
+from tidepool.plans.inputs import REPORT_TOPIC_TABLE, parsed_reports, report_records, structured_reports
 from tidepool.sources.tables import read_table
 
 
@@ -98,7 +98,8 @@ def report_structured(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed report records with a report id and an event time: the versions
     that latest-version and status-change jobs order."""
-    return structured_reports(spark, tables_dir).where(
+    cols = ["timestamp", "report_id", "station", "status", "score", "event_time"]
+    return parsed_reports(spark, tables_dir, cols).where(
         F.col("report_id").isNotNull() & F.col("event_time").isNotNull())
 
 
@@ -179,7 +180,7 @@ def report_label_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report ids seen with more than one station value (null counts as one)."""
-    s = structured_reports(spark, tables_dir).where(F.col("report_id").isNotNull())
+    s = parsed_reports(spark, tables_dir, ["report_id", "station"]).where(F.col("report_id").isNotNull())
     per = s.groupBy("report_id").agg(
         (F.count_distinct("station") + F.max(F.col("station").isNull().cast("int"))).alias("stations"),
         F.count(F.lit(1)).alias("records"))
@@ -187,7 +188,7 @@ def report_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = structured_reports(spark, tables_dir).where(F.col("event_time").isNotNull())
+    s = parsed_reports(spark, tables_dir, ["timestamp", "event_time"]).where(F.col("event_time").isNotNull())
     return s.select(F.timestamp_micros(F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(3_600_000_000))).alias("hour_start"),
                     (F.unix_millis("timestamp") - F.unix_millis("event_time")).alias("lateness"))
 
