@@ -35,6 +35,22 @@ def report_records(spark: SparkSession, tables_dir: str, columns: list[str] | No
     return decoded_lines(df)
 
 
+def derived_per_record(spark: SparkSession, tables_dir: str, derive, with_tombstones: bool = False) -> DataFrame:
+    """One row per report record of ``partition``, ``offset`` and the columns
+    ``derive`` computes from the raw record (with its decoded ``line``).
+
+    Copies are whole-row equal, so what is derived from them is equal too:
+    the columns are computed where records are read and only they, with the
+    record key, go through the de-duplicating shuffle.
+    """
+    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE)
+    if not with_tombstones:
+        raw = raw.where(F.col("value").isNotNull())
+    key = ["topic", "partition", "offset"]
+    lines = spread_if_narrow(raw, key).withColumn("line", decode_utf8(F.col("value")))
+    return lines.select(*key, *derive(lines)).distinct().drop("topic")
+
+
 STRUCTURED_COLUMNS = ["report_id", "station", "status", "score", "note", "event_time", "extra"]
 
 

@@ -12,7 +12,8 @@ from tidepool.functions.utf8 import is_wellformed_utf8
 from tidepool.operators import offsets as O
 from tidepool.operators.ordered import time_bucket, with_previous
 from tidepool.operators.records import distinct_records
-from tidepool.plans.inputs import REPORT_TOPIC_TABLE, parsed_reports, report_records, structured_reports
+from tidepool.plans.inputs import (REPORT_TOPIC_TABLE, derived_per_record, parsed_reports, report_records,
+                                   structured_reports)
 from tidepool.sources.tables import read_table
 
 
@@ -86,8 +87,8 @@ def validation_status(value: str = "value", line: str = "line"):
 
 def report_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report record classified as ok or by its first fault."""
-    recs = report_records(spark, tables_dir, ["value"], with_tombstones=True)
-    return recs.select("partition", "offset", validation_status().alias("status"))
+    return derived_per_record(spark, tables_dir, lambda d: [validation_status().alias("status")],
+                              with_tombstones=True)
 
 
 def report_structured(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,10 +258,10 @@ def report_dedup(spark: SparkSession, tables_dir: str, within_ms: int = 5_000) -
 
 def archive_bucket_crosstab(spark: SparkSession, tables_dir: str, arrival_zone: str = "+08:00") -> DataFrame:
     """Reports cross-counted by hourly arrival folder and event-date folder."""
-    recs = report_records(spark, tables_dir, ["value", "timestamp"])
-    return (recs.select(hour_bucket(F.col("timestamp"), arrival_zone).alias("arrival_bucket"),
-                        R.event_date_bucket(F.col("line")).alias("event_bucket"))
-            .groupBy("arrival_bucket", "event_bucket").agg(F.count(F.lit(1)).alias("records")))
+    buckets = derived_per_record(spark, tables_dir, lambda d: [
+        hour_bucket(F.col("timestamp"), arrival_zone).alias("arrival_bucket"),
+        R.event_date_bucket(F.col("line")).alias("event_bucket")])
+    return buckets.groupBy("arrival_bucket", "event_bucket").agg(F.count(F.lit(1)).alias("records"))
 
 
 def report_republish_resume(spark: SparkSession, tables_dir: str, group_id: str = "report-republisher",
