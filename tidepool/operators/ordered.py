@@ -30,18 +30,17 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
     cols = list(dict.fromkeys(order + carry))
     rec = F.struct(*[F.col(c) for c in cols])
     d = df.withColumn(_B, bucket)
-    part = Window.partitionBy(*keys, _B)
-    # Both windows share the (key, bucket) partitioning and sort, so the rows
-    # are shuffled once; each row also learns its bucket's last record.
-    d = (d.withColumn(_PREV, F.lag(rec).over(part.orderBy(*[F.col(c) for c in order])))
-         .withColumn(_LAST, F.max(rec).over(part)))
-    last = d.select(*keys, _B, _LAST).dropDuplicates([*keys, _B])
+    w = Window.partitionBy(*keys, _B).orderBy(*[F.col(c) for c in order])
+    d = d.withColumn(_PREV, F.lag(rec).over(w))
+    # Last row of every (key, bucket): the greatest record by order, reduced
+    # per task before its (small) shuffle.
+    last = d.groupBy(*keys, _B).agg(F.max(rec).alias(_LAST))
     ws = Window.partitionBy(*keys).orderBy(_B)
     carry_in = last.select(*keys, _B, F.lag(_LAST).over(ws).alias(_IN))
     out = d.join(carry_in, on=keys + [_B], how="left")
     prev = F.coalesce(F.col(_PREV), F.col(_IN))
     return (out.withColumns({f"{prefix}{c}": prev[c] for c in cols})
-            .drop(_B, _PREV, _IN, _LAST))
+            .drop(_B, _PREV, _IN))
 
 
 def offset_bucket(offset: str = "offset", width: int = 1 << 20) -> Column:

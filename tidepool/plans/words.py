@@ -7,8 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tidepool.functions.text import ASCII_WHITESPACE, render_compact, render_named, split_whitespace
-from tidepool.functions.utf8 import decode_utf8
+from tidepool.functions.text import render_compact, render_named, split_whitespace
 from tidepool.functions import reports as R
 from tidepool.functions.timefmt import floor_time
 from tidepool.operators.records import NO_TIMESTAMP
@@ -157,13 +156,9 @@ def word_ewma_trend(spark: SparkSession, tables_dir: str, alpha: float = 0.3) ->
     """
     counts = _minute_counts(spark, tables_dir).withColumn(
         "m", (F.unix_micros("window_start") / MINUTE_US).cast("long"))
-    # The last minute with a token: copies do not change a maximum, so it is
-    # read from a pruned scan of the raw records, without de-duplication.
-    raw = read_table(spark, tables_dir, "line_messages").where(F.col("timestampType") != NO_TIMESTAMP)
-    line = decode_utf8(F.col("value"))
-    has_token = F.col("value").isNotNull() & ((line == "") | (F.rtrim(line, F.lit(ASCII_WHITESPACE)) != ""))
-    last_minute = raw.where(has_token).agg(
-        F.floor(F.max(F.unix_micros("timestamp")) / MINUTE_US).cast("long").alias("M"))
+    # The last minute with a token, as a scalar subquery over the same minute
+    # counts (Spark reuses their shuffle for it).
+    last_minute = counts.agg(F.max("m").alias("M"))
     keep = 1.0 - alpha
     per_word = counts.groupBy("word").agg(
         F.array_sort(F.collect_list(F.struct(F.col("m"), F.col("count").cast("double").alias("x")))).alias("xs"))
