@@ -25,7 +25,12 @@ def spread_if_narrow(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     aggregation on those keys needs no further exchange; a large input
     already has one task per split and is left alone.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
+    try:
+        want = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
+        return df
+    if splits < want:
         return df.repartition(want, *keys) if keys else df.repartition(want)
     return df
