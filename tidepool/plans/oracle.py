@@ -345,6 +345,17 @@ SELECT report_id, event_time, "partition", "offset", prev_ns AS old_status, ns A
 FROM n WHERE i > 1 AND ns IS DISTINCT FROM prev_ns
 """
 
+REPORT_REVISION_LATENCY_SQL = f"""
+WITH {_VERSIONS},
+per AS (SELECT report_id, count(*) AS versions,
+               max(epoch_us(timestamp) // 1000) - min(epoch_us(timestamp) // 1000) AS span_ms FROM v GROUP BY report_id),
+latest AS (SELECT report_id, station FROM v
+           QUALIFY row_number() OVER (PARTITION BY report_id
+                                      ORDER BY event_time DESC, timestamp DESC, "partition" DESC, "offset" DESC) = 1)
+SELECT station, count(*) AS revised_reports, avg(span_ms) AS avg_span_ms, max(span_ms) AS max_span_ms
+FROM per JOIN latest USING (report_id) WHERE versions > 1 GROUP BY station
+"""
+
 REPORT_FIELD_PROFILE_SQL = f"""
 WITH f AS ({REPORT_FIELDS_SQL})
 SELECT pos, count(*) AS records, count(*) FILTER (WHERE field = '') AS empty,
@@ -535,6 +546,7 @@ ORACLE_SQL: dict[str, str] = {
     "report_structured": REPORT_STRUCTURED_SQL,
     "report_latest_upsert": REPORT_LATEST_UPSERT_SQL,
     "report_status_changes": REPORT_STATUS_CHANGES_SQL,
+    "report_revision_latency": REPORT_REVISION_LATENCY_SQL,
     "report_field_profile": REPORT_FIELD_PROFILE_SQL,
     "report_label_catalog": REPORT_LABEL_CATALOG_SQL,
     "report_id_conflicts": REPORT_ID_CONFLICTS_SQL,

@@ -151,6 +151,28 @@ def merge_latest(current: DataFrame, marks: DataFrame, updates: DataFrame) -> tu
     return merged, new_marks
 
 
+def report_revision_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long revisions of a report keep arriving, per station.
+
+    Per report id (versions with an id and an event time): its number of
+    versions and the span from its first to its last record timestamp; the
+    station is that of the latest version.  One row per station with at
+    least one revised report (two or more versions): revised_reports,
+    avg_span_ms and max_span_ms over those reports.  A long span means
+    corrections trail the original report by that much, which bounds how
+    long a consumer must keep a report open for updates.
+    """
+    v = report_versions(spark, tables_dir)
+    per = v.groupBy("report_id").agg(
+        F.max(F.struct("event_time", "timestamp", "partition", "offset", "station")).alias("latest"),
+        F.count(F.lit(1)).alias("versions"),
+        (F.max(F.unix_millis("timestamp")) - F.min(F.unix_millis("timestamp"))).alias("span_ms"))
+    revised = per.where(F.col("versions") > 1).select(F.col("latest.station").alias("station"), "span_ms")
+    return revised.groupBy("station").agg(F.count(F.lit(1)).alias("revised_reports"),
+                                          F.avg("span_ms").alias("avg_span_ms"),
+                                          F.max("span_ms").alias("max_span_ms"))
+
+
 def report_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions whose upper-cased status differs from the previous version's."""
     v = report_versions(spark, tables_dir).withColumn("nstatus", R.upper_ascii(F.col("status")))
