@@ -40,9 +40,13 @@ def word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _tokens(spark, tables_dir).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-@F.pandas_udf(T.StringType())
-def _nfc_lower(words: pd.Series) -> pd.Series:
-    return words.map(lambda w: None if w is None else unicodedata.normalize("NFC", w).lower())
+def _nfc_lower_udf():
+    # Built per call, so the function travels to Python workers by value and
+    # workers need not import this package.
+    @F.pandas_udf(T.StringType())
+    def nfc_lower(words: pd.Series) -> pd.Series:
+        return words.map(lambda w: None if w is None else unicodedata.normalize("NFC", w).lower())
+    return nfc_lower
 
 
 def normalized_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,6 +55,7 @@ def normalized_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     Exact totals are computed first, so the Python normaliser runs once per
     distinct word (Arrow-batched), not once per token.
     """
+    _nfc_lower = _nfc_lower_udf()
     exact = word_totals(spark, tables_dir)
     return (exact.withColumn("word", _nfc_lower(F.col("word")))
             .groupBy("word").agg(F.sum("count").cast("long").alias("count")))
