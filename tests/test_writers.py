@@ -100,3 +100,21 @@ def test_stream_equals_batch_on_closed_windows(spark, tmp_path):
     # equals the batch count, and every window ending before the last
     # record's time is emitted.
     assert streamed and all(closed[k] == v for k, v in streamed.items())
+
+
+def test_archive_reader_keeps_odd_names_and_skips_hidden(spark, tmp_path):
+    from tidepool.sources.archive import read_archive_folder, with_archive_entry
+    root = tmp_path / "archive"
+    # Made-up archive files: names with '+', '=' and a space, plus hidden leftovers.
+    files = {"report/2024-03-04--02/part-0-0": "1\ta\t\n2\tb\t\n",
+             "report/h+1 x/part=1": "3\tc\t\n",
+             "report/2024-03-04--02/.part-0-1.inprogress": "4\td\t\n",
+             "report/2024-03-04--02/_SUCCESS": ""}
+    for rel, text in files.items():
+        path = root / rel
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)
+    got = sorted((r.file, r.folder, r.value) for r in with_archive_entry(read_archive_folder(spark, str(root))).collect())
+    assert got == [("report/2024-03-04--02/part-0-0", "2024-03-04--02", "1\ta\t"),
+                   ("report/2024-03-04--02/part-0-0", "2024-03-04--02", "2\tb\t"),
+                   ("report/h+1 x/part=1", "h+1 x", "3\tc\t")]
