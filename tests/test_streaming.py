@@ -262,3 +262,29 @@ def test_archive_resume_from_commits_writes_each_line_once(spark, tmp_path):
                   for p in re.split("\r\n|\r|\n", r.line))
     assert back == want and back
     assert spark.read.parquet(commits).count() >= 1
+
+
+def test_stream_sessions_equal_batch_closed_sessions(spark, tmp_path):
+    from tidepool.plans.words import socket_sessions
+    from tidepool.sources.tables import read_table
+    from tests.conftest import data_root
+    tables = os.path.join(data_root(), "odd")
+    folder = str(tmp_path / "replay")
+    src = os.path.join(folder, "socket_lines.parquet")
+    lines = read_table(spark, tables, "socket_lines")
+    lines.write.parquet(src)
+    # A made-up line exactly 30 s after the last one joins its session; a
+    # later one closes every earlier session.
+    last = lines.agg(F.max("timestamp")).first()[0]
+    spark.createDataFrame([("tail", last + dt.timedelta(seconds=30))], "value string, timestamp timestamp") \
+        .write.mode("append").parquet(src)
+    time.sleep(1.1)
+    spark.createDataFrame([("end", last + dt.timedelta(hours=1))], "value string, timestamp timestamp") \
+        .write.mode("append").parquet(src)
+    out = Collect(["session_start", "session_end", "lines", "tokens"])
+    stream = spark.readStream.schema("value string, timestamp timestamp").option("maxFilesPerTrigger", 1).parquet(src)
+    q = J.start_socket_sessions(spark, stream, str(tmp_path / "ck"), [out], trigger_s=None)
+    q.awaitTermination(300)
+    batch = sorted(tuple(r) for r in socket_sessions(spark, folder).collect())
+    # Every session but the open last one is emitted, equal to the batch job.
+    assert sorted(out.rows) == batch[:-1] and len(batch) > 2

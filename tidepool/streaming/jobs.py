@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions import reports as R
-from tidepool.functions.text import render_compact, render_named
+from tidepool.functions.text import render_compact, render_named, split_whitespace
 from tidepool.functions.timefmt import hour_bucket
 from tidepool.functions.utf8 import decode_utf8
 from tidepool.operators.records import NO_TIMESTAMP
@@ -182,6 +182,36 @@ def start_relay(spark: SparkSession, lines: DataFrame, checkpoint: str, bootstra
                   options=S.kafka_sink_options(bootstrap_servers, topic))
 
 
+def typing_sessions(lines: DataFrame, time_col: str = "timestamp", gap_s: int = 30,
+                    delay_s: float = 0.0, source: str = "socket") -> DataFrame:
+    """Sessions of a stream of lines: maximal runs in which each line
+    arrives at most ``gap_s`` after the previous one, with their lines and
+    tokens, emitted once a session can no longer grow.
+
+    Spark's session windows are half-open, so two lines exactly ``gap_s``
+    apart would start a new session; the window gap is one microsecond
+    longer, which at microsecond resolution keeps them together, and that
+    microsecond is taken off the reported end.  Streaming session windows
+    need a key: the lines are keyed by their ``source`` name.
+    """
+    gap_us = gap_s * 1_000_000 + 1
+    marked = (lines.withColumn("source", F.lit(source))
+              .withWatermark(time_col, f"{int(delay_s * 1000)} milliseconds"))
+    s = F.session_window(F.col(time_col), f"{gap_us} microseconds")
+    per = (marked.groupBy("source", s.alias("s"))
+           .agg(F.count(F.lit(1)).alias("lines"), F.sum(F.size(split_whitespace(F.col("value")))).alias("tokens")))
+    return per.select(F.col("s.start").alias("session_start"),
+                      F.timestamp_micros(F.unix_micros(F.col("s.end")) - 1).alias("session_end"),
+                      "lines", F.col("tokens").cast("long").alias("tokens"))
+
+
+def start_socket_sessions(spark: SparkSession, lines: DataFrame, checkpoint: str, sinks: list[S.BatchSink],
+                          gap_s: int = 30, trigger_s: float | None = 1) -> StreamingQuery:
+    """Typing sessions of socket lines (``value``, ``timestamp``)."""
+    return _start(typing_sessions(lines, "timestamp", gap_s), checkpoint, trigger_s, None,
+                  batch=S.fan_out(lambda d: d, sinks))
+
+
 def start_topic_tail(spark: SparkSession, messages: DataFrame, checkpoint: str,
                      sinks: list[S.BatchSink] | None = None, trigger_s: float | None = 1) -> StreamingQuery:
     """Print every record of a topic as decoded text; the checkpoint makes a
