@@ -44,8 +44,15 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--out", required=True)
     b.add_argument("--format", default="parquet")
 
-    for name in ("socket-word-count", "topic-word-count", "report-clean", "relay", "topic-tail"):
-        s = sub.add_parser(name)
+    helps = {
+        "socket-word-count": "count words of socket lines in tumbling windows of arrival time",
+        "topic-word-count": "count words of a topic in tumbling or sliding windows and publish the counts",
+        "report-clean": "clean reports, then publish, print and/or archive them",
+        "relay": "forward socket lines to a topic",
+        "topic-tail": "print every record of a topic as text",
+    }
+    for name, text in helps.items():
+        s = sub.add_parser(name, help=text)
         s.add_argument("--checkpoint")
         if name in ("socket-word-count", "relay"):
             s.add_argument("--host", default="localhost")
