@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, functions as F
 from tidepool.llm.workspace import Workspace
 
 
-def _lower(links: DataFrame) -> DataFrame:
+def _lower(work: Workspace, links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest one."""
     both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    # Written first: Spark splits a hot node only in a join of two shuffled tables.
+    least = work.keep(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
     return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
-def _flatten(links: DataFrame) -> DataFrame:
+def _flatten(work: Workspace, links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    least = work.keep(links.groupBy("u").agg(F.min("v").alias("m")), "least")
     moved = links.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(least.withColumnRenamed("m", "v")).distinct()
 
@@ -40,7 +41,7 @@ def components(work: Workspace, links: DataFrame) -> DataFrame:
     flat = work.keep(links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
                      .distinct(), "links")
     while not _is_flat(flat):
-        before, flat = flat, work.keep(_flatten(_lower(flat)), "links")
+        before, flat = flat, work.keep(_flatten(work, work.keep(_lower(work, flat), "lowered")), "links")
         work.forget(before)
     return flat.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         flat.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

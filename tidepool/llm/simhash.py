@@ -120,9 +120,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, bits: int = 3) -> DataFra
     fps = work.keep(fingerprints(docs, shingle), "fingerprints")
     classes = work.keep(fps.groupBy(F.col("fp").alias("id")).agg(F.min("doc_id").alias("first")), "classes")
     joined = components(work, close_fingerprints(work, classes.select("id"), bits))
-    labels = classes.join(joined, F.col("id") == F.col("node"), "left") \
-        .select("id", "first", F.coalesce("component", "id").alias("component"))
-    smallest = labels.groupBy("component").agg(F.min("first").alias("component_id"))
+    labels = work.keep(classes.join(joined, F.col("id") == F.col("node"), "left")
+                       .select("id", "first", F.coalesce("component", "id").alias("component")), "labels")
+    smallest = work.keep(labels.groupBy("component").agg(F.min("first").alias("component_id")), "smallest")
     named = labels.join(smallest, "component").select(F.col("id").alias("fp"), "component_id")
     return fps.join(named, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
                                         "component_id")
