@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.llm.arrays import slices
 
 #: Encoded words, and pieces of words, that a task remembers.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 #: Symbols that a long piece is encoded by at a time, besides the lookahead.
 STEP = 256
 

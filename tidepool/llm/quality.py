@@ -25,7 +25,7 @@ from tidepool.llm.workspace import Workspace, small
 #: in 100,000 features this much.
 SURE = 19.5
 #: Labelled documents that the classifier learns from, at most.
-SAMPLE = 20_000
+SAMPLE = 12_000
 
 
 #: Letters of the stems.
