@@ -104,8 +104,10 @@ def write_archives(pages: DataFrame, path: str, least_shared: int = 0, date: dt.
                 f"urn:page:{p['page_id']}", p["url"], p["html"], f"urn:page:{p['stored']}", when)]
             yield pa.record_batch({"value": pa.array(out, pa.binary()).view(pa.string())})
 
-    keyed.join(stored, "payload").select("page_id", "url", "html", "stored").mapInArrow(records, "value string") \
-        .write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS).text(path)
+    found = keyed.join(stored, "payload").select("page_id", "url", "html", "stored").mapInArrow(records, "value string")
+    with work.clean_shuffles():
+        found.write.option("lineSep", "\r\n\r\n").option("compression", "gzip") \
+            .option("maxRecordsPerFile", RECORDS).text(path)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

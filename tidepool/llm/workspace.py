@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -34,15 +36,21 @@ class Workspace:
         self._steps += 1
         return f"{self.root}/{self._steps:03d}-{name}"
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and read it back; its shuffle files go at once."""
-        path = self.path(name)
+    @contextmanager
+    def clean_shuffles(self) -> Iterator[None]:
+        """What is written meanwhile leaves no shuffle files behind."""
         before = self.spark.conf.get(CLEAN_SHUFFLES)
         self.spark.conf.set(CLEAN_SHUFFLES, "true")
         try:
-            df.write.parquet(path)
+            yield
         finally:
             self.spark.conf.set(CLEAN_SHUFFLES, before)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and read it back; its shuffle files go at once."""
+        path = self.path(name)
+        with self.clean_shuffles():
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def forget(self, kept: DataFrame) -> None:
