@@ -1,11 +1,15 @@
 """The command line runs a batch job into a new folder and refuses an existing one."""
 
+import argparse
+import datetime as dt
 import os
 
 import pytest
 
 from tests.conftest import data_root
-from tidepool.__main__ import main
+from tidepool.__main__ import clean_reports, main
+from tidepool.sources.archive import read_archive_folder
+from tidepool.sources.topics import MESSAGE_SCHEMA, read_message_files_stream
 
 
 def test_batch_job_writes_new_folder(spark, tmp_path):
@@ -17,6 +21,26 @@ def test_batch_job_writes_new_folder(spark, tmp_path):
         main(["batch", "word_totals", "--tables", os.path.join(data_root(), "sf0.001"), "--out", out])
 
 
+@pytest.mark.parametrize("layout", [None, "hourly", "event_date", "separated"])
+def test_report_cleaning_runs_as_the_command_starts_it(spark, tmp_path, capfd, layout):
+    src, root, commits = (str(tmp_path / n) for n in ("in", "archive", "commits"))
+    # Made-up records: a report and a tombstone.
+    data = [(None, v and bytearray(v), "reports.raw", 0, i, dt.datetime(2024, 1, 1), 0)
+            for i, v in enumerate([b"id:1\tst:a\tok\t1\tn\ttime:0", None])]
+    spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(src)
+    args = argparse.Namespace(layout=layout, archive=None if layout == "separated" else root, out_topic=None, zone="UTC",
+                              commits=commits, group="g", brokers="b:1")
+    clean_reports(spark, read_message_files_stream(spark, src), args, str(tmp_path / "ck"), trigger_s=None).awaitTermination(120)
+    out = capfd.readouterr().out
+    assert "id:1\tst:a" in out and "1\ta\tok" in out
+    assert spark.read.parquet(commits).first().offset == 2
+    if args.archive:
+        assert [r.value for r in read_archive_folder(spark, root).collect()] == ["1\ta\tok\t1\tn\t0\t"]
+        args.layout = "separated"
+        with pytest.raises(SystemExit):
+            clean_reports(spark, None, args, str(tmp_path / "ck2"))
+
+
 def test_unknown_job_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit):
         main(["batch", "no_such_job", "--tables", str(tmp_path), "--out", str(tmp_path / "x")])

@@ -98,15 +98,75 @@ def test_replayed_batch_is_archived_once(spark, tmp_path):
     q.awaitTermination(120)
     back = read_archive_folder(spark, root).collect()
     assert sorted(r.value for r in back) == ["1\ta\tok\t1\tx\t0\t", "2\tb\tok\t2\ty\t0\t", "3\tc\tok\t3\tz\t0\t"]
-    assert all("bucket=2024-01-01--00/batch=0/" in r.file for r in back)
-    assert os.path.isdir(os.path.join(root, "_batches", "batch=0"))
+    assert all("bucket=2024-01-01--00/batch=" in r.file for r in back)
+
+
+def archive_rows(spark, offsets):
+    return spark.createDataFrame([("t", 0, o, f"line{o}\t", f"b{o % 2}") for o in offsets],
+                                 "topic string, partition int, offset long, line string, bucket string")
+
+
+def archived(spark, root):
+    return sorted(int(r.value.strip("line\t")) for r in read_archive_folder(spark, root).collect())
+
+
+def test_archive_takes_records_in_any_order_once(spark, tmp_path):
+    root = str(tmp_path / "a")
+    for offsets in ([10, 11, 12], [5], [11, 12, 13], [4, 5, 6], [10, 13]):
+        S.write_archive_batch(archive_rows(spark, offsets), root)
+    assert archived(spark, root) == [4, 5, 6, 10, 11, 12, 13]
+    assert not S.write_archive_batch(archive_rows(spark, [4, 13]), root)
+
+
+def test_archive_survives_a_crash_at_any_step(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "a")
+    S.write_archive_batch(archive_rows(spark, [1, 2]), root)
+
+    def crash(*args):
+        # A made-up failure, to leave the step before it done.
+        raise RuntimeError("injected crash")
+
+    with monkeypatch.context() as m:  # lines are written, not committed
+        m.setattr(S, "merge_ranges", crash)
+        with pytest.raises(RuntimeError):
+            S.write_archive_batch(archive_rows(spark, [3, 4]), root)
+    assert archived(spark, root) == [1, 2]
+    finish = S.OnceLog.finish
+    with monkeypatch.context() as m:  # lines are committed, not in place
+        calls = []
+        m.setattr(S.OnceLog, "finish", lambda self, entry: crash() if calls else calls.append(finish(self, entry)))
+        with pytest.raises(RuntimeError):
+            S.write_archive_batch(archive_rows(spark, [3, 4]), root)
+    S.write_archive_batch(archive_rows(spark, [3, 4]), root)
+    assert archived(spark, root) == [1, 2, 3, 4]
+
+
+def test_console_prints_every_line(spark, capfd):
+    S.console_batch(["line"])(archive_rows(spark, range(200)), 0)
+    assert capfd.readouterr().out.count("line") == 200
+
+
+def test_offsets_are_committed_after_the_sinks(spark):
+    done = []
+    run = S.fan_out(lambda d: d, [lambda d, b: done.append("sink")], [lambda d, b: done.append("tap")],
+                    [lambda d, b: done.append("commit")])
+    run(archive_rows(spark, [1]), 0)
+    assert done == ["tap", "sink", "commit"]
+
+
+def test_checkpoint_ids_go_on_after_a_restart(spark, tmp_path):
+    from tidepool.operators.offsets import latest_commits
+    path = str(tmp_path / "commits")
+    for batch_id, offsets in ((7, [100]), (0, [200])):
+        S.commit_batch(path, "g")(archive_rows(spark, offsets), batch_id)
+    assert [r.offset for r in latest_commits(spark.read.parquet(path)).collect()] == [201]
 
 
 def test_archive_files_are_bounded(spark, tmp_path):
     root = str(tmp_path / "a")
-    df = spark.createDataFrame([(f"line{i}\t", "b") for i in range(5)], "line string, bucket string").coalesce(1)
-    S.write_archive_batch(df, root, 0, max_bytes=2 * len("line0\t\n"))
-    files = [f for f in os.listdir(os.path.join(root, "bucket=b", "batch=0")) if not f.startswith((".", "_"))]
+    df = archive_rows(spark, range(5)).withColumn("bucket", F.lit("b")).coalesce(1)
+    S.write_archive_batch(df, root, max_bytes=2 * len("line0\t\n"))
+    files = [f for _, _, names in os.walk(os.path.join(root, "bucket=b")) for f in names if not f.startswith((".", "_"))]
     assert len(files) == 3
     assert sorted(r.value for r in read_archive_folder(spark, root).collect()) == [f"line{i}\t" for i in range(5)]
 
@@ -124,7 +184,7 @@ def test_strict_event_dates_fail_before_writing(spark, tmp_path):
 
 def test_connector_options(spark):
     o = kafka_source_options("h:9092", "lines.raw")
-    assert o["subscribe"] == "lines.raw" and o["startingOffsets"] == "latest"
+    assert "failOnDataLoss" not in o and o["subscribe"] == "lines.raw" and o["startingOffsets"] == "latest"
     assert o["kafka.bootstrap.servers"] == "h:9092"
     assert socket_source_options("localhost", 9000) == {"host": "localhost", "port": "9000", "includeTimestamp": "true"}
     assert S.kafka_sink_options("h:9092", "out") == {"kafka.bootstrap.servers": "h:9092", "topic": "out"}
@@ -176,7 +236,7 @@ def test_commit_sink_records_next_offsets(spark, tmp_path):
     data = [(None, bytearray(f"id:{i}\tst:a".encode()), "reports.raw", i % 2, 100 + i, _at(i), 0) for i in range(6)]
     spark.createDataFrame(data, MESSAGE_SCHEMA).write.parquet(src)
     q = J.start_report_cleaning(spark, read_message_files_stream(spark, src), str(tmp_path / "ck"), [],
-                                raw_tap=[S.commit_batch(commits, "report-republisher")], trigger_s=None)
+                                commits=[S.commit_batch(commits, "report-republisher")], trigger_s=None)
     q.awaitTermination(120)
     got = {(r.partition, r.offset) for r in latest_commits(spark.read.parquet(commits)).collect()}
     assert got == {(0, 105), (1, 106)}
@@ -250,12 +310,12 @@ def test_archive_resume_from_commits_writes_each_line_once(spark, tmp_path):
     def run(ckpt):
         stream = from_resume(read_message_files_stream(spark, src), resume).dropDuplicates(["partition", "offset"])
         q = J.start_report_cleaning(spark, stream, str(tmp_path / ckpt), [S.archive_batch(root)], layout="hourly",
-                                    raw_tap=[S.commit_batch(commits, "report-archiver")], trigger_s=None)
+                                    commits=[S.commit_batch(commits, "report-archiver")], trigger_s=None)
         q.awaitTermination(300)
 
     run("ck")
     run("ck")       # the same checkpoint: nothing new to read
-    run("ck-new")   # the same commits, a new checkpoint: the batch is already archived
+    run("ck-new")   # the same commits, a new checkpoint: every record is already archived
     back = sorted(r.value for r in read_archive_folder(spark, root).collect())
     # Reading text back splits a line at CR LF, CR or LF, as the archive holds it.
     want = sorted(p for r in report_archive_resume(spark, tables).collect()

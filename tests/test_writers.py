@@ -62,7 +62,7 @@ def test_archive_by_event_date(spark, tmp_path):
 def test_merge_latest_is_idempotent(spark):
     versions = report_versions(spark, TABLES).persist()
     table0 = latest_versions(versions).withColumn("timestamp", F.current_timestamp()).limit(0)
-    marks0 = spark.createDataFrame([], "partition int, merged_offset long")
+    marks0 = spark.createDataFrame([], "partition int, first long, last long")
     mid = versions.groupBy("partition").agg(((F.min("offset") + F.max("offset")) / 2).alias("mid"))
     prefix = versions.join(mid, "partition").where(F.col("offset") <= F.col("mid")).drop("mid")
     t1, m1 = merge_latest(table0, marks0, prefix)

@@ -18,6 +18,8 @@ import argparse
 import os
 import sys
 
+from pyspark.sql import functions as F
+
 from tidepool.session import build_session, checkpoint_root
 
 
@@ -34,6 +36,40 @@ def _checkpoint(spark, args, name: str) -> str:
     return args.checkpoint or os.path.join(checkpoint_root(spark), name)
 
 
+def _continued(spark, options: dict[str, str], args: argparse.Namespace) -> dict[str, str]:
+    """Kafka options that start where the group's commits end; unchanged if
+    it has none yet."""
+    from pyspark.errors import AnalysisException
+    from tidepool.streaming.jobs import resume_options
+    try:
+        commits = spark.read.parquet(args.commits).where(F.col("group_id") == args.group)
+    except AnalysisException:
+        return options
+    partitions = [r[0] for r in commits.where(F.col("topic") == args.topic).select("partition").distinct().collect()]
+    return resume_options(options, commits, args.group, args.topic, partitions) if partitions else options
+
+
+def clean_reports(spark, messages, args: argparse.Namespace, checkpoint: str, client: dict[str, str] | None = None,
+                  trigger_s: float | None = 1):
+    """Start ``report-clean`` on a stream of topic records: print raw and
+    cleaned lines, and publish, archive and commit as the arguments say."""
+    from tidepool.streaming import jobs, sinks
+
+    layout = args.layout or ("hourly" if args.archive else "separated")
+    if args.archive and layout == "separated":
+        raise SystemExit("an archive needs the layout hourly or event_date")
+    out = [sinks.console_batch(columns=["line"])]
+    if args.out_topic:
+        out.append(sinks.kafka_batch(args.brokers, args.out_topic, "line", single_writer=True, extra=client))
+    if args.archive:
+        out.append(sinks.archive_batch(args.archive))
+    show = sinks.console_batch(columns=["line"])
+    return jobs.start_report_cleaning(
+        spark, messages, checkpoint, out, layout=layout, zone=args.zone, trigger_s=trigger_s,
+        raw_tap=[lambda df, batch_id: show(jobs.decoded_stream(df), batch_id)],
+        commits=[sinks.commit_batch(args.commits, args.group)] if args.commits else None)
+
+
 def main(argv: list[str] | None = None) -> int:
     p = argparse.ArgumentParser(prog="tidepool")
     sub = p.add_subparsers(dest="cmd", required=True)
@@ -60,6 +96,10 @@ def main(argv: list[str] | None = None) -> int:
         if name != "socket-word-count":
             s.add_argument("--brokers", required=True)
             s.add_argument("--topic", required=True)
+            s.add_argument("--client", action="append", default=[], metavar="KEY=VALUE",
+                           help="a Kafka client property, such as security.protocol=SSL")
+        if name not in ("socket-word-count", "relay"):
+            s.add_argument("--start", default="latest", help="earliest, latest or offsets as JSON; for a new checkpoint")
         if name in ("topic-word-count", "report-clean"):
             s.add_argument("--out-topic")
         if name in ("socket-word-count", "topic-word-count"):
@@ -69,7 +109,10 @@ def main(argv: list[str] | None = None) -> int:
             s.add_argument("--render", choices=["compact", "named"], default="compact")
         if name == "report-clean":
             s.add_argument("--archive")
-            s.add_argument("--layout", choices=["separated", "hourly", "event_date"], default="separated")
+            s.add_argument("--layout", choices=["separated", "hourly", "event_date"],
+                           help="hourly where there is an archive, else separated")
+            s.add_argument("--commits", help="table of committed offsets to continue from, and to add to")
+            s.add_argument("--group", default="report-clean", help="the consumer group in it")
             s.add_argument("--zone", default="UTC")
 
     args = p.parse_args(argv)
@@ -90,23 +133,20 @@ def main(argv: list[str] | None = None) -> int:
         queries = [jobs.start_relay(spark, read_socket_stream(spark, args.host, args.port),
                                     _checkpoint(spark, args, "relay"), args.brokers, args.topic)]
     else:
-        msgs = read_kafka_stream(spark, kafka_source_options(args.brokers, args.topic))
+        client = {f"kafka.{k}": v for k, _, v in (c.partition("=") for c in args.client)}
+        options = kafka_source_options(args.brokers, args.topic, args.start, extra=client)
+        if getattr(args, "commits", None):
+            options = _continued(spark, options, args)
+        msgs = read_kafka_stream(spark, options)
         if args.cmd == "topic-word-count":
             out = [sinks.console_batch(columns=["message"])]
             if args.out_topic:
-                out.append(sinks.kafka_batch(args.brokers, args.out_topic, "message", single_writer=True))
+                out.append(sinks.kafka_batch(args.brokers, args.out_topic, "message", single_writer=args.slide is not None, extra=client))
             queries = jobs.start_topic_word_count(spark, msgs, _checkpoint(spark, args, "topic-word-count"), out,
                                                   size_s=args.window, slide_s=args.slide, render=args.render,
                                                   raw_tap=[sinks.console_batch(columns=["line"])])
         elif args.cmd == "report-clean":
-            out = [sinks.console_batch(columns=["line"])]
-            if args.out_topic:
-                out.append(sinks.kafka_batch(args.brokers, args.out_topic, "line", single_writer=True))
-            if args.archive:
-                out.append(sinks.archive_batch(args.archive))
-            queries = [jobs.start_report_cleaning(spark, msgs, _checkpoint(spark, args, "report-clean"), out,
-                                                  layout=args.layout, zone=args.zone,
-                                                  raw_tap=[sinks.console_batch(columns=["line"])])]
+            queries = [clean_reports(spark, msgs, args, _checkpoint(spark, args, "report-clean"), client)]
         else:
             queries = [jobs.start_topic_tail(spark, msgs, _checkpoint(spark, args, "topic-tail"))]
     for q in queries:

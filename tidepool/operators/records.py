@@ -29,7 +29,7 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None,
     the whole record, so a hot topic partition still spreads evenly.
     """
     key = key or RECORD_KEY
-    keep = list(dict.fromkeys(key + (columns or [c for c in df.columns if c not in key])))
+    keep = list(dict.fromkeys(key + ([c for c in df.columns if c not in key] if columns is None else columns)))
     return df.select(*keep).distinct()
 
 

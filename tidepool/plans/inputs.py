@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions import reports as R
 from tidepool.functions.utf8 import decode_utf8
 from tidepool.operators.records import decoded_lines, distinct_records, timed
-from tidepool.sources.tables import read_table, spread_if_narrow
+from tidepool.sources.tables import read_table
 
 LINE_TOPIC_TABLE = "line_messages"
 REPORT_TOPIC_TABLE = "report_messages"
@@ -47,7 +47,7 @@ def derived_per_record(spark: SparkSession, tables_dir: str, derive, with_tombst
     if not with_tombstones:
         raw = raw.where(F.col("value").isNotNull())
     key = ["topic", "partition", "offset"]
-    lines = spread_if_narrow(raw, key).withColumn("line", decode_utf8(F.col("value")))
+    lines = raw.withColumn("line", decode_utf8(F.col("value")))
     return lines.select(*key, *derive(lines)).distinct().drop("topic")
 
 
@@ -69,8 +69,7 @@ def parsed_reports(spark: SparkSession, tables_dir: str, columns: list[str]) ->
     therefore reads the expanded value and is not re-derived from the raw
     text for every reference.
     """
-    raw = spread_if_narrow(read_table(spark, tables_dir, REPORT_TOPIC_TABLE).where(F.col("value").isNotNull()),
-                           ["topic", "partition", "offset"])
+    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE).where(F.col("value").isNotNull())
     lines = raw.select("topic", "partition", "offset", "timestamp", decode_utf8(F.col("value")).alias("line"))
     cleaned = lines.select("topic", "partition", "offset", "timestamp", R.clean_fields(F.col("line")).alias("cleaned"))
     typed = cleaned.select("topic", "partition", "offset", "timestamp",

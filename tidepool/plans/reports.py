@@ -11,10 +11,11 @@ from tidepool.functions.timefmt import hour_bucket
 from tidepool.functions.utf8 import is_wellformed_utf8
 from tidepool.operators import offsets as O
 from tidepool.operators.ordered import time_bucket, with_previous
-from tidepool.operators.records import distinct_records
+from tidepool.operators.records import decoded_lines, distinct_records
 from tidepool.plans.inputs import (REPORT_TOPIC_TABLE, derived_per_record, parsed_reports, report_records,
                                    structured_reports)
 from tidepool.sources.tables import read_table
+from tidepool.streaming.ranges import merge_ranges, offset_ranges, outside
 
 
 def report_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,31 +125,26 @@ _VERSION = ["event_time", "timestamp", "partition", "offset", "station", "status
 _TABLE = ["report_id", "station", "status", "score", "event_time", "partition", "offset", "timestamp", "versions"]
 
 
-def merge_latest(current: DataFrame, marks: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_latest(current: DataFrame, merged: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge new report versions into a latest-version table.
 
     ``current`` holds one row per report_id (columns of ``latest_versions``
-    plus the version's record ``timestamp``); ``marks`` holds ``partition,
-    merged_offset``, the highest offset merged per partition.  ``updates``
-    are parsed versions (``report_versions``).  Records at or below their
-    partition's mark were merged before and are skipped, so rerunning over
-    merged input changes nothing.  New ids are inserted and a row is replaced
-    only by a later version.  Returns the new table and the new marks.
+    plus the version's record ``timestamp``); ``merged`` holds the ranges of
+    offsets merged so far (``partition, first, last``).  ``updates`` are
+    parsed versions (``report_versions``).  Records merged before are
+    skipped, in whatever order records come.  New ids are inserted and a row
+    is replaced only by a later version.  Returns the new table and ranges.
     """
-    fresh = (updates.join(marks, "partition", "left")
-             .where(F.col("merged_offset").isNull() | (F.col("offset") > F.col("merged_offset")))
-             .drop("merged_offset"))
+    fresh = outside(updates, merged, ["partition"])
     upd = (fresh.groupBy("report_id")
            .agg(F.max(F.struct(*_VERSION)).alias("v"), F.count(F.lit(1)).alias("versions"))
            .select("report_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION], "versions"))
     both = current.select(*_TABLE).unionByName(upd.select(*_TABLE))
-    merged = (both.groupBy("report_id")
-              .agg(F.max(F.struct(*_VERSION)).alias("v"), F.sum("versions").cast("long").alias("versions"))
-              .select("report_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION], "versions")
-              .select(*_TABLE))
-    new_marks = (marks.unionByName(fresh.groupBy("partition").agg(F.max("offset").alias("merged_offset")))
-                 .groupBy("partition").agg(F.max("merged_offset").alias("merged_offset")))
-    return merged, new_marks
+    table = (both.groupBy("report_id")
+             .agg(F.max(F.struct(*_VERSION)).alias("v"), F.sum("versions").cast("long").alias("versions"))
+             .select("report_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION], "versions")
+             .select(*_TABLE))
+    return table, merge_ranges(merged.unionByName(offset_ranges(fresh, ["partition"])), ["partition"])
 
 
 def report_revision_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,13 +282,20 @@ def archive_bucket_crosstab(spark: SparkSession, tables_dir: str, arrival_zone:
     return buckets.groupBy("arrival_bucket", "event_bucket").agg(F.count(F.lit(1)).alias("records"))
 
 
+def _reports_from(spark: SparkSession, tables_dir: str, resume: DataFrame, columns: list[str]) -> DataFrame:
+    """Decoded report records from the resume offsets on; only these are
+    de-duplicated."""
+    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE).where(F.col("value").isNotNull())
+    return decoded_lines(distinct_records(O.from_resume(raw, resume), columns))
+
+
 def report_republish_resume(spark: SparkSession, tables_dir: str, group_id: str = "report-republisher",
                             topic: str = "reports.raw") -> DataFrame:
     """Cleaned reports a restarted republisher publishes: every record from
     its group's committed offsets on."""
     resume = O.resume_offsets(read_table(spark, tables_dir, "offset_commits"), group_id, topic)
-    recs = report_records(spark, tables_dir, ["value"])
-    return O.from_resume(recs, resume).select("partition", "offset", R.clean_separated(F.col("line")).alias("cleaned"))
+    recs = _reports_from(spark, tables_dir, resume, ["value"])
+    return recs.select("partition", "offset", R.clean_separated(F.col("line")).alias("cleaned"))
 
 
 def report_archive_resume(spark: SparkSession, tables_dir: str, group_id: str = "report-archiver",
@@ -300,5 +303,4 @@ def report_archive_resume(spark: SparkSession, tables_dir: str, group_id: str =
     """Archive rows a restarted archiver appends: every record from its
     group's committed offsets on."""
     resume = O.resume_offsets(read_table(spark, tables_dir, "offset_commits"), group_id, topic)
-    recs = report_records(spark, tables_dir, ["value", "timestamp"])
-    return archive_rows(O.from_resume(recs, resume), zone)
+    return archive_rows(_reports_from(spark, tables_dir, resume, ["value", "timestamp"]), zone)

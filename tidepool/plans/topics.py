@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions.utf8 import decode_utf8
 from tidepool.operators import offsets as O
 from tidepool.operators.ordered import offset_bucket, with_previous
-from tidepool.operators.records import decode_status, distinct_records
+from tidepool.operators.records import decode_status, decoded_lines, distinct_records
 from tidepool.plans.inputs import LINE_TOPIC_TABLE, REPORT_TOPIC_TABLE, line_records
 from tidepool.sources.tables import read_table
 
@@ -56,15 +56,15 @@ def envelope_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     null keys and values, time range and records out of time order."""
     raw = _both_topics(spark, tables_dir)
     # One scan: copies are counted while records are de-duplicated.
-    recs = (raw.groupBy("topic", "partition", "offset", "key", "value", "timestamp")
-            .agg(F.count(F.lit(1)).alias("copies")))
+    recs = (raw.groupBy("topic", "partition", "offset", F.col("key").isNull().alias("no_key"),
+                        F.col("value").isNull().alias("no_value"), "timestamp").agg(F.count(F.lit(1)).alias("copies")))
     ordered = with_previous(recs, ["topic", "partition"], ["offset"], ["timestamp"], offset_bucket())
     prof = ordered.groupBy("topic", "partition").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if("no_key").alias("null_keys"),
+        F.count_if("no_value").alias("null_values"),
         F.min("timestamp").alias("min_timestamp"), F.max("timestamp").alias("max_timestamp"),
         F.count_if(F.col("timestamp") < F.col("prev_timestamp")).alias("out_of_order"))
     return (prof
@@ -108,8 +108,8 @@ def topic_tail_resume(spark: SparkSession, tables_dir: str, group_id: str = "top
     """Lines a restarted topic tail prints: every record at or after its
     group's committed offset, per partition."""
     resume = O.resume_offsets(read_table(spark, tables_dir, "offset_commits"), group_id, topic)
-    recs = line_records(spark, tables_dir, ["value"])
-    return O.from_resume(recs, resume).select("partition", "offset", "line")
+    later = O.from_resume(read_table(spark, tables_dir, LINE_TOPIC_TABLE), resume)
+    return decoded_lines(distinct_records(later, ["value"])).select("partition", "offset", "line")
 
 
 

@@ -14,23 +14,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     job that needs two columns reads two columns.
     """
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-
-
-def spread_if_narrow(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread a narrow input over the cluster before expensive per-row work.
-
-    A scan gets one task per file split (a Parquet row group at most), so a
-    few small files give fewer tasks than cores.  Only then are the rows
-    redistributed, hashed on ``keys`` when given, so that a later
-    aggregation on those keys needs no further exchange; a large input
-    already has one task per split and is left alone.
-    """
-    try:
-        want = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
-        return df
-    if splits < want:
-        return df.repartition(want, *keys) if keys else df.repartition(want)
-    return df

@@ -31,13 +31,14 @@ def kafka_source_options(bootstrap_servers: str, topic: str,
     ``starting_offsets`` applies only to a fresh checkpoint: a restarted query
     resumes from the offsets in its checkpoint.  ``extra`` passes client
     properties through (prefix them with ``kafka.``).  Tombstones and bad
-    payloads are kept: decoding happens downstream, per row.
+    payloads are kept: decoding happens downstream, per row.  A stream fails if
+    offsets it has yet to read are gone from the topic; to skip them, pass
+    ``failOnDataLoss`` as ``false`` in ``extra``.
     """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
         "includeHeaders": "false",
     }
     if max_offsets_per_trigger:

@@ -134,12 +134,12 @@ def cleaned_reports(batch: DataFrame, layout: str = "separated", zone: str = "UT
     """
     live = batch.where(F.col("line").isNotNull())
     if layout == "separated":
-        return live.select("partition", "offset", R.clean_separated(F.col("line")).alias("line"))
+        return live.select("topic", "partition", "offset", R.clean_separated(F.col("line")).alias("line"))
     line = R.clean_terminated(F.col("line")).alias("line")
     if layout == "hourly":
-        return live.select("partition", "offset", hour_bucket(F.col("timestamp"), zone).alias("bucket"), line)
+        return live.select("topic", "partition", "offset", hour_bucket(F.col("timestamp"), zone).alias("bucket"), line)
     if layout == "event_date":
-        return live.select("partition", "offset", R.event_date_bucket(F.col("line")).alias("bucket"), line)
+        return live.select("topic", "partition", "offset", R.event_date_bucket(F.col("line")).alias("bucket"), line)
     raise ValueError(f"unknown layout {layout!r}")
 
 
@@ -156,17 +156,18 @@ def strict_event_dates(sink: S.BatchSink) -> S.BatchSink:
 
 def start_report_cleaning(spark: SparkSession, messages: DataFrame, checkpoint: str,
                           sinks: list[S.BatchSink], layout: str = "separated", zone: str = "UTC",
-                          raw_tap: list[S.BatchSink] | None = None, trigger_s: float | None = 1) -> StreamingQuery:
+                          raw_tap: list[S.BatchSink] | None = None, trigger_s: float | None = 1,
+                          commits: list[S.BatchSink] | None = None) -> StreamingQuery:
     """Clean reports once per micro-batch and hand them to every sink.
 
     Typical sinks: ``kafka_batch(..., single_writer=True)`` to republish,
     ``console_batch()``, ``archive_batch(root)`` for the text archive
-    (exactly once per record across replays) and ``commit_batch`` on the raw
-    tap to record consumed offsets.
+    (exactly once per record across replays).  ``commits`` takes
+    ``commit_batch`` sinks, which record consumed offsets after all others.
     """
     # Taps see the raw records (key, value, envelope); sinks see cleaned lines.
     return _start(messages, checkpoint, trigger_s, None,
-                  batch=S.fan_out(lambda d: cleaned_reports(decoded_stream(d), layout, zone), sinks, raw_tap))
+                  batch=S.fan_out(lambda d: cleaned_reports(decoded_stream(d), layout, zone), sinks, raw_tap, commits))
 
 
 def start_relay(spark: SparkSession, lines: DataFrame, checkpoint: str, bootstrap_servers: str | None = None,
@@ -213,12 +214,14 @@ def start_socket_sessions(spark: SparkSession, lines: DataFrame, checkpoint: str
 
 
 def start_topic_tail(spark: SparkSession, messages: DataFrame, checkpoint: str,
-                     sinks: list[S.BatchSink] | None = None, trigger_s: float | None = 1) -> StreamingQuery:
+                     sinks: list[S.BatchSink] | None = None, trigger_s: float | None = 1,
+                     commits: list[S.BatchSink] | None = None) -> StreamingQuery:
     """Print every record of a topic as decoded text; the checkpoint makes a
-    restart continue after the last printed batch."""
-    lines = decoded_stream(messages).select("partition", "offset", "line")
+    restart continue after the last printed batch.  ``commits`` record its
+    offsets once it is printed."""
+    lines = decoded_stream(messages).select("topic", "partition", "offset", "line")
     return _start(lines, checkpoint, trigger_s, None,
-                  batch=S.fan_out(lambda d: d, sinks or [S.console_batch(columns=["line"])]))
+                  batch=S.fan_out(lambda d: d, sinks or [S.console_batch(columns=["line"])], commits=commits))
 
 
 def start_event_time_word_count(spark: SparkSession, messages: DataFrame, checkpoint: str,

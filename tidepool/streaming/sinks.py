@@ -3,9 +3,12 @@ one micro-batch to several of them."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tidepool.streaming.ranges import merge_ranges, offset_ranges, outside
 
 # Largest archive file, in bytes, unless a single line is longer.
 MAX_FILE_BYTES = 128 * 1024 * 1024
@@ -13,11 +16,6 @@ MAX_FILE_BYTES = 128 * 1024 * 1024
 BatchSink = Callable[[DataFrame, int], None]
 
 
-def console_options(num_rows: int = 50) -> dict[str, str]:
-    """Console sink options: whole values, ``num_rows`` rows per batch."""
-    return {"truncate": "false", "numRows": str(num_rows)}
-
-
 def kafka_sink_options(bootstrap_servers: str, topic: str, extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options for Spark's Kafka sink publishing to one topic."""
     opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
@@ -31,11 +29,13 @@ def to_messages(df: DataFrame, value_col: str = "line") -> DataFrame:
     return df.select(F.lit(None).cast("binary").alias("key"), F.col(value_col).cast("binary").alias("value"))
 
 
-def console_batch(num_rows: int = 50, columns: list[str] | None = None) -> BatchSink:
-    """Print a micro-batch (on the Spark driver)."""
+def console_batch(columns: list[str] | None = None) -> BatchSink:
+    """Print every row of a micro-batch, its columns parted by tabs.
+
+    Rows come to the Spark driver one partition at a time."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        out = df.select(*columns) if columns else df
-        out.show(num_rows, truncate=False)
+        for row in (df.select(*columns) if columns else df).toLocalIterator():
+            print(*row, sep="\t")
     return sink
 
 
@@ -61,48 +61,94 @@ def records_per_file(df: DataFrame, line_col: str = "line", max_bytes: int = MAX
     return max(1, max_bytes // longest)
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+RECORD = ["topic", "partition"]
+RANGES_SCHEMA = "attempt string, topic string, partition int, first long, last long"
 
 
-def write_archive_batch(df: DataFrame, root: str, batch_id: int, line_col: str = "line",
-                        bucket_col: str = "bucket", max_bytes: int = MAX_FILE_BYTES) -> bool:
-    """Write one micro-batch of lines under ``<root>/bucket=<b>/batch=<id>/``,
-    at most once.
+class OnceLog:
+    """Adds records to a folder once each, whatever is replayed.
 
-    After the lines are committed (Spark's file commit makes them visible
-    together), a marker ``<root>/_batches/batch=<id>`` is written.  A batch
-    replayed after a failure finds the marker and writes nothing, so each
-    line is archived once and no file is ever removed.  Files close with the
-    batch and hold at most ``max_bytes`` unless a single line is longer.  One
-    archive root belongs to one checkpoint, since batch ids restart with a
-    new checkpoint.  Returns whether the batch was written now.
+    New output is first written below ``_staging/<attempt>``.  An entry in
+    ``_log`` then names the attempt and all offsets that the folder now
+    holds; this commits it.  Moving the attempt's folders into place can be
+    repeated, so the next batch finishes what a crash left.  Hidden leftovers
+    of attempts without an entry are never read.  One writer at a time.
     """
-    spark = df.sparkSession
-    marker = f"{root.rstrip('/')}/_batches/batch={batch_id}"
-    if _exists(spark, marker):
-        return False
-    rows = records_per_file(df, line_col, max_bytes)
-    (df.select(F.col(line_col).alias("value"), F.col(bucket_col).alias("bucket"), F.lit(batch_id).alias("batch"))
-     .write.mode("append").option("maxRecordsPerFile", str(rows)).partitionBy("bucket", "batch").text(root))
-    spark.createDataFrame([(batch_id,)], "batch long").write.mode("errorifexists").parquet(marker)
-    return True
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self.fs = self.path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(self, folder: str) -> list[str]:
+        path = self.path(folder)
+        return [f.getPath().getName() for f in self.fs.listStatus(path)] if self.fs.exists(path) else []
+
+    def entry(self) -> DataFrame | None:
+        """The newest complete entry of the log."""
+        for name in sorted(self.names(f"{self.root}/_log"), reverse=True):
+            if self.fs.exists(self.path(f"{self.root}/_log/{name}/_SUCCESS")):
+                return self.spark.read.schema(RANGES_SCHEMA).parquet(f"{self.root}/_log/{name}")
+        return None
+
+    def finish(self, entry: DataFrame | None) -> None:
+        """Move the folders of the last committed attempt into place."""
+        attempt = entry.first().attempt if entry is not None else None
+        for name in self.names(f"{self.root}/_staging/{attempt}"):
+            if not name.startswith(("_", ".")):
+                self.fs.mkdirs(self.path(f"{self.root}/{name}"))
+                self.fs.rename(self.path(f"{self.root}/_staging/{attempt}/{name}"),
+                               self.path(f"{self.root}/{name}/batch={attempt}"))
+
+    def add(self, records: DataFrame, write: Callable[[DataFrame, str], None]) -> bool:
+        """Hand the records that the folder doesn't hold to ``write``, which
+        puts them into folders below the path it gets; False if there are
+        none.  ``records`` has topic, partition and offset."""
+        last = self.entry()
+        self.finish(last)
+        new = outside(records, last, RECORD) if last is not None else records
+        held = offset_ranges(new, RECORD)
+        if held.isEmpty():
+            return False
+        attempt = uuid.uuid4().hex
+        write(new, f"{self.root}/_staging/{attempt}")
+        if last is not None:
+            held = merge_ranges(held.unionByName(last.drop("attempt")), RECORD)
+        number = max((int(n) for n in self.names(f"{self.root}/_log")), default=0) + 1
+        held.select(F.lit(attempt).alias("attempt"), *RECORD, "first", "last").coalesce(1) \
+            .write.parquet(f"{self.root}/_log/{number:012d}")
+        self.finish(self.entry())
+        return True
+
+
+def write_archive_batch(df: DataFrame, root: str, line_col: str = "line", bucket_col: str = "bucket",
+                        max_bytes: int = MAX_FILE_BYTES) -> bool:
+    """Archive a micro-batch's lines in folders ``<root>/bucket=<b>``, each
+    record once, even if it comes again in a replay, after a restart from
+    older offsets, or with a new checkpoint.
+
+    ``df`` has topic, partition and offset besides the line and its bucket.
+    Files hold at most ``max_bytes`` unless a single line is longer.
+    Returns whether there was anything new.
+    """
+    def write(new: DataFrame, path: str) -> None:
+        rows = records_per_file(new, line_col, max_bytes)
+        (new.select(F.col(line_col).alias("value"), F.col(bucket_col).alias("bucket"))
+         .write.option("maxRecordsPerFile", str(rows)).partitionBy("bucket").text(path))
+
+    return OnceLog(df.sparkSession, root).add(df, write)
 
 
 def archive_batch(root: str, line_col: str = "line", bucket_col: str = "bucket",
                   max_bytes: int = MAX_FILE_BYTES) -> BatchSink:
     def sink(df: DataFrame, batch_id: int) -> None:
-        write_archive_batch(df, root, batch_id, line_col, bucket_col, max_bytes)
+        write_archive_batch(df, root, line_col, bucket_col, max_bytes)
     return sink
 
 
 def quarantine_batch(path: str, reports: bool = False) -> BatchSink:
     """Write a raw micro-batch's unusable records, with raw key, value,
-    envelope and ``status``, to a Parquet table under
-    ``<path>/batch=<id>/``, once per batch (a marker ``_batches/batch=<id>``
-    makes a replay skip it).
+    envelope and ``status``, to a Parquet table at ``path``, each once.
 
     ``reports=False`` sets aside tombstones and values that are not valid
     UTF-8; ``reports=True`` applies the report checks as well (empty, short,
@@ -113,19 +159,12 @@ def quarantine_batch(path: str, reports: bool = False) -> BatchSink:
     from tidepool.plans.reports import validation_status
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        base = path.rstrip("/")
-        marker = f"{base}/_batches/batch={batch_id}"
-        if _exists(spark, marker):
-            return
         raw = df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
         if reports:
             marked = raw.withColumn("line", decode_utf8(F.col("value"))).withColumn("status", validation_status()).drop("line")
         else:
             marked = raw.withColumn("status", decode_status("value"))
-        (marked.where(F.col("status") != "ok").withColumn("batch", F.lit(batch_id))
-         .write.mode("append").partitionBy("batch").parquet(base))
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("errorifexists").parquet(marker)
+        OnceLog(df.sparkSession, path).add(marked.where(F.col("status") != "ok"), lambda new, to: new.write.partitionBy("status").parquet(to))
     return sink
 
 
@@ -134,33 +173,45 @@ def commit_batch(path: str, group_id: str) -> BatchSink:
     (``group_id, topic, partition, offset, checkpoint_id, committed_at,
     metadata``), appended to the table at ``path``.
 
-    A replayed batch writes the same offsets again; readers take the latest
-    commit per partition, so a repeated row changes nothing.
+    A batch's ``checkpoint_id`` follows the group's latest, also after a
+    restart with a new checkpoint.  A replayed batch commits the same offsets
+    again, which changes nothing.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        log = OnceLog(spark, path)
+        before = spark.read.parquet(path).where(F.col("group_id") == group_id).agg(F.max("checkpoint_id")).first()[0] \
+            if "_SUCCESS" in log.names(path) else None
         (df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
          .select(F.lit(group_id).alias("group_id"), "topic", "partition", "offset",
-                 F.lit(batch_id).cast("long").alias("checkpoint_id"),
+                 F.lit(0 if before is None else before + 1).cast("long").alias("checkpoint_id"),
                  F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
          .write.mode("append").parquet(path))
     return sink
 
 
 def fan_out(prepare: Callable[[DataFrame], DataFrame], sinks: list[BatchSink],
-            raw_sinks: list[BatchSink] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function: cache the raw batch, hand it to the raw
-    taps, transform it once, cache the result and hand it to every sink."""
+            raw_sinks: list[BatchSink] | None = None, commits: list[BatchSink] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function: hand the raw batch to the raw taps, and
+    what ``prepare`` makes of it to every sink.  ``commits`` get the raw
+    batch once all others are done, so no offset is committed before its
+    output is safe.  Only a frame that is read more than once is cached."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.persist()
+        uses = len(raw_sinks or []) + len(commits or []) + bool(sinks)
+        raw = batch.persist() if uses > 1 else batch
         try:
             for tap in raw_sinks or []:
                 tap(raw, batch_id)
-            out = prepare(raw).persist()
+            out = prepare(raw).persist() if len(sinks) > 1 else prepare(raw)
             try:
                 for sink in sinks:
                     sink(out, batch_id)
             finally:
-                out.unpersist()
+                if len(sinks) > 1:
+                    out.unpersist()
+            for commit in commits or []:
+                commit(raw, batch_id)
         finally:
-            raw.unpersist()
+            if uses > 1:
+                raw.unpersist()
     return run

@@ -1,10 +1,10 @@
 """A latest-version table of reports, kept by a stream.
 
 Each micro-batch merges its report versions into the table and writes the
-result as a new snapshot ``<root>/snapshot=<batch id>/`` holding the table
-(``table/``) and the per-partition merge marks (``marks/``).  Snapshots are
-only added: a replayed batch finds its snapshot and writes nothing, and a
-reader takes the newest complete snapshot.  Each batch rewrites the table,
+result as a new snapshot ``<root>/snapshot=<number>/`` holding the table
+(``table/``) and the ranges of offsets merged so far (``marks/``).  Snapshots
+are only added, and a reader takes the newest complete one.  A record that
+comes again is found in the ranges and changes nothing.  Each batch rewrites the table,
 so this suits tables that fit a batch's budget; beyond that a table format
 with MERGE support is the tool.
 """
@@ -20,7 +20,7 @@ from tidepool.plans.reports import merge_latest
 
 TABLE_SCHEMA = ("report_id bigint, station string, status string, score double, event_time timestamp, "
                 "partition int, offset bigint, timestamp timestamp, versions bigint")
-MARKS_SCHEMA = "partition int, merged_offset bigint"
+MARKS_SCHEMA = "partition int, first bigint, last bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,15 +29,15 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of complete snapshots below ``root``, oldest first."""
+def _snapshots(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
+    """Numbers of the (complete) snapshots below ``root``, oldest first."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
     ids = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith("snapshot=") and fs.exists(st.getPath().suffix("/marks/_SUCCESS")):
+        if name.startswith("snapshot=") and (not complete or fs.exists(st.getPath().suffix("/marks/_SUCCESS"))):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
@@ -64,10 +64,8 @@ def upsert_batch(root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         base = root.rstrip("/")
-        snaps = _snapshots(spark, base)
-        if batch_id in snaps:
-            return
-        earlier = [s for s in snaps if s < batch_id]
+        earlier = _snapshots(spark, base)
+        number = max(_snapshots(spark, base, complete=False), default=-1) + 1
         if earlier:
             current = spark.read.parquet(f"{base}/snapshot={earlier[-1]}/table")
             marks = spark.read.parquet(f"{base}/snapshot={earlier[-1]}/marks")
@@ -75,8 +73,8 @@ def upsert_batch(root: str):
             current = spark.createDataFrame([], TABLE_SCHEMA)
             marks = spark.createDataFrame([], MARKS_SCHEMA)
         table, new_marks = merge_latest(current, marks, versions_of(batch))
-        table.write.mode("errorifexists").parquet(f"{base}/snapshot={batch_id}/table")
-        new_marks.write.mode("errorifexists").parquet(f"{base}/snapshot={batch_id}/marks")
+        table.write.mode("errorifexists").parquet(f"{base}/snapshot={number}/table")
+        new_marks.write.mode("errorifexists").parquet(f"{base}/snapshot={number}/marks")
     return run
 
 
