@@ -5,7 +5,6 @@ import datetime as dt
 import math
 import os
 
-import pandas as pd
 from urllib.parse import unquote
 from pyspark.sql import functions as F
 
@@ -28,26 +27,26 @@ def _reports(spark):
     return spark.createDataFrame(rows, "station string, timestamp timestamp, status string")
 
 
-def test_anomaly_scores_match_brute_force(spark):
-    scored = score_station_hours(hourly_station_profile(_reports(spark)), z_limit=2.0)
-    got = {(r.station, r.hour_start.hour): r for r in scored.collect()}
-    pdf = pd.DataFrame([(s, ts.hour, st.upper() == "FAIL") for s, ts, st in
-                        [tuple(r) for r in _reports(spark).collect()]], columns=["s", "h", "fail"])
-    per = pdf.groupby(["s", "h"]).agg(n=("fail", "size"), f=("fail", "sum")).reset_index()
-    for s, g in per.groupby("s"):
-        mean, sd, p = g.n.mean(), g.n.std(ddof=1), g.f.sum() / g.n.sum()
-        for _, r in g.iterrows():
-            row = got[(s, r.h)]
-            if len(g) < 3:
-                assert row.volume_z is None and not row.is_anomaly
-                continue
-            if sd > 0:
-                assert math.isclose(row.volume_z, (r.n - mean) / sd, rel_tol=1e-9)
-            if 0 < p < 1:
-                assert math.isclose(row.fail_z, (r.f - r.n * p) / math.sqrt(r.n * p * (1 - p)), rel_tol=1e-9)
-    assert got[("st-a", 5)].reason == "volume"
-    assert got[("st-b", 2)].reason == "failures"
-    assert not got[("st-a", 1)].is_anomaly
+def test_anomalies_stand_out_from_the_other_hours(spark):
+    reports = _reports(spark).where("not (station = 'st-a' and hour(timestamp) = 3)")
+    got = {(r.station, r.hour_start.hour): r for r in score_station_hours(hourly_station_profile(reports)).collect()}
+    volumes = [10, 10, 10, 0, 10, 40]
+    for h, own in enumerate(volumes):
+        others = volumes[:h] + volumes[h + 1:]
+        mean = sum(others) / 5
+        deviation = math.sqrt(max(sum((x - mean) ** 2 for x in others) / 4, mean, 1))
+        assert math.isclose(got["st-a", h].volume_z, (own - mean) / deviation, abs_tol=1e-9)
+    assert {k for k, r in got.items() if r.is_anomaly} == {("st-a", 5), ("st-b", 2)}
+    assert got["st-a", 5].reason == "volume" and got["st-b", 2].reason == "failures"
+    assert got["st-c", 0].volume_z is None
+
+
+def test_silent_hour_of_a_steady_station_is_an_anomaly(spark):
+    hours = [(h, i) for h in range(8) if h != 4 for i in range(30)]
+    reports = spark.createDataFrame([("s", H + dt.timedelta(hours=h, minutes=i), "OK") for h, i in hours],
+                                    "station string, timestamp timestamp, status string")
+    scored = score_station_hours(hourly_station_profile(reports)).where("is_anomaly").collect()
+    assert [(r.hour_start.hour, r.records) for r in scored] == [(4, 0)]
 
 
 def test_clusters_separate_profiles(spark):

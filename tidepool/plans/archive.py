@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions import reports as R
+from tidepool.functions.timefmt import hour_bucket
 from tidepool.operators import offsets as O
 from tidepool.plans.inputs import report_records
 from tidepool.sources.archive import with_archive_entry
@@ -76,6 +77,22 @@ def archive_reconcile(spark: SparkSession, tables_dir: str, group_id: str = "rep
         F.coalesce(F.bool_and(F.col("piece").isNull() | F.col("found").isNotNull()), F.lit(True)).alias("archived"))
 
 
+def archive_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive lines that the stopped archiver committed but that no
+    finished file holds, with the folder (arrival hour) that each belongs to.
+
+    A record's arrival is the broker's append time, or its own timestamp
+    where the broker's log has none.
+    """
+    missing = archive_reconcile(spark, tables_dir).where(~F.col("archived")).select("partition", "offset")
+    arrived = (read_table(spark, tables_dir, "record_arrivals").where("topic = 'reports.raw'")
+               .groupBy("partition", "offset").agg(F.min("arrived_at").alias("arrived_at")))
+    records = report_records(spark, tables_dir, ["value", "timestamp"])
+    return (records.join(missing, ["partition", "offset"]).join(arrived, ["partition", "offset"], "left")
+            .select("partition", "offset", hour_bucket(F.coalesce("arrived_at", "timestamp"), "+08:00").alias("bucket"),
+                    R.clean_terminated(F.col("line")).alias("line")))
+
+
 def compact_archive(spark: SparkSession, archive_root: str, out_root: str,
                     max_bytes: int | None = None) -> int:
     """Rewrite the finished files of an archive folder tree into few files of

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions import reports as R
 from tidepool.functions.timefmt import hour_bucket
-from tidepool.functions.utf8 import is_wellformed_utf8
+from tidepool.functions.utf8 import decode_utf8, is_wellformed_utf8
 from tidepool.operators import offsets as O
 from tidepool.operators.ordered import time_bucket, with_previous
 from tidepool.operators.records import decoded_lines, distinct_records
 from tidepool.plans.inputs import (REPORT_TOPIC_TABLE, derived_per_record, parsed_reports, report_records,
                                    structured_reports)
+from tidepool.sources.archive import with_archive_entry
 from tidepool.sources.tables import read_table
 from tidepool.streaming.ranges import merge_ranges, offset_ranges, outside
 
@@ -304,3 +305,34 @@ def report_archive_resume(spark: SparkSession, tables_dir: str, group_id: str =
     group's committed offsets on."""
     resume = O.resume_offsets(read_table(spark, tables_dir, "offset_commits"), group_id, topic)
     return archive_rows(_reports_from(spark, tables_dir, resume, ["value", "timestamp"]), zone)
+
+
+def report_replay(spark: SparkSession, tables_dir: str, start: str = "2024-03-04 12:00:00+00:00") -> DataFrame:
+    """Cleaned reports to publish again: in each partition, every report from
+    the first record on whose timestamp is at or after ``start``."""
+    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE)
+    begin = raw.where(F.col("timestamp") >= F.lit(start).cast("timestamp")) \
+        .groupBy("partition").agg(F.min("offset").alias("resume_offset"))
+    return _reports_from(spark, tables_dir, begin, ["value"]).select(
+        "partition", "offset", R.clean_separated(F.col("line")).alias("cleaned"))
+
+
+def report_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable report version once, from the archive's finished files
+    and from the topic, with where it was found.
+
+    Usable means a whole report id and an event time that a timestamp can
+    hold.  A report that a line break cut in the archive is not rejoined.
+    """
+    stored = with_archive_entry(read_table(spark, tables_dir, "report_archive")).where("finished")
+    kept = read_table(spark, tables_dir, REPORT_TOPIC_TABLE).where(F.col("value").isNotNull())
+    both = stored.select(F.col("value").alias("line"), F.lit(True).alias("archived"), F.lit(False).alias("on_topic")).unionByName(
+        kept.select(R.clean_separated(decode_utf8(F.col("value"))).alias("line"), F.lit(False).alias("archived"),
+                    F.lit(True).alias("on_topic")))
+    field = lambda i, pattern: F.when(F.get(F.split("line", "\t"), F.lit(i)).rlike(pattern),
+                                      F.get(F.split("line", "\t"), F.lit(i)).try_cast("bigint"))
+    return (both.withColumn("line", F.rtrim("line", F.lit("\t\r\n")))
+            .groupBy("line").agg(F.max("archived").alias("archived"), F.max("on_topic").alias("on_topic"))
+            .withColumns({"report_id": field(0, r"\A[0-9]+\z"), "ms": field(5, r"\A[+-]?[0-9]+\z")})
+            .where(F.col("report_id").isNotNull() & F.col("ms").between(-62135596800000, 253402300799999))
+            .select("line", "report_id", F.timestamp_millis("ms").alias("event_time"), "archived", "on_topic"))
