@@ -492,24 +492,6 @@ SELECT {_ts("s")} AS window_start, {_ts("s + 2000000")} AS window_end, word, sav
 WHERE s IN (SELECT s FROM c GROUP BY s HAVING sum(saved_count) > 0)
 """
 
-STATION_ANOMALY_MODEL_SQL = f"""
-WITH {_REPORT_RECS}, {_STRUCTURED},
-h AS (SELECT station, {_floor_us("timestamp", 3600000000)} AS hs, count(*) AS records,
-             count(*) FILTER (WHERE translate(status, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') = 'FAIL') AS fails
-      FROM st WHERE station IS NOT NULL GROUP BY ALL),
-m AS (SELECT station, count(*) AS hours, avg(records) AS er, stddev_samp(records) AS sd,
-             sum(fails) / sum(records) AS p FROM h GROUP BY station),
-z AS (SELECT h.station, hs, records, er, fails / records AS fail_share, p,
-             CASE WHEN hours >= 3 AND sd > 0 THEN (records - er) / sd END AS volume_z,
-             CASE WHEN hours >= 3 AND records * p * (1 - p) > 0 THEN (fails - records * p) / sqrt(records * p * (1 - p)) END AS fail_z
-      FROM h JOIN m USING (station))
-SELECT station, {_ts("hs")} AS hour_start, records, er AS expected_records, volume_z, fail_share,
-       p AS expected_fail_share, fail_z,
-       CASE WHEN abs(volume_z) >= 3 THEN 'volume' WHEN fail_z >= 3 THEN 'failures' END AS reason,
-       (abs(volume_z) >= 3 OR fail_z >= 3) IS TRUE AS is_anomaly
-FROM z
-"""
-
 ORACLE_SQL: dict[str, str] = {
     "messages_to_lines": MESSAGES_TO_LINES_SQL,
     "lines_to_messages": LINES_TO_MESSAGES_SQL,
@@ -564,5 +546,4 @@ ORACLE_SQL: dict[str, str] = {
     "archive_compaction": ARCHIVE_COMPACTION_SQL,
     "archive_reconcile": ARCHIVE_RECONCILE_SQL,
     "word_count_restart": WORD_COUNT_RESTART_SQL,
-    "station_anomaly_model": STATION_ANOMALY_MODEL_SQL,
 }
