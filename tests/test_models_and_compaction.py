@@ -5,7 +5,6 @@ import datetime as dt
 import math
 import os
 
-from urllib.parse import unquote
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -85,20 +84,49 @@ def test_compaction_is_exact_and_bounded(spark, tmp_path):
     # A hidden in-progress leftover, which compaction must not carry over.
     with open(os.path.join(src, "folder=h0", ".part-inprogress"), "w") as fh:
         fh.write("leftover\n")
-    n = archive.compact_archive(spark, src, out, max_bytes=400)
-    assert n > 3
-    back = {}
-    for folder in os.listdir(out):
-        if folder.startswith((".", "_")):
-            continue
-        for name in os.listdir(os.path.join(out, folder)):
-            if name.startswith((".", "_")):
+    assert archive.compact_archive(spark, src, out, max_bytes=400) == ["folder=h0", "folder=h1", "folder=h2"]
+    back, files = {}, 0
+    for folder, _, names in os.walk(out):
+        for name in names:
+            if not name.endswith(".txt"):
                 continue
-            data = open(os.path.join(out, folder, name), "rb").read()
+            data = open(os.path.join(folder, name), "rb").read()
             body = data.decode().split("\n")[:-1]
             assert len(data) <= 400 or len(body) == 1
-            back.setdefault(unquote(folder).split("=")[-1], []).extend(body)
+            bucket = next(p for p in folder.split(os.sep) if p.startswith("bucket="))
+            back.setdefault(bucket.split("=")[-1], []).extend(body)
+            files += 1
     want = {}
     for v, f in lines:
         want.setdefault(f, []).append(v)
     assert {k: sorted(v) for k, v in back.items()} == {k: sorted(v) for k, v in want.items()}
+    # Files are nearly full: a long line ends its neighbour early, nothing else does.
+    assert files <= sum(len(v) + 1 for v, _ in lines) / (400 - 45) + 8
+
+
+def test_readers_follow_compaction(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+
+    def add(*hours):
+        spark.createDataFrame([(f"line {h}", h) for h in hours], "value string, bucket string") \
+            .write.mode("append").partitionBy("bucket").text(src)
+
+    def read():
+        rows = archive.read_archive(spark, src, out).collect()
+        return sorted(r.value for r in rows), sum(r.file.startswith("tree-") for r in rows)
+
+    assert archive.compact_archive(spark, str(tmp_path / "none"), out) == []
+    add("2024-03-04--01", "2024-03-04--02", "2024-03-04--03")
+    everything = ["line 2024-03-04--01", "line 2024-03-04--02", "line 2024-03-04--03"]
+    assert read() == (everything, 0)
+    assert archive.compact_archive(spark, src, out, before="2024-03-04--03") == ["bucket=2024-03-04--01", "bucket=2024-03-04--02"]
+    assert read() == (everything, 2)
+    add("2024-03-04--03", "2024-03-04--04")  # hours that are still open
+    everything = everything + ["line 2024-03-04--03", "line 2024-03-04--04"]
+    assert read() == (everything, 2)
+    # A tree without a log entry, as a crash leaves it, is not read.
+    spark.createDataFrame([("half", "x")], "value string, bucket string").write.partitionBy("bucket").text(f"{out}/tree-0")
+    assert read() == (everything, 2)
+    assert archive.compact_archive(spark, src, out) == ["bucket=2024-03-04--03", "bucket=2024-03-04--04"]
+    assert read() == (everything, 5)
+    assert archive.compact_archive(spark, src, out) == []

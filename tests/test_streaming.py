@@ -171,6 +171,22 @@ def test_archive_files_are_bounded(spark, tmp_path):
     assert sorted(r.value for r in read_archive_folder(spark, root).collect()) == [f"line{i}\t" for i in range(5)]
 
 
+def test_a_long_line_affects_only_its_own_file(spark, tmp_path):
+    from tidepool.sources.text_files import write_lines
+    lines = [("x" * 9,)] * 40 + [("y" * 1000,)] + [("x" * 9,)] * 40
+    write_lines(spark.createDataFrame(lines, "value string").coalesce(1), str(tmp_path / "out"), max_bytes=200)
+    sizes = sorted(f.stat().st_size for f in (tmp_path / "out").rglob("*.txt"))
+    assert sizes == [200] * 4 + [1001]
+
+
+def test_archive_has_one_file_for_a_small_bucket(spark, tmp_path):
+    from tidepool.sources.text_files import write_lines
+    lines = spark.range(0, 2000, numPartitions=8).select(F.col("id").cast("string").alias("value"),
+                                                         F.concat(F.lit("b"), F.col("id") % 5).alias("bucket"))
+    write_lines(lines, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").rglob("*.txt"))) == 5
+
+
 def test_strict_event_dates_fail_before_writing(spark, tmp_path):
     written = []
     sink = J.strict_event_dates(lambda df, b: written.append(b))
@@ -255,7 +271,7 @@ def test_strict_event_dates_in_stream(spark, tmp_path):
     q = J.start_report_cleaning(spark, read_message_files_stream(spark, src), str(tmp_path / "ck2"),
                                 [S.archive_batch(root)], layout="event_date", trigger_s=None)
     q.awaitTermination(120)
-    back = {(r.value, r.file.split("/")[-3]) for r in read_archive_folder(spark, root).collect()}
+    back = {(r.value, r.file.split("/")[0]) for r in read_archive_folder(spark, root).collect()}
     assert back == {("1\ts\tok\t1\tn\t1704153600000\t", "bucket=2024-01-02"), ("2\ts\tok\t1\tn\tsoon\t", "bucket=invalid")}
 
 
@@ -282,6 +298,26 @@ def test_stream_upsert_equals_latest_versions(spark, tmp_path):
     assert got == want and got
 
 
+def test_upsert_rewrites_only_touched_parts(spark, tmp_path):
+    from tidepool.streaming.upsert import read_latest_table, upsert_batch
+    root = str(tmp_path / "table")
+
+    def merge(*reports):
+        # Made-up reports: offset, report id, event time.
+        data = [(None, bytearray(f"id:{i}\tst\tOK\t1\tn\ttime:{ms}".encode()), "reports.raw", 0, o, _at(o), 0) for o, i, ms in reports]
+        upsert_batch(root, parts=8)(spark.createDataFrame(data, MESSAGE_SCHEMA), 0)
+
+    merge(*((i, i, 1000) for i in range(50)))
+    before = set(read_latest_table(spark, root).inputFiles())
+    merge((60, 7, 2000), (7, 7, 1000))  # a new version and a record merged before
+    table = read_latest_table(spark, root)
+    assert len(before) == 8 and len(before & set(table.inputFiles())) == 7
+    got = {r.report_id: (r.offset, r.versions) for r in table.collect()}
+    assert got == {i: (i, 1) for i in range(50)} | {7: (60, 2)}
+    merge((55, 7, 1500))  # comes late: counted, not the latest
+    assert read_latest_table(spark, root).where("report_id = 7").first().asDict()["versions"] == 3
+
+
 def test_quarantine_sink_sets_aside_bad_records(spark, tmp_path):
     src, q_path = str(tmp_path / "in"), str(tmp_path / "quarantine")
     # Made-up records: a good report, a tombstone, invalid bytes and a short report.

@@ -10,6 +10,5 @@ works on batch inputs; the stateless ones also work on streams.
 * ``watermarks`` -- the watermark each replayed record meets.
 * ``offsets`` -- latest commits, resume points, lag and rewinds.
 * ``models`` -- station volume/failure scores and station clusters.
-* ``compaction`` -- exact byte-bounded chunks, one file per chunk.
 * ``udfs`` -- user map and flat map (JVM columns or Arrow-batched Python).
 """

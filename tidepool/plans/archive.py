@@ -3,14 +3,19 @@ with the topic, reloading and compaction sizes."""
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions import reports as R
 from tidepool.functions.timefmt import hour_bucket
 from tidepool.operators import offsets as O
 from tidepool.plans.inputs import report_records
-from tidepool.sources.archive import with_archive_entry
+from tidepool.sources.archive import read_archive_folder, with_archive_entry
+from tidepool.sources.folders import LoggedFolder
 from tidepool.sources.tables import read_table
+from tidepool.sources.text_files import MAX_FILE_BYTES, write_lines
 
 ARCHIVE_TABLE = "report_archive"
 
@@ -93,18 +98,49 @@ def archive_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                     R.clean_terminated(F.col("line")).alias("line")))
 
 
-def compact_archive(spark: SparkSession, archive_root: str, out_root: str,
-                    max_bytes: int | None = None) -> int:
-    """Rewrite the finished files of an archive folder tree into few files of
-    at most ``max_bytes`` (128 MB by default) per folder, below ``out_root``.
+def _compacted(home: LoggedFolder) -> dict[str, str]:
+    """The tree that holds each compacted folder of an archive."""
+    entry = home.newest()
+    return {r.name: r.tree for r in home.spark.read.parquet(entry).collect()} if entry else {}
+
+
+def _archive_folders(spark: SparkSession, archive_root: str) -> list[str]:
+    return [n for n in LoggedFolder(spark, archive_root).names(archive_root) if not n.startswith((".", "_"))]
+
+
+def compact_archive(spark: SparkSession, archive_root: str, out_root: str, before: str | None = None,
+                    max_bytes: int = MAX_FILE_BYTES) -> list[str]:
+    """Rewrite folders of an archive into few files of at most ``max_bytes``.
 
-    Hidden in-progress leftovers are not carried over.  The old tree is left
-    as it is; readers switch to ``out_root`` once this returns, so they see
-    either the old files or the new ones.  Returns the number of files.
+    Takes each folder right below ``archive_root`` that wasn't compacted yet
+    and, with ``before``, whose bucket sorts before it: name a bucket that
+    the archiver is done with, since lines that come later to a compacted
+    folder are not read.  The files go to a new tree below ``out_root``; the
+    log entry written last makes readers (``read_archive``) switch.  Hidden
+    leftovers are not carried over, and the old files stay.  Returns the
+    names of the folders.
     """
-    from tidepool.operators.compaction import assign_chunks, write_chunks
-    from tidepool.sources.archive import read_archive_folder
-    from tidepool.streaming.sinks import MAX_FILE_BYTES
-    lines = with_archive_entry(read_archive_folder(spark, archive_root)).where(F.col("finished"))
-    chunked = assign_chunks(lines.select("folder", "value"), max_bytes=max_bytes or MAX_FILE_BYTES)
-    return write_chunks(chunked, out_root)
+    home = LoggedFolder(spark, out_root)
+    done = _compacted(home)
+    bucket = lambda name: name.split("=", 1)[-1]
+    names = sorted(n for n in _archive_folders(spark, archive_root)
+                   if n not in done and (before is None or bucket(n) < before))
+    if names:
+        tree = f"tree-{uuid.uuid4().hex}"
+        top = F.element_at(F.split("file", "/"), 1)
+        lines = read_archive_folder(spark, archive_root, names)
+        write_lines(lines.select("value", F.regexp_replace(top, "^[^=]*=", "").alias("bucket")), f"{home.root}/{tree}", max_bytes)
+        spark.createDataFrame([*done.items(), *((n, tree) for n in names)], "name string, tree string") \
+            .coalesce(1).write.parquet(home.next_entry())
+    return names
+
+
+def read_archive(spark: SparkSession, archive_root: str, out_root: str) -> DataFrame:
+    """``file, modified, value``: every line of an archive, from the compacted
+    tree where there is one and from the archive itself elsewhere."""
+    done = _compacted(LoggedFolder(spark, out_root))
+    rest = [n for n in _archive_folders(spark, archive_root) if n not in done]
+    parts = [read_archive_folder(spark, root, names)
+             for root, names in ((out_root, sorted(set(done.values()))), (archive_root, rest)) if names]
+    return reduce(DataFrame.unionByName, parts) if parts else \
+        spark.createDataFrame([], "file string, modified timestamp, value string")

@@ -248,31 +248,23 @@ def report_dedup(spark: SparkSession, tables_dir: str, within_ms: int = 5_000) -
     neighbouring slice has a lower offset and lies within ``within_ms``; that
     check joins each head with the records of the two slices beside it, so
     the work stays linear and a burst of equal messages is split across
-    tasks like any other skewed join input.
+    tasks like any other skewed join input.  Content is compared by SHA-256;
+    keys and values are read again for the records kept.
     """
-    recs = (distinct_records(read_table(spark, tables_dir, REPORT_TOPIC_TABLE), ["key", "value", "timestamp"])
-            .where(F.col("value").isNotNull())
-            .select("partition", "offset", "key", "value", "timestamp",
-                    F.unix_millis("timestamp").alias("ms")))
-    content = ["partition", "key", "value"]
-    sl = F.floor(F.col("ms") / within_ms).alias("slice")
-    heads = (recs.groupBy(*content, sl)
-             .agg(F.min(F.struct("offset", "ms", "timestamp")).alias("h"))
-             .select(*content, "slice", F.col("h.offset").alias("offset"), F.col("h.ms").alias("ms"),
-                     F.col("h.timestamp").alias("timestamp")))
-    around = recs.select(*content, sl, F.col("offset").alias("n_offset"), F.col("ms").alias("n_ms"))
-    neighbours = (around.withColumn("slice", F.col("slice") + 1)
-                  .unionByName(around.withColumn("slice", F.col("slice") - 1)))
-    # Null keys are equal to each other here, as in the definition of a retry.
-    h = heads.alias("h")
-    n = neighbours.alias("n")
-    cond = ((F.col("h.partition") == F.col("n.partition")) & F.col("h.key").eqNullSafe(F.col("n.key"))
-            & (F.col("h.value") == F.col("n.value")) & (F.col("h.slice") == F.col("n.slice")))
-    retried = (n.join(h, cond)
-               .where((F.col("n.n_offset") < F.col("h.offset")) & (F.abs(F.col("n.n_ms") - F.col("h.ms")) <= within_ms))
-               .select(F.col("h.partition").alias("partition"), F.col("h.offset").alias("offset")).distinct())
-    return (heads.join(retried, ["partition", "offset"], "left_anti")
-            .select("partition", "offset", "key", "value", "timestamp"))
+    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE).where(F.col("value").isNotNull())
+    # A null key adds nothing, an empty one its own digest.
+    digest = F.concat(F.coalesce(F.unhex(F.sha2("key", 256)), F.lit(b"")), F.unhex(F.sha2("value", 256)))
+    recs = raw.select("partition", "offset", digest.alias("content"), F.unix_millis("timestamp").alias("ms")).distinct()
+    content = ["partition", "content", "slice"]
+    recs = recs.withColumn("slice", F.floor(F.col("ms") / within_ms))
+    heads = recs.groupBy(*content).agg(F.min(F.struct("offset", "ms")).alias("h")).select(*content, "h.offset", "h.ms")
+    around = recs.select("partition", "content", F.explode(F.array(F.col("slice") - 1, F.col("slice") + 1)).alias("slice"),
+                         F.col("offset").alias("n_offset"), F.col("ms").alias("n_ms"))
+    retried = (around.join(heads, content)
+               .where((F.col("n_offset") < F.col("offset")) & (F.abs(F.col("n_ms") - F.col("ms")) <= within_ms))
+               .select("partition", "offset").distinct())
+    kept = heads.select("partition", "offset").join(retried, ["partition", "offset"], "left_anti")
+    return distinct_records(raw.join(kept, ["partition", "offset"], "left_semi"), ["key", "value", "timestamp"]).drop("topic")
 
 
 def archive_bucket_crosstab(spark: SparkSession, tables_dir: str, arrival_zone: str = "+08:00") -> DataFrame:

@@ -19,7 +19,7 @@ from tidepool.operators.records import decode_status, distinct_records
 from tidepool.plans.inputs import LINE_TOPIC_TABLE, REPORT_TOPIC_TABLE, report_records
 from tidepool.plans.reports import archive_rows, event_date_rows, validation_status
 from tidepool.sources.tables import read_table
-from tidepool.streaming.sinks import MAX_FILE_BYTES, records_per_file
+from tidepool.sources.text_files import MAX_FILE_BYTES, write_lines
 
 
 def split_decodable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,15 +60,6 @@ def write_report_quarantine(spark: SparkSession, tables_dir: str, out_path: str)
     return ok
 
 
-def _write_text(df: DataFrame, path: str, partition_by: str | None = None,
-                max_bytes: int = MAX_FILE_BYTES) -> None:
-    # A new folder each time: existing output is never replaced or removed.
-    w = df.write.mode("errorifexists").option("maxRecordsPerFile", str(records_per_file(df, "value", max_bytes)))
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.text(path)
-
-
 def export_by_run_date(spark: SparkSession, tables_dir: str, base: str,
                        run_date: _dt.date | None = None, max_bytes: int = MAX_FILE_BYTES) -> str:
     """Write every cleaned report into ``<base>/<yyyy-MM-dd>`` of the run
@@ -76,7 +67,7 @@ def export_by_run_date(spark: SparkSession, tables_dir: str, base: str,
     run_date = run_date or _dt.datetime.now(_dt.timezone.utc).date()
     folder = os.path.join(base, run_date.strftime("%Y-%m-%d"))
     recs = report_records(spark, tables_dir, ["value"])
-    _write_text(recs.select(R.clean_terminated(F.col("line")).alias("value")), folder, max_bytes=max_bytes)
+    write_lines(recs.select(R.clean_terminated(F.col("line")).alias("value")), folder, max_bytes)
     return folder
 
 
@@ -90,7 +81,7 @@ def archive_by_event_date(spark: SparkSession, tables_dir: str, root: str, stric
         bad = rows.where(F.col("bucket") == R.INVALID_BUCKET).select("partition", "offset").limit(1).collect()
         if bad:
             raise R.InvalidReportTime(f"report at partition {bad[0][0]} offset {bad[0][1]} has no valid event time")
-    _write_text(rows.select(F.col("line").alias("value"), "bucket"), root, "bucket", max_bytes)
+    write_lines(rows.select(F.col("line").alias("value"), "bucket"), root, max_bytes)
 
 
 def archive_by_hour(spark: SparkSession, tables_dir: str, root: str, zone: str = "UTC",
@@ -98,4 +89,4 @@ def archive_by_hour(spark: SparkSession, tables_dir: str, root: str, zone: str =
     """Archive cleaned reports under ``root/bucket=<yyyy-MM-dd--HH>`` of their
     arrival (record) time in ``zone``."""
     rows = archive_rows(report_records(spark, tables_dir, ["value", "timestamp"]), zone)
-    _write_text(rows.select(F.col("line").alias("value"), "bucket"), root, "bucket", max_bytes)
+    write_lines(rows.select(F.col("line").alias("value"), "bucket"), root, max_bytes)

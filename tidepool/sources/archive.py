@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 
-def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every finished file below ``root``.
+def read_archive_folder(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Every line of every finished file below ``root``, or below those of its
+    folders that ``names`` lists.
 
     Columns: ``file`` (path below ``root``), ``modified`` (file modification
     time), ``value`` (the line).  File path and time come from the scan's
@@ -22,7 +23,8 @@ def read_archive_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     # The scan reports paths as URIs; decode them ('+' is literal in a path).
     path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
-    df = (spark.read.option("recursiveFileLookup", "true").text(root)
+    df = (spark.read.option("recursiveFileLookup", "true")
+          .text([f"{root.rstrip('/')}/{n}" for n in names] if names else root)
           .select(path.alias("path"),
                   F.col("_metadata.file_modification_time").alias("modified"),
                   "value"))

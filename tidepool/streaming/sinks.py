@@ -6,13 +6,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from tidepool.sources.folders import LoggedFolder
+from tidepool.sources.text_files import MAX_FILE_BYTES, write_lines
 from tidepool.streaming.ranges import merge_ranges, offset_ranges, outside
 
-# Largest archive file, in bytes, unless a single line is longer.
-MAX_FILE_BYTES = 128 * 1024 * 1024
-
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -54,18 +53,11 @@ def kafka_batch(bootstrap_servers: str, topic: str, value_col: str = "line", sin
     return sink
 
 
-def records_per_file(df: DataFrame, line_col: str = "line", max_bytes: int = MAX_FILE_BYTES) -> int:
-    """Rows per file that keep every file of ``df`` within ``max_bytes``:
-    ``max_bytes`` over the longest line (with its line break), at least one."""
-    longest = df.agg(F.max(F.octet_length(line_col) + 1)).first()[0] or 1
-    return max(1, max_bytes // longest)
-
-
 RECORD = ["topic", "partition"]
 RANGES_SCHEMA = "attempt string, topic string, partition int, first long, last long"
 
 
-class OnceLog:
+class OnceLog(LoggedFolder):
     """Adds records to a folder once each, whatever is replayed.
 
     New output is first written below ``_staging/<attempt>``.  An entry in
@@ -75,21 +67,10 @@ class OnceLog:
     of attempts without an entry are never read.  One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self.fs = self.path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def names(self, folder: str) -> list[str]:
-        path = self.path(folder)
-        return [f.getPath().getName() for f in self.fs.listStatus(path)] if self.fs.exists(path) else []
-
     def entry(self) -> DataFrame | None:
         """The newest complete entry of the log."""
-        for name in sorted(self.names(f"{self.root}/_log"), reverse=True):
-            if self.fs.exists(self.path(f"{self.root}/_log/{name}/_SUCCESS")):
-                return self.spark.read.schema(RANGES_SCHEMA).parquet(f"{self.root}/_log/{name}")
-        return None
+        entry = self.newest()
+        return self.spark.read.schema(RANGES_SCHEMA).parquet(entry) if entry else None
 
     def finish(self, entry: DataFrame | None) -> None:
         """Move the folders of the last committed attempt into place."""
@@ -114,9 +95,8 @@ class OnceLog:
         write(new, f"{self.root}/_staging/{attempt}")
         if last is not None:
             held = merge_ranges(held.unionByName(last.drop("attempt")), RECORD)
-        number = max((int(n) for n in self.names(f"{self.root}/_log")), default=0) + 1
         held.select(F.lit(attempt).alias("attempt"), *RECORD, "first", "last").coalesce(1) \
-            .write.parquet(f"{self.root}/_log/{number:012d}")
+            .write.parquet(self.next_entry())
         self.finish(self.entry())
         return True
 
@@ -132,9 +112,7 @@ def write_archive_batch(df: DataFrame, root: str, line_col: str = "line", bucket
     Returns whether there was anything new.
     """
     def write(new: DataFrame, path: str) -> None:
-        rows = records_per_file(new, line_col, max_bytes)
-        (new.select(F.col(line_col).alias("value"), F.col(bucket_col).alias("bucket"))
-         .write.option("maxRecordsPerFile", str(rows)).partitionBy("bucket").text(path))
+        write_lines(new.select(F.col(line_col).alias("value"), F.col(bucket_col).alias("bucket")), path, max_bytes)
 
     return OnceLog(df.sparkSession, root).add(df, write)
 

@@ -1,53 +1,46 @@
 """A latest-version table of reports, kept by a stream.
 
-Each micro-batch merges its report versions into the table and writes the
-result as a new snapshot ``<root>/snapshot=<number>/`` holding the table
-(``table/``) and the ranges of offsets merged so far (``marks/``).  Snapshots
-are only added, and a reader takes the newest complete one.  A record that
-comes again is found in the ranges and changes nothing.  Each batch rewrites the table,
-so this suits tables that fit a batch's budget; beyond that a table format
-with MERGE support is the tool.
+The table is split into parts by hash of the report id.  Each micro-batch
+rewrites only the parts that its reports fall into, as a new version below
+``<root>/<version>/part=<n>``.  A log entry then names the version of every
+part (``parts/``) and the ranges of offsets merged so far (``marks/``);
+readers follow the newest complete entry.  A record that comes again is found
+in the ranges and changes nothing.  Files of earlier versions stay, for
+readers that still use them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions import reports as R
 from tidepool.functions.utf8 import decode_utf8
 from tidepool.plans.reports import merge_latest
+from tidepool.sources.folders import LoggedFolder
 
 TABLE_SCHEMA = ("report_id bigint, station string, status string, score double, event_time timestamp, "
                 "partition int, offset bigint, timestamp timestamp, versions bigint")
 MARKS_SCHEMA = "partition int, first bigint, last bigint"
+PARTS_SCHEMA = "part int, version string"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _versions(spark: SparkSession, entry: str | None) -> dict[int, str | None]:
+    """The version of each part; None for a part without rows."""
+    return {r.part: r.version for r in spark.read.schema(PARTS_SCHEMA).parquet(f"{entry}/parts").collect()} if entry else {}
 
 
-def _snapshots(spark: SparkSession, root: str, complete: bool = True) -> list[int]:
-    """Numbers of the (complete) snapshots below ``root``, oldest first."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("snapshot=") and (not complete or fs.exists(st.getPath().suffix("/marks/_SUCCESS"))):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
+def _read_parts(spark: SparkSession, root: str, versions: dict[int, str | None]) -> DataFrame:
+    paths = [f"{root}/{version}/part={part}" for part, version in versions.items() if version]
+    return spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TABLE_SCHEMA)
 
 
 def read_latest_table(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot of the table (empty when none)."""
-    snaps = _snapshots(spark, root)
-    if not snaps:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.parquet(f"{root.rstrip('/')}/snapshot={snaps[-1]}/table")
+    """The newest complete state of the table (empty when none)."""
+    folder = LoggedFolder(spark, root)
+    return _read_parts(spark, folder.root, _versions(spark, folder.newest("parts")))
 
 
 def versions_of(batch: DataFrame) -> DataFrame:
@@ -59,22 +52,32 @@ def versions_of(batch: DataFrame) -> DataFrame:
     return parsed.where(F.col("report_id").isNotNull() & F.col("event_time").isNotNull())
 
 
-def upsert_batch(root: str):
-    """A ``foreachBatch`` function merging each batch into a new snapshot."""
+def upsert_batch(root: str, parts: int = 64):
+    """A ``foreachBatch`` function merging each batch into the table.
+
+    ``parts`` counts for a new table; an existing one keeps its number.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        base = root.rstrip("/")
-        earlier = _snapshots(spark, base)
-        number = max(_snapshots(spark, base, complete=False), default=-1) + 1
-        if earlier:
-            current = spark.read.parquet(f"{base}/snapshot={earlier[-1]}/table")
-            marks = spark.read.parquet(f"{base}/snapshot={earlier[-1]}/marks")
-        else:
-            current = spark.createDataFrame([], TABLE_SCHEMA)
-            marks = spark.createDataFrame([], MARKS_SCHEMA)
-        table, new_marks = merge_latest(current, marks, versions_of(batch))
-        table.write.mode("errorifexists").parquet(f"{base}/snapshot={number}/table")
-        new_marks.write.mode("errorifexists").parquet(f"{base}/snapshot={number}/marks")
+        folder = LoggedFolder(spark, root)
+        entry = folder.newest("parts")
+        versions = _versions(spark, entry) or dict.fromkeys(range(parts))
+        part = F.pmod(F.xxhash64("report_id"), F.lit(len(versions))).cast("int")
+        updates = versions_of(batch).persist()
+        try:
+            touched = [r.part for r in updates.select(part.alias("part")).distinct().collect()]
+            if not touched:
+                return
+            marks = spark.read.schema(MARKS_SCHEMA).parquet(f"{entry}/marks") if entry else spark.createDataFrame([], MARKS_SCHEMA)
+            table, marks = merge_latest(_read_parts(spark, folder.root, {p: versions[p] for p in touched}), marks, updates)
+            version = uuid.uuid4().hex
+            table.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(f"{folder.root}/{version}")
+            entry = folder.next_entry()
+            marks.write.parquet(f"{entry}/marks")
+            spark.createDataFrame([*(versions | dict.fromkeys(touched, version)).items()], PARTS_SCHEMA) \
+                .coalesce(1).write.parquet(f"{entry}/parts")
+        finally:
+            updates.unpersist()
     return run
 
 
