@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.llm.arrays import slices
+from tidepool.llm.workspace import Workspace, small
 
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -112,13 +113,13 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network | None:
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     place = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - STRETCH, F.lit(1)))
-    labelled = labelled.where("lang is not null and length(text) > 0")
+    labelled = labelled.where("lang is not null and length(text) > 0").select(
+        "lang", "doc_id", F.substring("text", place.cast("int"), F.lit(STRETCH)).alias("text"))
     # About twice the sample goes to the ranking, however many texts a language has.
-    shares = labelled.groupBy(F.col("lang").alias("__lang")).agg((F.lit(2.0 * sample + 50) / F.count("*")).alias("__share"))
-    lucky = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < F.col("__share") * (1 << 30)
-    labelled = labelled.join(shares, F.col("lang") == F.col("__lang")).where(lucky)
-    rows = labelled.select(
-        "lang", "doc_id", F.substring("text", place.cast("int"), F.lit(STRETCH)).alias("text")) \
+    shares = Workspace(labelled.sparkSession, "languages").keep(
+        labelled.groupBy("lang").agg((F.lit(2.0 * sample + 50) / F.count("*")).alias("share")), "shares")
+    lucky = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < F.col("share") * (1 << 30)
+    rows = labelled.join(small(shares), "lang").where(lucky) \
         .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).select("lang", "text").collect()
     if not rows:
         return None
