@@ -130,3 +130,34 @@ def test_readers_follow_compaction(spark, tmp_path):
     assert archive.compact_archive(spark, src, out) == ["bucket=2024-03-04--03", "bucket=2024-03-04--04"]
     assert read() == (everything, 5)
     assert archive.compact_archive(spark, src, out) == []
+
+
+def test_lines_that_follow_a_compaction_are_read_and_compacted(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    want = []
+
+    def add(name, *lines):
+        (src / name).parent.mkdir(parents=True, exist_ok=True)
+        (src / name).write_text("".join(f"{x}\n" for x in lines))
+        want.extend(lines)
+
+    def read():
+        rows = archive.read_archive(spark, str(src), out).collect()
+        assert sorted(r.value for r in rows) == sorted(want)
+        return sum(not r.file.startswith("tree-") for r in rows)
+
+    # Made-up archive lines, in folders and files with odd names too.
+    add("bucket=2024-03-04/part-0", "a", "b")
+    add("bucket=x%3Ay+ z/part=0/part[1]", "c")
+    assert archive.compact_archive(spark, str(src), out) == ["bucket=2024-03-04", "bucket=x%3Ay+ z"]
+    assert read() == 0
+    add("bucket=2024-03-04/part-1", "a", "late")
+    add("bucket=x%3Ay+ z/part=0/part[2] %", "late too")
+    assert read() == 3
+    assert archive.compact_archive(spark, str(src), out, before="2024-03-05") == ["bucket=2024-03-04"]
+    assert read() == 1
+    assert archive.compact_archive(spark, str(src), out) == ["bucket=x%3Ay+ z"]
+    assert read() == 0
+    assert archive.compact_archive(spark, str(src), out) == []
+    # Each folder has one file again.
+    assert len({r.file for r in archive.read_archive(spark, str(src), out).collect()}) == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -98,49 +99,93 @@ def archive_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                     R.clean_terminated(F.col("line")).alias("line")))
 
 
-def _compacted(home: LoggedFolder) -> dict[str, str]:
-    """The tree that holds each compacted folder of an archive."""
+#: Log of a compacted copy: its folders that readers take (below the copy's
+#: root), and the archive files whose lines they hold (below the archive).
+COMPACTED_SCHEMA = "path string, compacted boolean"
+
+
+def _compacted(home: LoggedFolder) -> tuple[set[str], set[str]]:
+    """The folders of a compacted copy, and the archive files they cover.
+
+    Entries that don't name files cover none: the archive still has those.
+    """
     entry = home.newest()
-    return {r.name: r.tree for r in home.spark.read.parquet(entry).collect()} if entry else {}
+    rows = home.spark.read.schema(COMPACTED_SCHEMA).parquet(entry).where("path is not null").collect() if entry else []
+    return {r.path for r in rows if r.compacted}, {r.path for r in rows if not r.compacted}
+
+
+def _bucket(folder: str) -> str:
+    return folder.split("=", 1)[-1]
+
+
+def _top(file: str) -> str:
+    return file.split("/", 1)[0]
 
 
 def _archive_folders(spark: SparkSession, archive_root: str) -> list[str]:
     return [n for n in LoggedFolder(spark, archive_root).names(archive_root) if not n.startswith((".", "_"))]
 
 
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "file string, modified timestamp, value string")
+
+
+def _files(lines: DataFrame, root: str) -> list[str]:
+    """Paths below ``root`` of the files that ``lines`` reads."""
+    home = LoggedFolder(lines.sparkSession, root)
+    base = home.fs.makeQualified(home.path(home.root)).toUri().getPath()
+    return [unquote(urlsplit(f).path)[len(base) + 1:] for f in lines.inputFiles()]
+
+
+def _uncovered(spark: SparkSession, archive_root: str, covered: set[str], before: str | None = None) -> DataFrame | None:
+    """The lines of finished archive files that aren't in ``covered``."""
+    names = [n for n in _archive_folders(spark, archive_root) if before is None or _bucket(n) < before]
+    partly = sorted({_top(f) for f in covered}.intersection(names))
+    late = [f for f in _files(read_archive_folder(spark, archive_root, partly), archive_root) if f not in covered] if partly else []
+    paths = sorted(set(names).difference(partly)) + late
+    return read_archive_folder(spark, archive_root, paths) if paths else None
+
+
 def compact_archive(spark: SparkSession, archive_root: str, out_root: str, before: str | None = None,
                     max_bytes: int = MAX_FILE_BYTES) -> list[str]:
     """Rewrite folders of an archive into few files of at most ``max_bytes``.
 
-    Takes each folder right below ``archive_root`` that wasn't compacted yet
-    and, with ``before``, whose bucket sorts before it: name a bucket that
-    the archiver is done with, since lines that come later to a compacted
-    folder are not read.  The files go to a new tree below ``out_root``; the
-    log entry written last makes readers (``read_archive``) switch.  Hidden
-    leftovers are not carried over, and the old files stay.  Returns the
-    names of the folders.
+    Takes each folder right below ``archive_root`` that has finished files
+    which no compaction covered yet and, with ``before``, whose bucket sorts
+    before it.  A folder that got more files since its last compaction is
+    rewritten from its compacted lines and the new files, so it has few files
+    again.  The files go to a new tree below ``out_root``; the log entry
+    written last names the files covered and makes readers (``read_archive``)
+    switch.  Hidden leftovers are not carried over, and the old files stay.
+    Returns the names of the folders.
     """
     home = LoggedFolder(spark, out_root)
-    done = _compacted(home)
-    bucket = lambda name: name.split("=", 1)[-1]
-    names = sorted(n for n in _archive_folders(spark, archive_root)
-                   if n not in done and (before is None or bucket(n) < before))
+    folders, covered = _compacted(home)
+    lines = _uncovered(spark, archive_root, covered, before)
+    files = _files(lines, archive_root) if lines is not None else []
+    names = sorted(set(map(_top, files)))
     if names:
+        buckets = set(map(_bucket, names))
+        old = {f for f in folders if unquote(_bucket(f)) in buckets}
+        rows = lines.select("value", F.regexp_replace(F.split_part("file", F.lit("/"), F.lit(1)), "^[^=]*=", "").alias("bucket"))
+        if old:
+            # Spark escapes the bucket in the name of its folder.
+            escaped = F.regexp_replace(F.split_part("file", F.lit("/"), F.lit(2)), "^bucket=", "")
+            rows = rows.unionByName(read_archive_folder(spark, out_root, sorted(old)).select(
+                "value", F.url_decode(F.regexp_replace(escaped, "\\+", "%2B")).alias("bucket")))
         tree = f"tree-{uuid.uuid4().hex}"
-        top = F.element_at(F.split("file", "/"), 1)
-        lines = read_archive_folder(spark, archive_root, names)
-        write_lines(lines.select("value", F.regexp_replace(top, "^[^=]*=", "").alias("bucket")), f"{home.root}/{tree}", max_bytes)
-        spark.createDataFrame([*done.items(), *((n, tree) for n in names)], "name string, tree string") \
-            .coalesce(1).write.parquet(home.next_entry())
+        write_lines(rows, f"{home.root}/{tree}", max_bytes)
+        new = {f"{tree}/{n}" for n in home.names(f"{home.root}/{tree}") if n.startswith("bucket=")}
+        spark.createDataFrame([*((f, True) for f in folders - old | new), *((f, False) for f in covered.union(files))],
+                              COMPACTED_SCHEMA).coalesce(1).write.parquet(home.next_entry())
     return names
 
 
 def read_archive(spark: SparkSession, archive_root: str, out_root: str) -> DataFrame:
-    """``file, modified, value``: every line of an archive, from the compacted
-    tree where there is one and from the archive itself elsewhere."""
-    done = _compacted(LoggedFolder(spark, out_root))
-    rest = [n for n in _archive_folders(spark, archive_root) if n not in done]
-    parts = [read_archive_folder(spark, root, names)
-             for root, names in ((out_root, sorted(set(done.values()))), (archive_root, rest)) if names]
-    return reduce(DataFrame.unionByName, parts) if parts else \
-        spark.createDataFrame([], "file string, modified timestamp, value string")
+    """``file, modified, value``: every line of an archive once, from the
+    compacted copy where it has the line's file and from the archive itself
+    elsewhere."""
+    folders, covered = _compacted(LoggedFolder(spark, out_root))
+    parts = [read_archive_folder(spark, out_root, sorted(folders)) if folders else None,
+             _uncovered(spark, archive_root, covered)]
+    return reduce(DataFrame.unionByName, [p for p in parts if p is not None], _no_lines(spark))

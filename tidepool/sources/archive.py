@@ -9,12 +9,17 @@ files only, exactly what a batch reader should take.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+#: Characters that Spark would take for a pattern in a path.
+GLOB, ESCAPED = re.compile(r"([\\{}\[\]*?])"), r"\\\1"
+
 
 def read_archive_folder(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
-    """Every line of every finished file below ``root``, or below those of its
-    folders that ``names`` lists.
+    """Every line of every finished file below ``root``, or of those of its
+    folders and files that ``names`` lists.
 
     Columns: ``file`` (path below ``root``), ``modified`` (file modification
     time), ``value`` (the line).  File path and time come from the scan's
@@ -24,7 +29,7 @@ def read_archive_folder(spark: SparkSession, root: str, names: list[str] | None
     # The scan reports paths as URIs; decode them ('+' is literal in a path).
     path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
     df = (spark.read.option("recursiveFileLookup", "true")
-          .text([f"{root.rstrip('/')}/{n}" for n in names] if names else root)
+          .text([f"{root.rstrip('/')}/{GLOB.sub(ESCAPED, n)}" for n in names] if names else root)
           .select(path.alias("path"),
                   F.col("_metadata.file_modification_time").alias("modified"),
                   "value"))
