@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before kept and is written to
 storage, so a lost executor or a failed run costs one stage at most.
+
+A doc_id names one document: of rows that repeat it, one is kept.
 """
 
 from __future__ import annotations
@@ -25,16 +27,21 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _only(docs, simhash.near_duplicates(docs).where("doc_id = component_id"))
+    """Keep the first document of each group of near-duplicates, in one row.
+
+    Only rows that share a doc_id are compared again, so the texts of all
+    others stay where they are.
+    """
+    first = Workspace(spark, "distinct").keep(
+        simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "first")
+    return _only(docs, first.where("n = 1")).unionByName(_only(docs, first.where("n > 1")).dropDuplicates(["doc_id"]))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages that an earlier document has; drop what is left empty."""
-    kept = substrings.remove_repeats(docs).where("n_removed < n_words or n_words = 0") \
-        .select(F.col("doc_id").alias("__id"), F.col("text").alias("__text"))
-    rest = docs.drop("text", "n_chars").join(kept, docs["doc_id"] == F.col("__id"))
-    return rest.withColumn("text", F.col("__text")).withColumn("n_chars", F.length("__text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    kept = substrings.remove_repeats(docs, carried=others).where("n_removed < n_words or n_words = 0")
+    return kept.select("row.*", "text", F.length("text").cast("long").alias("n_chars")).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm import brute
 from tidepool.llm import bpe, chat, decontaminate, embeddings, language, quality, sharding, simhash, substrings, warc
 from tidepool.llm.blocks import in_blocks
@@ -103,6 +104,24 @@ def test_repeated_rows_are_one_document(spark):
     assert [r.n_removed for r in substrings.remove_repeats(rows).collect()] == [0, 0]
 
 
+def test_pipeline_keeps_one_row_of_repeated_ones(spark):
+    rng = random.Random(8)
+    texts = [sentence(rng, 60) for _ in range(3)]
+    # Made-up documents: the first is there 30 times, the third cites the second.
+    rows = [(1, texts[0])] * 30 + [(2, texts[1]), (3, f"{texts[2]} {texts[1]}")]
+    docs = spark.createDataFrame([(i, t, "en", "site", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.distinct_documents(spark, docs, "")
+    want = [(1, texts[0]), (2, texts[1]), (3, texts[2])]
+    assert sorted((r.doc_id, r.text) for r in once.collect()) == [rows[0], *rows[-2:]]
+    kept = corpus_pipeline.without_repeats(spark, once, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text.strip(), r.lang, r.source, r.n_chars - len(r.text)) for r in kept.collect()) == [
+        (i, t, "en", "site", 0) for i, t in want]
+    # The second of these stages gives each row back once, too.
+    assert corpus_pipeline.without_repeats(spark, docs, "").count() == len(rows)
+
+
 def test_leaks_match_all_pairs(spark, docs):
     rng = random.Random(9)
     held = documents()[-21][1].split()

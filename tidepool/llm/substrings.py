@@ -13,11 +13,12 @@ later ones.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from tidepool.llm.arrays import WordHashes, gram_hashes, mixed, slices
 from tidepool.llm.workspace import Workspace
@@ -148,8 +149,9 @@ def cut(text: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[bytes, int,
     return b"".join([*out, text[at:]]), len(begins), int(gone.sum())
 
 
-def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
-    """``doc_id, text, n_words, n_removed`` for every row of ``docs``.
+def remove_repeats(docs: DataFrame, window: int = 20, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, text, n_words, n_removed`` for every row of ``docs``, and
+    ``row`` with its columns ``carried`` if there are any.
 
     Words are parted by ASCII white space.  A word goes if it lies in a run
     of ``window`` words that also starts earlier: in a smaller doc_id, or
@@ -159,8 +161,9 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     Only doc_id and text are read; other columns may have any name.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
-    spans = repeated_spans(texts, window).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"),
+                        *([F.struct(*carried).alias("row")] if carried else []))
+    spans = repeated_spans(texts.select("doc_id", "text"), window).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -171,6 +174,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
                                         if found is not None else ((), ()))))
             text, words, removed = zip(*rows)
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "text": pa.array(text, pa.binary()).view(pa.string()),
-                                   "n_words": pa.array(words, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
+                                   "n_words": pa.array(words, pa.int64()), "n_removed": pa.array(removed, pa.int64())}
+                                  | ({"row": batch.column("row")} if carried else {}))
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(of, "doc_id long, text string, n_words long, n_removed long")
+    schema = StructType.fromDDL("doc_id long, text string, n_words long, n_removed long")
+    return texts.join(spans, "doc_id", "left").mapInArrow(of, StructType([*schema, *texts.schema[2:]]))
