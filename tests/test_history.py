@@ -57,3 +57,37 @@ def test_repair_lists_committed_lines_that_are_missing(spark, tmp_path):
         .write.parquet(f"{tables}/record_arrivals.parquet")
     assert sorted(map(tuple, archive.archive_repair(spark, tables).collect())) == [
         (0, 2, "2024-03-05--04", "2\t"), (0, 3, "2024-03-04--09", "3\t")]
+
+
+def test_repair_fills_the_archive_once(spark, tmp_path):
+    tables = messages(spark, tmp_path, [(0, 1, "a:1", 1), (0, 2, "a:2", 1), (0, 3, "a:3\r\nb", 1), (0, 4, "a:2", 1), (0, 5, "a:5", 1)])
+    spark.createDataFrame([("report-archiver", "reports.raw", 0, 5, 1, at(2), None)],
+                          "group_id string, topic string, partition int, offset long, checkpoint_id long, committed_at timestamp, metadata string") \
+        .write.parquet(f"{tables}/offset_commits.parquet")
+    spark.createDataFrame([("reports.raw", 0, 3, at(20))], "topic string, partition int, offset long, arrived_at timestamp") \
+        .write.parquet(f"{tables}/record_arrivals.parquet")
+    # A made-up archive with one finished file and a hidden leftover.
+    root = tmp_path / "report"
+    hour = root / "2024-03-04--09"
+    hour.mkdir(parents=True)
+    (hour / "part-0").write_text("1\t\n")
+    (hour / ".part-1").write_text("2\t\n")
+    assert archive.repair_archive(spark, tables, str(root)) == 3
+    files = {f for f in root.glob("[!_.]*/*") if not f.name.startswith(".")}
+    lines = {d: sorted(x for f in files if f.parent.name == d for x in f.read_bytes().split(b"\n")[:-1]) for d in {f.parent.name for f in files}}
+    assert lines == {"2024-03-04--09": [b"1\t", b"2\t", b"2\t"], "2024-03-05--04": [b"3\r", b"b\t"]}
+    assert (hour / "part-0").read_text() == "1\t\n"
+    before = sorted(root.rglob("*"))
+    assert archive.archive_repair(spark, tables, str(root)).count() == 0
+    assert archive.repair_archive(spark, tables, str(root)) == 0
+    assert sorted(root.rglob("*")) == before
+
+
+def test_repair_starts_an_archive_that_has_nothing(spark, tmp_path):
+    tables = messages(spark, tmp_path, [(0, 1, "a:1", 1)])
+    spark.createDataFrame([("report-archiver", "reports.raw", 0, 2, 1, at(2), None)],
+                          "group_id string, topic string, partition int, offset long, checkpoint_id long, committed_at timestamp, metadata string") \
+        .write.parquet(f"{tables}/offset_commits.parquet")
+    spark.createDataFrame([], "topic string, partition int, offset long, arrived_at timestamp").write.parquet(f"{tables}/record_arrivals.parquet")
+    root = str(tmp_path / "report")
+    assert [archive.repair_archive(spark, tables, root) for _ in range(2)] == [1, 0]

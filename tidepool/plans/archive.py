@@ -21,8 +21,12 @@ from tidepool.sources.text_files import MAX_FILE_BYTES, write_lines
 ARCHIVE_TABLE = "report_archive"
 
 
-def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_archive_entry(read_table(spark, tables_dir, ARCHIVE_TABLE))
+def _entries(spark: SparkSession, tables_dir: str, archive_root: str | None = None) -> DataFrame:
+    """The lines of the archive table or, if named, of an archive folder."""
+    if archive_root is None:
+        return with_archive_entry(read_table(spark, tables_dir, ARCHIVE_TABLE))
+    lines = _uncovered(spark, archive_root, set())
+    return with_archive_entry(_no_lines(spark) if lines is None else lines)
 
 
 def archive_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +66,9 @@ def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_reconcile(spark: SparkSession, tables_dir: str, group_id: str = "report-archiver",
-                      topic: str = "reports.raw") -> DataFrame:
-    """Whether each report the stopped archiver committed is in finished files.
+                      topic: str = "reports.raw", archive_root: str | None = None) -> DataFrame:
+    """Whether each report the stopped archiver committed is in finished files
+    of the archive table or, if named, of the folder ``archive_root``.
 
     A cleaned line with embedded line breaks sits in the archive as several
     lines; the record counts as archived when every piece is present.
@@ -76,21 +81,22 @@ def archive_reconcile(spark: SparkSession, tables_dir: str, group_id: str = "rep
     parts = F.split(F.col("line"), "\\r\\n|\\r|\\n", -1)
     trimmed = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     pieces = lines.select("partition", "offset", F.explode_outer(trimmed).alias("piece"))
-    stored = (_entries(spark, tables_dir).where(F.col("finished"))
+    stored = (_entries(spark, tables_dir, archive_root).where(F.col("finished"))
               .select(F.col("value").alias("piece")).distinct().withColumn("found", F.lit(True)))
     matched = pieces.join(stored, "piece", "left")
     return matched.groupBy("partition", "offset").agg(
         F.coalesce(F.bool_and(F.col("piece").isNull() | F.col("found").isNotNull()), F.lit(True)).alias("archived"))
 
 
-def archive_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+def archive_repair(spark: SparkSession, tables_dir: str, archive_root: str | None = None) -> DataFrame:
     """The archive lines that the stopped archiver committed but that no
     finished file holds, with the folder (arrival hour) that each belongs to.
+    ``repair_archive`` adds them to an archive folder.
 
     A record's arrival is the broker's append time, or its own timestamp
     where the broker's log has none.
     """
-    missing = archive_reconcile(spark, tables_dir).where(~F.col("archived")).select("partition", "offset")
+    missing = archive_reconcile(spark, tables_dir, archive_root=archive_root).where(~F.col("archived")).select("partition", "offset")
     arrived = (read_table(spark, tables_dir, "record_arrivals").where("topic = 'reports.raw'")
                .groupBy("partition", "offset").agg(F.min("arrived_at").alias("arrived_at")))
     records = report_records(spark, tables_dir, ["value", "timestamp"])
@@ -99,6 +105,42 @@ def archive_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
                     R.clean_terminated(F.col("line")).alias("line")))
 
 
+def repair_archive(spark: SparkSession, tables_dir: str, archive_root: str, max_bytes: int = MAX_FILE_BYTES) -> int:
+    """Add the lines that ``archive_repair`` finds missing in the folder
+    ``archive_root`` to it; returns how many reports were added.
+
+    They go to new files in the folders of their buckets; existing files stay
+    as they are.  Files are written aside and then moved one by one, so
+    readers see whole files only, and a run after a crash adds just what is
+    still missing.  One run at a time.
+    """
+    missing = archive_repair(spark, tables_dir, archive_root).select("bucket", F.col("line").alias("value")).persist()
+    try:
+        count = missing.count()
+        if count:
+            _add_lines(missing, archive_root, max_bytes)
+        return count
+    finally:
+        missing.unpersist()
+
+
+def _add_lines(lines: DataFrame, archive_root: str, max_bytes: int) -> None:
+    """Put ``lines`` (value, bucket) into new files of an archive, whose
+    folders are named ``<bucket>`` or ``<key>=<bucket>``."""
+    home = LoggedFolder(lines.sparkSession, archive_root)
+    folders = {_bucket(n): n for n in _archive_folders(lines.sparkSession, archive_root)}
+    plain = any("=" not in n for n in folders.values())
+    staged = f"{home.root}/_staging/repair-{uuid.uuid4().hex}"
+    write_lines(lines, staged, max_bytes)
+    for name in (n for n in home.names(staged) if n.startswith("bucket=")):
+        folder = f"{home.root}/{folders.get(_bucket(name), _bucket(name) if plain else name)}"
+        home.fs.mkdirs(home.path(folder))
+        for part in home.names(f"{staged}/{name}"):
+            for file in home.names(f"{staged}/{name}/{part}"):
+                if not home.fs.rename(home.path(f"{staged}/{name}/{part}/{file}"), home.path(f"{folder}/{part}-{file}")):
+                    raise OSError(f"can't move {file} to {folder}")
+
+
 #: Log of a compacted copy: its folders that readers take (below the copy's
 #: root), and the archive files whose lines they hold (below the archive).
 COMPACTED_SCHEMA = "path string, compacted boolean"
