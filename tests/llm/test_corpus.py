@@ -136,6 +136,17 @@ def test_leaks_match_all_pairs(spark, docs):
     assert decontaminate.drop_leaks(docs, bench).columns == docs.columns
 
 
+def test_short_items_are_found_inside_documents(spark):
+    # Made-up documents and benchmark items.
+    texts = [(1, "He said: the Answer, is 42! And the answer is 42."), (2, "the answer is"), (3, "42 the answer"), (4, "The answer is 42"),
+             (5, "is"), (6, "42"), (7, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the answer is 42"), (2, "42"), (3, "42."), (4, "said he")], "item_id long, text string")
+    got = sorted((r.doc_id, r.item_id, r.containment or 0) for r in decontaminate.find_leaks(docs, items).collect())
+    assert got == [(1, 1, 0), (1, 2, 0), (1, 3, 0), (3, 2, 0), (3, 3, 0), (4, 1, 1), (4, 2, 0), (4, 3, 0), (6, 2, 1), (6, 3, 1)]
+    assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()) == [1, 2, 3, 5, 7]
+
+
 def test_many_items_take_several_passes(spark, docs, monkeypatch):
     bench = spark.createDataFrame([(i, t) for i, t in documents() if t and len(t) < 900], "item_id long, text string")
     once = decontaminate.find_leaks(docs, bench).collect()

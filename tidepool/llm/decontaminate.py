@@ -56,20 +56,23 @@ class Items:
         self.parts: dict[int, set[str]] = {}
         self.short: dict[str, list[int]] = defaultdict(list)
         self.holders: dict[int, list[int]] = defaultdict(list)
-        hashes, every = PlainHashes(), []
+        hashes, every, runs = PlainHashes(), [], defaultdict(list)
         for number, (_, text) in enumerate(items):
             words = hashes.of(text.split())
-            grams = np.unique(gram_hashes(words[words != 0], n))
+            words = words[words != 0]
+            grams = np.unique(gram_hashes(words, n))
             self.parts[number] = set(found := shingles(text, n))
             if not len(grams):
                 if found:
                     self.short[found[0]].append(number)
+                    runs[len(words)].append(gram_hashes(words, len(words)))
                 continue
             largest = 1 << (len(grams) - 1).bit_length()  # of the item's size partition
             k = min(len(grams), math.floor((1 - least) * largest + 1e-9) + 1)
             for g in grams[np.argsort(mixed(grams))[:k]].tolist():
                 self.holders[g].append(number)
             every.append(grams)
+        self.runs = {length: np.unique(np.concatenate(h)) for length, h in runs.items()}
         self.ids = [i for i, _ in items]
         self.signature = np.array(sorted(self.holders), np.uint64)
         self.every = np.unique(np.concatenate(every)) if every else np.zeros(0, np.uint64)
@@ -79,7 +82,22 @@ class Items:
     def among(self, grams: np.ndarray, table: np.ndarray) -> np.ndarray:
         return table[np.minimum(np.searchsorted(table, grams), len(table) - 1)] == grams
 
-    def search(self, texts: list[bytes], hashes: WordHashes) -> Iterator[tuple[int, int, float]]:
+    def inside(self, texts: list[bytes], words: list[np.ndarray], owner: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Index of a text and number of a short item that is a part of it."""
+        every, hits = np.concatenate(words), defaultdict(dict)
+        for length, table in self.runs.items():
+            runs = gram_hashes(every, length)
+            at = np.flatnonzero(self.among(runs, table) & (owner[:len(runs)] == owner[len(owner) - len(runs):]))
+            for text, start, run in zip(owner[at].tolist(), (at - begins[owner[at]]).tolist(), runs[at].tolist()):
+                if len(words[text]) > length:
+                    hits[text][length, run] = start
+        for text, found in hits.items():
+            kept = list(filter(None, map(plain, texts[text].split())))
+            for (length, _), start in found.items():
+                for number in self.short.get(" ".join(kept[start:start + length]), ()):
+                    yield text, number
+
+    def search(self, texts: list[bytes], hashes: WordHashes) -> Iterator[tuple[int, int, float | None]]:
         """Index of a text, number of an item in it, and its containment."""
         words = [h[h != 0] for h in map(hashes.of, map(bytes.split, texts))]
         owner = np.repeat(np.arange(len(texts)), list(map(len, words)))
@@ -103,6 +121,8 @@ class Items:
                 if 0 < len(h) < self.n:
                     for number in self.short.get(shingles(texts[text], self.n)[0], ()):
                         yield text, number, 1.0
+            for text, number in self.inside(texts, words, owner, begins):
+                yield text, number, None
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
@@ -111,8 +131,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float
     ``docs`` has doc_id and text, ``items`` item_id and text; words are
     compared by their letters and digits in lower case.  An item is found if
     the document holds at least ``least`` of its distinct shingles.  An item
-    with fewer words than a shingle is found only in documents of just these
-    words.  Null and empty texts match nothing; repeated rows are found each;
+    with fewer words than a shingle is found where these words follow each
+    other; its containment is 1 if the document has no others, else null, as
+    such a hit may be a common phrase.  Null and empty texts match nothing; repeated rows are found each;
     other columns are ignored.
     """
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("binary").alias("text")) \
@@ -140,6 +161,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, shingle: int = 5, least: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` in which no item is found."""
-    leaks = find_leaks(docs, items, shingle, least).select(F.col("doc_id").alias("__leak")).distinct()
+    """The rows of ``docs`` in which no item is found, besides short ones
+    that are a part of the document and may be common phrases."""
+    leaks = find_leaks(docs, items, shingle, least).where("containment is not null").select(F.col("doc_id").alias("__leak")).distinct()
     return docs.join(leaks, docs["doc_id"] == F.col("__leak"), "left_anti")
