@@ -3,7 +3,8 @@
 Each stage takes the documents that the one before kept and is written to
 storage, so a lost executor or a failed run costs one stage at most.
 
-A doc_id names one document: of rows that repeat it, one is kept.
+A doc_id names one document: of rows that repeat it, one is kept.  The first
+stage gives documents without a doc_id one that follows from their text.
 """
 
 from __future__ import annotations
@@ -21,8 +22,15 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(F.col("doc_id").alias("__kept")), docs["doc_id"] == F.col("__kept"), "left_semi")
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with a doc_id of 2**62 or more where there is none."""
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that are badly written or toxic."""
+    docs = _named(docs)
     return _only(docs, quality.assess(docs, read_table(spark, tables, "labels")).where("keep"))
 
 

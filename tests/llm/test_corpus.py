@@ -122,6 +122,20 @@ def test_pipeline_keeps_one_row_of_repeated_ones(spark):
     assert corpus_pipeline.without_repeats(spark, docs, "").count() == len(rows)
 
 
+def test_pipeline_keeps_documents_without_an_id(spark, tmp_path):
+    rng = random.Random(4)
+    a, b, c = (sentence(rng, 60) for _ in range(3))
+    # Made-up documents; one without an id is there twice, one copies a document with an id.
+    docs = spark.createDataFrame([(i, t, "en", "site", len(t)) for i, t in [(None, a), (None, a), (None, b), (7, c), (None, c)]],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    good = corpus_pipeline.good_documents(spark, docs, str(tmp_path))
+    assert good.count() == 5
+    kept = corpus_pipeline.without_repeats(spark, corpus_pipeline.distinct_documents(spark, good, ""), "").collect()
+    assert sorted(r.text for r in kept) == sorted([a, b, c])
+    assert {r.text: r.doc_id for r in kept}[c] == 7 and len({r.doc_id for r in kept}) == 3
+
+
 def test_leaks_match_all_pairs(spark, docs):
     rng = random.Random(9)
     held = documents()[-21][1].split()
