@@ -60,6 +60,31 @@ def vector_links(rows, least=0.9):
     return {i: (count[i], groups[i]) for i, _ in rows}
 
 
+def usable(rows):
+    """rows: (vec_id, vector, ...), without those that hold no finite vector."""
+    return [r for r in rows if r[1] and None not in r[1] and np.isfinite(np.array(r[1], float)).all()]
+
+
+def nearest(rows, asked, most):
+    """rows: (vec_id, vector) -> {vec_id: the ids with the largest inner products}."""
+    good = {i: np.array(v, float) for i, v in usable(rows) if any(v)}
+    return {q: sorted((i for i in good if i != q and len(good[i]) == len(good[q])),
+                      key=lambda i: (-(good[i] * good[q]).sum(), i))[:most] for q in asked if q in good}
+
+
+def hard_negatives(rows, anchors, percent=80, scale=256, most=5):
+    """rows: (vec_id, vector, label) -> {(anchor, positive, rank, negative, score, score)}."""
+    good = {i: ([int(np.floor(scale * float(x))) for x in v], label) for i, v, label in usable(rows) if label is not None}
+    out = set()
+    for a in set(anchors) & set(good):
+        scores = {i: sum(x * y for x, y in zip(v, good[a][0])) for i, (v, _) in good.items() if len(v) == len(good[a][0])}
+        ranked = sorted((i for i in scores if i != a), key=lambda i: (-scores[i], i))
+        for p in [i for i in ranked if good[i][1] == good[a][1]][:most]:
+            inside = [i for i in ranked if good[i][1] != good[a][1] and percent * scores[p] <= 100 * scores[i] <= 100 * scores[p]]
+            out |= {(a, p, k, i, scores[p], scores[i]) for k, i in enumerate(inside[:most], 1)}
+    return out
+
+
 def repeats(docs, window=20):
     """docs: (doc_id, text) -> {doc_id: (n_words, n_removed, kept words)}."""
     seen, out = set(), {}

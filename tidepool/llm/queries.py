@@ -8,7 +8,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidepool.llm import bpe, decontaminate, embeddings, language, quality, sharding, simhash, substrings, warc
+from tidepool.llm import bpe, decontaminate, embeddings, language, neighbours, quality, sharding, simhash, substrings
+from tidepool.llm import warc
 from tidepool.llm.workspace import Workspace
 from tidepool.sources.tables import read_table
 
@@ -31,6 +32,11 @@ def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     return embeddings.near_duplicates(read_table(spark, tables, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest(read_table(spark, tables, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """One row for each benchmark item found in a document."""
     return decontaminate.find_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
