@@ -111,5 +111,24 @@ def leaks(docs, items, n=5, least=0.8):
     return {(d, i): len(g & own) / len(g) for i, t in items if (g := grams(t)) for d, own in docs if len(g & own) >= least * len(g) - 1e-9}
 
 
+def trie(convs):
+    """convs: {conv_id: [(role, text), ...]} -> a row for each distinct
+    sequence of first turns, as the operator returns it."""
+    members, ends, below = defaultdict(list), defaultdict(list), defaultdict(set)
+    for c in sorted(convs):
+        turns = tuple(convs[c])
+        for d in range(len(turns) + 1):
+            members[turns[:d]].append(c)
+            if d:
+                below[turns[:d - 1]].add(turns[:d])
+        ends[turns].append(c)
+    leaves, saved = {}, {}
+    for node in sorted(members, key=len, reverse=True):
+        leaves[node] = sum(leaves[n] for n in below[node]) or 1
+        saved[node] = sum(saved[n] for n in below[node]) + (len(members[node]) - 1) * (len(node[-1][1]) if node else 0)
+    return {(m[0], len(n), members[n[:-1]][0] if n else None, len(m), len(below[n]), leaves[n], saved[n],
+             sha(",".join(map(str, ends.get(n, []))))) for n, m in members.items()}
+
+
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
