@@ -7,9 +7,12 @@ import os
 import pytest
 
 from tests.conftest import data_root
+from tidepool import __main__ as cli, sources
 from tidepool.__main__ import clean_reports, main
 from tidepool.sources.archive import read_archive_folder
+from tidepool.sources import topics
 from tidepool.sources.topics import MESSAGE_SCHEMA, read_message_files_stream
+from tidepool.streaming import jobs, sinks
 
 
 def test_batch_job_writes_new_folder(spark, tmp_path):
@@ -44,3 +47,38 @@ def test_report_cleaning_runs_as_the_command_starts_it(spark, tmp_path, capfd, l
 def test_unknown_job_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit):
         main(["batch", "no_such_job", "--tables", str(tmp_path), "--out", str(tmp_path / "x")])
+
+
+def started(monkeypatch, *argv):
+    """What ``main`` starts: the options of its source and of its sink."""
+    seen = {}
+    monkeypatch.setattr(sources, "read_kafka_stream", lambda spark, options: seen.update(source=options))
+    monkeypatch.setattr(sources, "read_socket_stream", lambda *args: spark_rows(args[0]))
+    monkeypatch.setattr(topics, "topic_partitions", lambda spark, options: [0, 1, 2])
+    monkeypatch.setattr(jobs, "_start", lambda *args, **kw: seen.update(sink=kw.get("options")))
+    monkeypatch.setattr(jobs, "start_topic_tail", lambda *args, commits: seen.update(commits=commits))
+    monkeypatch.setattr(cli, "serve", lambda *args: None)
+    assert main([*argv, "--checkpoint", "c"]) == 0
+    return seen
+
+
+def spark_rows(spark):
+    return spark.createDataFrame([], "value string, timestamp timestamp")
+
+
+def test_relay_passes_client_properties(spark, monkeypatch):
+    seen = started(monkeypatch, "relay", "--port", "1", "--brokers", "b:1", "--topic", "t", "--client", "security.protocol=SSL")
+    assert seen["sink"] == {"kafka.bootstrap.servers": "b:1", "topic": "t", "kafka.security.protocol": "SSL"}
+
+
+def test_tail_starts_at_a_time_or_at_its_commits(spark, monkeypatch, tmp_path):
+    tail = ["topic-tail", "--brokers", "b:1", "--topic", "lines.raw", "--start", "2024-03-04T12:00:00Z"]
+    assert started(monkeypatch, *tail)["source"]["startingTimestamp"] == "1709553600000"
+    path = str(tmp_path / "commits")
+    commits = [*tail, "--commits", path, "--group", "g"]
+    assert "startingTimestamp" in started(monkeypatch, *commits)["source"]  # nothing committed yet
+    sinks.Commits(spark, path, "g").add([("lines.raw", 0, 7), ("lines.raw", 2, 9), ("other", 1, 5)])
+    seen = started(monkeypatch, *commits)
+    # One of three partitions has no commit; the source wants a start for it too.
+    assert seen["source"]["startingOffsets"] == '{"lines.raw": {"0": 7, "1": -1, "2": 9}}'
+    assert "startingTimestamp" not in seen["source"] and len(seen["commits"]) == 1

@@ -10,11 +10,14 @@ import pytest
 from pyspark.sql import Window, functions as F
 
 from tidepool.functions.reports import InvalidReportTime
+from tidepool.sources.folders import LoggedFolder
 from tidepool.sources.socket import socket_source_options
 from tidepool.sources.topics import MESSAGE_SCHEMA, kafka_source_options, read_message_files_stream
 from tidepool.sources.archive import read_archive_folder
 from tidepool.streaming import jobs as J
 from tidepool.streaming import sinks as S
+from tidepool.streaming.once import OnceFolder
+from tidepool.streaming.ranges import Held
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -127,20 +130,84 @@ def test_archive_survives_a_crash_at_any_step(spark, tmp_path, monkeypatch):
         raise RuntimeError("injected crash")
 
     with monkeypatch.context() as m:  # lines are written, not committed
-        m.setattr(S, "merge_ranges", crash)
+        m.setattr(LoggedFolder, "set_state", crash)
         with pytest.raises(RuntimeError):
             S.write_archive_batch(archive_rows(spark, [3, 4]), root)
     assert archived(spark, root) == [1, 2]
-    finish = S.OnceLog.finish
+    move = OnceFolder._move
     with monkeypatch.context() as m:  # lines are committed, not in place
         calls = []
-        m.setattr(S.OnceLog, "finish", lambda self, entry: crash() if calls else calls.append(finish(self, entry)))
+        m.setattr(OnceFolder, "_move", lambda self, state: crash() if calls else calls.append(move(self, state)))
         with pytest.raises(RuntimeError):
             S.write_archive_batch(archive_rows(spark, [3, 4]), root)
     S.write_archive_batch(archive_rows(spark, [3, 4]), root)
     assert archived(spark, root) == [1, 2, 3, 4]
 
 
+def log_files(root):
+    return [f for f in os.listdir(os.path.join(root, "_log")) if not f.startswith(".")]
+
+
+def test_skipped_records_and_holes_leave_one_range(spark, tmp_path):
+    root = str(tmp_path / "a")
+    sink = S.archive_batch(root)
+    for batch in range(6):
+        # Every second record is a tombstone; each batch starts after a hole.
+        rows = archive_rows(spark, range(100 * batch, 100 * batch + 20)).withColumn("line", F.expr("if(offset % 2 = 0, line, null)"))
+        sink(rows, batch)
+    assert LoggedFolder(spark, root).state()["held"] == [["t", 0, 0, 519]] and len(log_files(root)) <= 2
+    assert archived(spark, root) == [100 * b + i for b in range(6) for i in range(0, 20, 2)]
+    S.archive_batch(root)(archive_rows(spark, range(2000, 2010)), 0)  # another run starts further on
+    assert LoggedFolder(spark, root).state()["held"] == [["t", 0, 0, 519], ["t", 0, 2000, 2009]]
+
+
+def test_a_thousand_batches_make_one_range_per_partition():
+    held = Held()
+    for batch in range(1000):
+        held = held.add([("t", p, 50 * batch, 50 * batch + 49) for p in range(3)])
+    assert held.ranges == [("t", p, 0, 49_999) for p in range(3)]
+    assert held.touches([("t", 1, 40_000, 60_000)]) and not held.touches([("t", 1, 50_000, 60_000), ("u", 1, 0, 9)])
+
+
+def test_files_in_any_order_lose_nothing(spark, tmp_path):
+    root = str(tmp_path / "a")
+    sink = S.archive_batch(root, ordered=False)
+    for batch, offsets in enumerate(([1, 5, 9], [2, 9], [7, 3])):
+        sink(archive_rows(spark, offsets), batch)
+    assert archived(spark, root) == [1, 2, 3, 5, 7, 9]
+
+
+def test_small_batches_share_a_file(spark, tmp_path):
+    """A batch each three seconds, a minute long: one file for each bucket."""
+    root, now = str(tmp_path / "a"), [0.0]
+
+    def opened():
+        sink = S.archive_batch(root, roll_s=57)
+        sink.folder.clock = lambda: now[0]
+        return sink
+
+    sink = opened()
+    for batch in range(20):
+        if batch == 9:  # a crash: a new run takes the last batch again
+            sink = opened()
+            sink(archive_rows(spark, range(32, 36)), 8)
+        assert not batch or archived(spark, root) == []
+        sink(archive_rows(spark, range(4 * batch, 4 * batch + 4)), batch)
+        now[0] += 3
+    files = [f for d, _, names in os.walk(root) for f in names if f.endswith(".txt") and "_staging" not in d]
+    assert archived(spark, root) == list(range(80)) and len(files) == 2
+    sink(archive_rows(spark, [80]), 20)
+    sink.publish(spark, due_only=True)  # the stream is silent, but not for long
+    assert archived(spark, root) == list(range(80))
+    now[0] += 60
+    sink.publish(spark, due_only=True)
+    assert archived(spark, root) == list(range(81))
+    sink(archive_rows(spark, [81]), 21)
+    opened().publish(spark)  # after a stop
+    sink.publish(spark)
+    assert archived(spark, root) == list(range(82))
+
+
 def test_console_prints_every_line(spark, capfd):
     S.console_batch(["line"])(archive_rows(spark, range(200)), 0)
     assert capfd.readouterr().out.count("line") == 200
@@ -162,6 +229,20 @@ def test_checkpoint_ids_go_on_after_a_restart(spark, tmp_path):
     assert [r.offset for r in latest_commits(spark.read.parquet(path)).collect()] == [201]
 
 
+def test_commits_go_on_from_one_small_entry(spark, tmp_path):
+    path = str(tmp_path / "commits")
+    sink = S.commit_batch(path, "a/b")
+    for batch in range(4):
+        sink(archive_rows(spark, [10 * batch + 5]), batch)
+    assert S.Commits(spark, path, "a/b").latest() == {"checkpoint_id": 3, "offsets": [["t", 0, 36]]}
+    assert len(log_files(os.path.join(path, "_groups", "a%2Fb"))) == 2 and spark.read.parquet(path).count() == 4
+    assert S.Commits(spark, path, "other").latest() == {"checkpoint_id": -1, "offsets": []}
+    # A table without that log, as another program writes it.
+    spark.read.parquet(path).write.parquet(str(tmp_path / "copy"))
+    S.commit_batch(str(tmp_path / "copy"), "a/b")(archive_rows(spark, [50]), 0)
+    assert S.Commits(spark, str(tmp_path / "copy"), "a/b").latest() == {"checkpoint_id": 4, "offsets": [["t", 0, 51]]}
+
+
 def test_archive_files_are_bounded(spark, tmp_path):
     root = str(tmp_path / "a")
     df = archive_rows(spark, range(5)).withColumn("bucket", F.lit("b")).coalesce(1)
@@ -204,6 +285,12 @@ def test_connector_options(spark):
     assert o["kafka.bootstrap.servers"] == "h:9092"
     assert socket_source_options("localhost", 9000) == {"host": "localhost", "port": "9000", "includeTimestamp": "true"}
     assert S.kafka_sink_options("h:9092", "out") == {"kafka.bootstrap.servers": "h:9092", "topic": "out"}
+    timed = kafka_source_options("h:9092", "lines.raw", "2024-03-04T12:00:00Z")
+    assert timed["startingTimestamp"] == "1709553600000" and "startingOffsets" not in timed
+    assert kafka_source_options("h:9092", "lines.raw", "2024-03-04 13:00+01:00") == timed
+    assert timed["startingOffsetsByTimestampStrategy"] == "latest"
+    with pytest.raises(ValueError):
+        kafka_source_options("h:9092", "lines.raw", "soon")
     latest = spark.createDataFrame([(0, 17), (2, 5)], "partition int, resume_offset long")
     assert json.loads(J.starting_offsets(latest, "reports.raw", [0, 1, 2])) == {"reports.raw": {"0": 17, "1": -1, "2": 5}}
 
@@ -305,7 +392,7 @@ def test_upsert_rewrites_only_touched_parts(spark, tmp_path):
     def merge(*reports):
         # Made-up reports: offset, report id, event time.
         data = [(None, bytearray(f"id:{i}\tst\tOK\t1\tn\ttime:{ms}".encode()), "reports.raw", 0, o, _at(o), 0) for o, i, ms in reports]
-        upsert_batch(root, parts=8)(spark.createDataFrame(data, MESSAGE_SCHEMA), 0)
+        upsert_batch(root, parts=8, ordered=False)(spark.createDataFrame(data, MESSAGE_SCHEMA), 0)
 
     merge(*((i, i, 1000) for i in range(50)))
     before = set(read_latest_table(spark, root).inputFiles())

@@ -18,8 +18,6 @@ import argparse
 import os
 import sys
 
-from pyspark.sql import functions as F
-
 from tidepool.session import build_session, checkpoint_root
 
 
@@ -36,23 +34,40 @@ def _checkpoint(spark, args, name: str) -> str:
     return args.checkpoint or os.path.join(checkpoint_root(spark), name)
 
 
-def _continued(spark, options: dict[str, str], args: argparse.Namespace) -> dict[str, str]:
-    """Kafka options that start where the group's commits end; unchanged if
-    it has none yet."""
-    from pyspark.errors import AnalysisException
-    from tidepool.streaming.jobs import resume_options
-    try:
-        commits = spark.read.parquet(args.commits).where(F.col("group_id") == args.group)
-    except AnalysisException:
+def source_options(spark, args: argparse.Namespace, client: dict[str, str]) -> dict[str, str]:
+    """Kafka source options of a command; with ``--commits`` they start where
+    the group's commits end."""
+    from tidepool.sources.topics import kafka_source_options, topic_partitions
+    from tidepool.streaming import jobs, sinks
+
+    options = kafka_source_options(args.brokers, args.topic, args.start, extra=client)
+    if not getattr(args, "commits", None):
         return options
-    partitions = [r[0] for r in commits.where(F.col("topic") == args.topic).select("partition").distinct().collect()]
-    return resume_options(options, commits, args.group, args.topic, partitions) if partitions else options
+    return jobs.resume_options(options, sinks.Commits(spark, args.commits, args.group), args.topic,
+                               lambda: topic_partitions(spark, options))
+
+
+def serve(spark, queries, archives=()) -> None:
+    """Wait until a query ends; meanwhile publish what waits in archives."""
+    try:
+        while all(q.isActive for q in queries):
+            queries[0].awaitTermination(1)
+            for archive in archives:
+                archive.publish(spark, due_only=True)
+    finally:
+        for archive in archives:
+            archive.publish(spark)
+    for q in queries:
+        if not q.isActive:
+            q.awaitTermination()
 
 
 def clean_reports(spark, messages, args: argparse.Namespace, checkpoint: str, client: dict[str, str] | None = None,
-                  trigger_s: float | None = 1):
+                  trigger_s: float | None = 1, archive=None):
     """Start ``report-clean`` on a stream of topic records: print raw and
-    cleaned lines, and publish, archive and commit as the arguments say."""
+    cleaned lines, and publish, archive and commit as the arguments say.
+    ``archive`` is the sink for ``--archive``, by default one that doesn't
+    gather small batches."""
     from tidepool.streaming import jobs, sinks
 
     layout = args.layout or ("hourly" if args.archive else "separated")
@@ -62,7 +77,7 @@ def clean_reports(spark, messages, args: argparse.Namespace, checkpoint: str, cl
     if args.out_topic:
         out.append(sinks.kafka_batch(args.brokers, args.out_topic, "line", single_writer=True, extra=client))
     if args.archive:
-        out.append(sinks.archive_batch(args.archive))
+        out.append(archive or sinks.archive_batch(args.archive))
     show = sinks.console_batch(columns=["line"])
     return jobs.start_report_cleaning(
         spark, messages, checkpoint, out, layout=layout, zone=args.zone, trigger_s=trigger_s,
@@ -99,7 +114,7 @@ def main(argv: list[str] | None = None) -> int:
             s.add_argument("--client", action="append", default=[], metavar="KEY=VALUE",
                            help="a Kafka client property, such as security.protocol=SSL")
         if name not in ("socket-word-count", "relay"):
-            s.add_argument("--start", default="latest", help="earliest, latest or offsets as JSON; for a new checkpoint")
+            s.add_argument("--start", default="latest", help="earliest, latest, offsets as JSON or a time such as 2024-03-04T12:00:00Z; for a new checkpoint")
         if name in ("topic-word-count", "report-clean"):
             s.add_argument("--out-topic")
         if name in ("socket-word-count", "topic-word-count"):
@@ -111,9 +126,11 @@ def main(argv: list[str] | None = None) -> int:
             s.add_argument("--archive")
             s.add_argument("--layout", choices=["separated", "hourly", "event_date"],
                            help="hourly where there is an archive, else separated")
-            s.add_argument("--commits", help="table of committed offsets to continue from, and to add to")
-            s.add_argument("--group", default="report-clean", help="the consumer group in it")
+            s.add_argument("--roll", type=float, default=60, help="seconds that lines of small batches wait for a common file")
             s.add_argument("--zone", default="UTC")
+        if name in ("report-clean", "topic-tail"):
+            s.add_argument("--commits", help="table of committed offsets to continue from, and to add to")
+            s.add_argument("--group", default=name, help="the consumer group in it")
 
     args = p.parse_args(argv)
     spark = build_session("tidepool")
@@ -122,35 +139,32 @@ def main(argv: list[str] | None = None) -> int:
         _batch_job(args.job)(spark, args.tables).write.mode("errorifexists").format(args.format).save(args.out)
         return 0
 
-    from tidepool.sources import kafka_source_options, read_kafka_stream, read_socket_stream
+    from tidepool.sources import read_kafka_stream, read_socket_stream
     from tidepool.streaming import jobs, sinks
 
+    checkpoint, archives = _checkpoint(spark, args, args.cmd), []
+    client = {f"kafka.{k}": v for k, _, v in (c.partition("=") for c in getattr(args, "client", []))}
     if args.cmd == "socket-word-count":
-        q = jobs.start_socket_word_count(spark, read_socket_stream(spark, args.host, args.port),
-                                         _checkpoint(spark, args, "socket-word-count"), size_s=args.window)
-        queries = [q]
+        queries = [jobs.start_socket_word_count(spark, read_socket_stream(spark, args.host, args.port), checkpoint,
+                                                size_s=args.window)]
     elif args.cmd == "relay":
-        queries = [jobs.start_relay(spark, read_socket_stream(spark, args.host, args.port),
-                                    _checkpoint(spark, args, "relay"), args.brokers, args.topic)]
+        queries = [jobs.start_relay(spark, read_socket_stream(spark, args.host, args.port), checkpoint, args.brokers,
+                                    args.topic, extra=client)]
     else:
-        client = {f"kafka.{k}": v for k, _, v in (c.partition("=") for c in args.client)}
-        options = kafka_source_options(args.brokers, args.topic, args.start, extra=client)
-        if getattr(args, "commits", None):
-            options = _continued(spark, options, args)
-        msgs = read_kafka_stream(spark, options)
+        msgs = read_kafka_stream(spark, source_options(spark, args, client))
         if args.cmd == "topic-word-count":
             out = [sinks.console_batch(columns=["message"])]
             if args.out_topic:
                 out.append(sinks.kafka_batch(args.brokers, args.out_topic, "message", single_writer=args.slide is not None, extra=client))
-            queries = jobs.start_topic_word_count(spark, msgs, _checkpoint(spark, args, "topic-word-count"), out,
-                                                  size_s=args.window, slide_s=args.slide, render=args.render,
-                                                  raw_tap=[sinks.console_batch(columns=["line"])])
+            queries = jobs.start_topic_word_count(spark, msgs, checkpoint, out, size_s=args.window, slide_s=args.slide,
+                                                  render=args.render, raw_tap=[sinks.console_batch(columns=["line"])])
         elif args.cmd == "report-clean":
-            queries = [clean_reports(spark, msgs, args, _checkpoint(spark, args, "report-clean"), client)]
+            archives = [sinks.archive_batch(args.archive, roll_s=args.roll)] if args.archive else []
+            queries = [clean_reports(spark, msgs, args, checkpoint, client, archive=archives[0] if archives else None)]
         else:
-            queries = [jobs.start_topic_tail(spark, msgs, _checkpoint(spark, args, "topic-tail"))]
-    for q in queries:
-        q.awaitTermination()
+            queries = [jobs.start_topic_tail(spark, msgs, checkpoint,
+                                             commits=[sinks.commit_batch(args.commits, args.group)] if args.commits else None)]
+    serve(spark, queries, archives)
     return 0
 
 

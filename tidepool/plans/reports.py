@@ -126,6 +126,19 @@ _VERSION = ["event_time", "timestamp", "partition", "offset", "station", "status
 _TABLE = ["report_id", "station", "status", "score", "event_time", "partition", "offset", "timestamp", "versions"]
 
 
+def merge_versions(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """A latest-version table with new versions merged into it: new ids are
+    inserted, and a row is replaced only by a later version."""
+    upd = (fresh.groupBy("report_id")
+           .agg(F.max(F.struct(*_VERSION)).alias("v"), F.count(F.lit(1)).alias("versions"))
+           .select("report_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION], "versions"))
+    both = current.select(*_TABLE).unionByName(upd.select(*_TABLE))
+    return (both.groupBy("report_id")
+            .agg(F.max(F.struct(*_VERSION)).alias("v"), F.sum("versions").cast("long").alias("versions"))
+            .select("report_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION], "versions")
+            .select(*_TABLE))
+
+
 def merge_latest(current: DataFrame, merged: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge new report versions into a latest-version table.
 
@@ -133,19 +146,11 @@ def merge_latest(current: DataFrame, merged: DataFrame, updates: DataFrame) -> t
     plus the version's record ``timestamp``); ``merged`` holds the ranges of
     offsets merged so far (``partition, first, last``).  ``updates`` are
     parsed versions (``report_versions``).  Records merged before are
-    skipped, in whatever order records come.  New ids are inserted and a row
-    is replaced only by a later version.  Returns the new table and ranges.
+    skipped, in whatever order records come.  Returns the new table
+    (:func:`merge_versions`) and ranges.
     """
     fresh = outside(updates, merged, ["partition"])
-    upd = (fresh.groupBy("report_id")
-           .agg(F.max(F.struct(*_VERSION)).alias("v"), F.count(F.lit(1)).alias("versions"))
-           .select("report_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION], "versions"))
-    both = current.select(*_TABLE).unionByName(upd.select(*_TABLE))
-    table = (both.groupBy("report_id")
-             .agg(F.max(F.struct(*_VERSION)).alias("v"), F.sum("versions").cast("long").alias("versions"))
-             .select("report_id", *[F.col(f"v.{c}").alias(c) for c in _VERSION], "versions")
-             .select(*_TABLE))
-    return table, merge_ranges(merged.unionByName(offset_ranges(fresh, ["partition"])), ["partition"])
+    return merge_versions(current, fresh), merge_ranges(merged.unionByName(offset_ranges(fresh, ["partition"])), ["partition"])
 
 
 def report_revision_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

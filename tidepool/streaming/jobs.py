@@ -22,6 +22,7 @@ lost or counted twice.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -126,20 +127,20 @@ def start_topic_word_count(spark: SparkSession, messages: DataFrame, checkpoint:
 
 
 def cleaned_reports(batch: DataFrame, layout: str = "separated", zone: str = "UTC") -> DataFrame:
-    """Clean a batch of decoded report records (tombstones skipped).
+    """Clean a batch of decoded report records.  A tombstone keeps a null
+    line, which sinks skip but count as read.
 
     ``layout``: ``separated`` (tab between fields, for republishing),
     ``hourly`` (tab-terminated, bucket = arrival hour in ``zone``) or
     ``event_date`` (tab-terminated, bucket = UTC event date or invalid).
     """
-    live = batch.where(F.col("line").isNotNull())
     if layout == "separated":
-        return live.select("topic", "partition", "offset", R.clean_separated(F.col("line")).alias("line"))
+        return batch.select("topic", "partition", "offset", R.clean_separated(F.col("line")).alias("line"))
     line = R.clean_terminated(F.col("line")).alias("line")
     if layout == "hourly":
-        return live.select("topic", "partition", "offset", hour_bucket(F.col("timestamp"), zone).alias("bucket"), line)
+        return batch.select("topic", "partition", "offset", hour_bucket(F.col("timestamp"), zone).alias("bucket"), line)
     if layout == "event_date":
-        return live.select("topic", "partition", "offset", R.event_date_bucket(F.col("line")).alias("bucket"), line)
+        return batch.select("topic", "partition", "offset", R.event_date_bucket(F.col("line")).alias("bucket"), line)
     raise ValueError(f"unknown layout {layout!r}")
 
 
@@ -147,7 +148,7 @@ def strict_event_dates(sink: S.BatchSink) -> S.BatchSink:
     """Fail the batch, before anything is written, on the first report
     whose event date is invalid."""
     def run(df: DataFrame, batch_id: int) -> None:
-        bad = df.where(F.col("bucket") == R.INVALID_BUCKET).select("partition", "offset").limit(1).collect()
+        bad = df.where((F.col("bucket") == R.INVALID_BUCKET) & F.col("line").isNotNull()).select("partition", "offset").limit(1).collect()
         if bad:
             raise R.InvalidReportTime(f"report at partition {bad[0][0]} offset {bad[0][1]} has no valid event time")
         sink(df, batch_id)
@@ -172,15 +173,16 @@ def start_report_cleaning(spark: SparkSession, messages: DataFrame, checkpoint:
 
 def start_relay(spark: SparkSession, lines: DataFrame, checkpoint: str, bootstrap_servers: str | None = None,
                 topic: str | None = None, sinks: list[S.BatchSink] | None = None,
-                trigger_s: float | None = 1) -> StreamingQuery:
+                trigger_s: float | None = 1, extra: dict[str, str] | None = None) -> StreamingQuery:
     """Forward every line (``value``, ``timestamp``) as a message with a null
-    key and the line's UTF-8 bytes, straight to a topic, or to ``sinks``."""
+    key and the line's UTF-8 bytes, straight to a topic, or to ``sinks``.
+    ``extra`` passes client properties to the topic (``kafka.<name>``)."""
     msgs = lines.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
                         "timestamp")
     if sinks:
         return _start(msgs, checkpoint, trigger_s, None, batch=S.fan_out(lambda d: d, sinks))
     return _start(msgs.select("key", "value"), checkpoint, trigger_s, None, fmt="kafka",
-                  options=S.kafka_sink_options(bootstrap_servers, topic))
+                  options=S.kafka_sink_options(bootstrap_servers, topic, extra))
 
 
 def typing_sessions(lines: DataFrame, time_col: str = "timestamp", gap_s: int = 30,
@@ -240,18 +242,24 @@ def starting_offsets(latest: DataFrame, topic: str, partitions: list[int]) -> st
     ``latest`` holds ``partition, resume_offset`` (one row per partition, so
     bringing it to the driver is bounded by the topic's partition count).
     """
-    import json
-    known = {int(r["partition"]): int(r["resume_offset"]) for r in latest.collect()}
+    return _offsets_json({int(r["partition"]): int(r["resume_offset"]) for r in latest.collect()}, topic, partitions)
+
+
+def _offsets_json(known: dict[int, int], topic: str, partitions: list[int]) -> str:
     return json.dumps({topic: {str(p): known.get(p, -1) for p in partitions}})
 
 
-def resume_options(base: dict[str, str], commits: DataFrame, group_id: str, topic: str,
-                   partitions: list[int]) -> dict[str, str]:
+def resume_options(base: dict[str, str], commits: S.Commits, topic: str,
+                   partitions: Callable[[], list[int]]) -> dict[str, str]:
     """Kafka source options that restart a stopped consumer group from its
-    latest committed offsets (partitions without a commit start at the
-    latest offset).  A fresh checkpoint takes these offsets; a restarted
-    query keeps following its own checkpoint."""
-    from tidepool.operators.offsets import resume_offsets
-    opts = dict(base)
-    opts["startingOffsets"] = starting_offsets(resume_offsets(commits, group_id, topic), topic, partitions)
-    return opts
+    latest committed offsets; ``base`` if it has none.
+
+    The source wants a start for every partition of the topic, so
+    ``partitions`` must give all of them, not only those with commits; the
+    others start at the latest offset.  A fresh checkpoint takes these
+    offsets; a restarted query keeps following its own checkpoint."""
+    known = {p: offset for t, p, offset in commits.latest()["offsets"] if t == topic}
+    if not known:
+        return base
+    start = {"startingOffsets": _offsets_json(known, topic, partitions())}
+    return {k: v for k, v in base.items() if not k.startswith("starting")} | start

@@ -3,14 +3,16 @@ one micro-batch to several of them."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
+from datetime import datetime, timezone
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidepool.operators.offsets import latest_commits
 from tidepool.sources.folders import LoggedFolder
 from tidepool.sources.text_files import MAX_FILE_BYTES, write_lines
-from tidepool.streaming.ranges import merge_ranges, offset_ranges, outside
+from tidepool.streaming.once import OnceFolder
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -29,121 +31,130 @@ def to_messages(df: DataFrame, value_col: str = "line") -> DataFrame:
 
 
 def console_batch(columns: list[str] | None = None) -> BatchSink:
-    """Print every row of a micro-batch, its columns parted by tabs.
+    """Print every row of a micro-batch, its columns parted by tabs; a row of
+    nulls only, such as a tombstone's text, is skipped.
 
     Rows come to the Spark driver one partition at a time."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        for row in (df.select(*columns) if columns else df).toLocalIterator():
+        for row in (df.select(*columns) if columns else df).dropna("all").toLocalIterator():
             print(*row, sep="\t")
     return sink
 
 
 def kafka_batch(bootstrap_servers: str, topic: str, value_col: str = "line", single_writer: bool = False,
                 extra: dict[str, str] | None = None) -> BatchSink:
-    """Publish a micro-batch's ``value_col`` as messages with a null key.
+    """Publish a micro-batch's ``value_col`` as messages with a null key; a
+    null gives no message.
 
     ``single_writer`` sends all messages through one task, keeping their
     order within the batch; the work before it stays parallel.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
-        msgs = to_messages(df, value_col)
+        msgs = to_messages(df.where(F.col(value_col).isNotNull()), value_col)
         if single_writer:
             msgs = msgs.repartition(1)
         msgs.write.format("kafka").options(**kafka_sink_options(bootstrap_servers, topic, extra)).save()
     return sink
 
 
-RECORD = ["topic", "partition"]
-RANGES_SCHEMA = "attempt string, topic string, partition int, first long, last long"
+class FolderSink:
+    """A batch sink into a folder that holds each record once."""
 
+    def __init__(self, folder: OnceFolder, rows: Column, size: Column, prepare: Callable[[DataFrame], DataFrame] = lambda d: d):
+        self.folder, self.rows, self.size, self.prepare = folder, rows, size, prepare
 
-class OnceLog(LoggedFolder):
-    """Adds records to a folder once each, whatever is replayed.
+    def __call__(self, df: DataFrame, batch_id: int) -> bool:
+        return self.folder.add(self.prepare(df), batch_id, self.rows, self.size)
 
-    New output is first written below ``_staging/<attempt>``.  An entry in
-    ``_log`` then names the attempt and all offsets that the folder now
-    holds; this commits it.  Moving the attempt's folders into place can be
-    repeated, so the next batch finishes what a crash left.  Hidden leftovers
-    of attempts without an entry are never read.  One writer at a time.
-    """
+    def publish(self, spark: SparkSession, due_only: bool = False) -> None:
+        """Move waiting lines into place: all, or those that waited long
+        enough.  Call it when a stream stops or falls silent."""
+        self.folder.publish(spark, due_only)
 
-    def entry(self) -> DataFrame | None:
-        """The newest complete entry of the log."""
-        entry = self.newest()
-        return self.spark.read.schema(RANGES_SCHEMA).parquet(entry) if entry else None
-
-    def finish(self, entry: DataFrame | None) -> None:
-        """Move the folders of the last committed attempt into place."""
-        attempt = entry.first().attempt if entry is not None else None
-        for name in self.names(f"{self.root}/_staging/{attempt}"):
-            if not name.startswith(("_", ".")):
-                self.fs.mkdirs(self.path(f"{self.root}/{name}"))
-                self.fs.rename(self.path(f"{self.root}/_staging/{attempt}/{name}"),
-                               self.path(f"{self.root}/{name}/batch={attempt}"))
-
-    def add(self, records: DataFrame, write: Callable[[DataFrame, str], None]) -> bool:
-        """Hand the records that the folder doesn't hold to ``write``, which
-        puts them into folders below the path it gets; False if there are
-        none.  ``records`` has topic, partition and offset."""
-        last = self.entry()
-        self.finish(last)
-        new = outside(records, last, RECORD) if last is not None else records
-        held = offset_ranges(new, RECORD)
-        if held.isEmpty():
-            return False
-        attempt = uuid.uuid4().hex
-        write(new, f"{self.root}/_staging/{attempt}")
-        if last is not None:
-            held = merge_ranges(held.unionByName(last.drop("attempt")), RECORD)
-        held.select(F.lit(attempt).alias("attempt"), *RECORD, "first", "last").coalesce(1) \
-            .write.parquet(self.next_entry())
-        self.finish(self.entry())
-        return True
 
+def archive_batch(root: str, line_col: str = "line", bucket_col: str = "bucket", max_bytes: int = MAX_FILE_BYTES,
+                  roll_s: float = 0, ordered: bool = True) -> FolderSink:
+    """Archive lines in folders ``<root>/bucket=<b>``, each record once, even
+    if it comes again in a replay, after a restart from older offsets, or with
+    a new checkpoint.
 
-def write_archive_batch(df: DataFrame, root: str, line_col: str = "line", bucket_col: str = "bucket",
-                        max_bytes: int = MAX_FILE_BYTES) -> bool:
-    """Archive a micro-batch's lines in folders ``<root>/bucket=<b>``, each
-    record once, even if it comes again in a replay, after a restart from
-    older offsets, or with a new checkpoint.
-
-    ``df`` has topic, partition and offset besides the line and its bucket.
-    Files hold at most ``max_bytes`` unless a single line is longer.
-    Returns whether there was anything new.
+    Batches have topic, partition and offset besides the line and its bucket;
+    a null line counts as read and isn't archived.  Files hold at most
+    ``max_bytes`` unless a single line is longer.  Lines of small batches wait
+    up to ``roll_s`` seconds, or until they fill a file, and are then written
+    together.  ``ordered`` says that each partition comes in the order of its
+    offsets, as a topic delivers it; pass False to replay files in any order.
     """
     def write(new: DataFrame, path: str) -> None:
         write_lines(new.select(F.col(line_col).alias("value"), F.col(bucket_col).alias("bucket")), path, max_bytes)
 
-    return OnceLog(df.sparkSession, root).add(df, write)
+    line = F.col(line_col)
+    return FolderSink(OnceFolder(root, write, roll_s, max_bytes, ordered), line.isNotNull(), F.octet_length(line) + 1)
 
 
-def archive_batch(root: str, line_col: str = "line", bucket_col: str = "bucket",
-                  max_bytes: int = MAX_FILE_BYTES) -> BatchSink:
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_archive_batch(df, root, line_col, bucket_col, max_bytes)
-    return sink
+def write_archive_batch(df: DataFrame, root: str, line_col: str = "line", bucket_col: str = "bucket",
+                        max_bytes: int = MAX_FILE_BYTES) -> bool:
+    """Archive one batch at once (see :func:`archive_batch`).  Returns whether
+    there was anything new."""
+    return archive_batch(root, line_col, bucket_col, max_bytes)(df, 0)
 
 
-def quarantine_batch(path: str, reports: bool = False) -> BatchSink:
+def quarantine_batch(path: str, reports: bool = False, roll_s: float = 0, ordered: bool = True) -> FolderSink:
     """Write a raw micro-batch's unusable records, with raw key, value,
     envelope and ``status``, to a Parquet table at ``path``, each once.
 
     ``reports=False`` sets aside tombstones and values that are not valid
     UTF-8; ``reports=True`` applies the report checks as well (empty, short,
-    bad time).  Put it on a job's raw tap.
+    bad time).  Put it on a job's raw tap.  ``roll_s`` and ``ordered`` are
+    those of :func:`archive_batch`.
     """
     from tidepool.functions.utf8 import decode_utf8
     from tidepool.operators.records import decode_status
     from tidepool.plans.reports import validation_status
 
-    def sink(df: DataFrame, batch_id: int) -> None:
+    def mark(df: DataFrame) -> DataFrame:
         raw = df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
         if reports:
-            marked = raw.withColumn("line", decode_utf8(F.col("value"))).withColumn("status", validation_status()).drop("line")
-        else:
-            marked = raw.withColumn("status", decode_status("value"))
-        OnceLog(df.sparkSession, path).add(marked.where(F.col("status") != "ok"), lambda new, to: new.write.partitionBy("status").parquet(to))
-    return sink
+            return raw.withColumn("line", decode_utf8(F.col("value"))).withColumn("status", validation_status()).drop("line")
+        return raw.withColumn("status", decode_status("value"))
+
+    folder = OnceFolder(path, lambda new, to: new.write.partitionBy("status").parquet(to), roll_s, MAX_FILE_BYTES, ordered)
+    return FolderSink(folder, F.col("status") != "ok", F.coalesce(F.octet_length("value"), F.lit(0)), mark)
+
+
+COMMIT_SCHEMA = ("group_id string, topic string, partition int, offset long, checkpoint_id long, committed_at timestamp, "
+                 "metadata string")
+
+
+class Commits:
+    """The offsets that a consumer group committed to the table at ``path``.
+
+    The table keeps every commit.  The newest ones of the group are also in
+    the log below ``_groups/<group>``, so going on takes one small file, and
+    only a table that another writer made is read whole, once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, group_id: str):
+        self.spark, self.table, self.group_id = spark, path.rstrip("/"), group_id
+        self.log = LoggedFolder(spark, f"{self.table}/_groups/{quote(group_id, safe='')}")
+
+    def latest(self) -> dict:
+        """``checkpoint_id`` and ``offsets`` (topic, partition, next offset)."""
+        state = self.log.state()
+        if state or not any(n.endswith(".parquet") for n in self.log.names(self.table)):
+            return state or {"checkpoint_id": -1, "offsets": []}
+        rows = latest_commits(self.spark.read.parquet(self.table).where(F.col("group_id") == self.group_id)).collect()
+        return {"checkpoint_id": max((r.checkpoint_id for r in rows), default=-1),
+                "offsets": [(r.topic, r.partition, r.offset) for r in rows]}
+
+    def add(self, offsets: list[tuple[str, int, int]]) -> None:
+        """Commit the next offsets of some partitions."""
+        before = self.latest()
+        number, now = before["checkpoint_id"] + 1, datetime.now(timezone.utc)
+        self.spark.createDataFrame([(self.group_id, *o, number, now, None) for o in offsets], COMMIT_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.table)
+        merged = {(t, p): o for t, p, o in [*before["offsets"], *offsets]}
+        self.log.set_state({"checkpoint_id": number, "offsets": [(*k, o) for k, o in sorted(merged.items())]})
 
 
 def commit_batch(path: str, group_id: str) -> BatchSink:
@@ -155,16 +166,14 @@ def commit_batch(path: str, group_id: str) -> BatchSink:
     restart with a new checkpoint.  A replayed batch commits the same offsets
     again, which changes nothing.
     """
+    opened: list[Commits] = []
+
     def sink(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        log = OnceLog(spark, path)
-        before = spark.read.parquet(path).where(F.col("group_id") == group_id).agg(F.max("checkpoint_id")).first()[0] \
-            if "_SUCCESS" in log.names(path) else None
-        (df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset"))
-         .select(F.lit(group_id).alias("group_id"), "topic", "partition", "offset",
-                 F.lit(0 if before is None else before + 1).cast("long").alias("checkpoint_id"),
-                 F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"))
-         .write.mode("append").parquet(path))
+        ends = df.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next")).collect()
+        if ends:
+            if not opened:
+                opened.append(Commits(df.sparkSession, path, group_id))
+            opened[0].add([tuple(r) for r in ends])
     return sink
 
 

@@ -3,9 +3,8 @@
 The table is split into parts by hash of the report id.  Each micro-batch
 rewrites only the parts that its reports fall into, as a new version below
 ``<root>/<version>/part=<n>``.  A log entry then names the version of every
-part (``parts/``) and the ranges of offsets merged so far (``marks/``);
-readers follow the newest complete entry.  A record that comes again is found
-in the ranges and changes nothing.  Files of earlier versions stay, for
+part and the offsets merged so far; readers follow the newest one.  A record
+that comes again changes nothing.  Files of earlier versions stay, for
 readers that still use them.
 """
 
@@ -18,29 +17,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.functions import reports as R
 from tidepool.functions.utf8 import decode_utf8
-from tidepool.plans.reports import merge_latest
+from tidepool.plans.reports import merge_versions
 from tidepool.sources.folders import LoggedFolder
+from tidepool.streaming.ranges import Held, Spans
 
 TABLE_SCHEMA = ("report_id bigint, station string, status string, score double, event_time timestamp, "
                 "partition int, offset bigint, timestamp timestamp, versions bigint")
-MARKS_SCHEMA = "partition int, first bigint, last bigint"
-PARTS_SCHEMA = "part int, version string"
 
 
-def _versions(spark: SparkSession, entry: str | None) -> dict[int, str | None]:
-    """The version of each part; None for a part without rows."""
-    return {r.part: r.version for r in spark.read.schema(PARTS_SCHEMA).parquet(f"{entry}/parts").collect()} if entry else {}
-
-
-def _read_parts(spark: SparkSession, root: str, versions: dict[int, str | None]) -> DataFrame:
-    paths = [f"{root}/{version}/part={part}" for part, version in versions.items() if version]
+def _read_parts(spark: SparkSession, root: str, versions: list[str | None], parts: list[int]) -> DataFrame:
+    """Some parts of the table; a part without a version has no rows."""
+    paths = [f"{root}/{versions[part]}/part={part}" for part in parts if versions[part]]
     return spark.read.schema(TABLE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TABLE_SCHEMA)
 
 
 def read_latest_table(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete state of the table (empty when none)."""
     folder = LoggedFolder(spark, root)
-    return _read_parts(spark, folder.root, _versions(spark, folder.newest("parts")))
+    versions = folder.state().get("versions", [])
+    return _read_parts(spark, folder.root, versions, list(range(len(versions))))
 
 
 def versions_of(batch: DataFrame) -> DataFrame:
@@ -52,32 +47,39 @@ def versions_of(batch: DataFrame) -> DataFrame:
     return parsed.where(F.col("report_id").isNotNull() & F.col("event_time").isNotNull())
 
 
-def upsert_batch(root: str, parts: int = 64):
+def upsert_batch(root: str, parts: int = 64, ordered: bool = True):
     """A ``foreachBatch`` function merging each batch into the table.
 
     ``parts`` counts for a new table; an existing one keeps its number.
+    ``ordered`` says that each partition comes in the order of its offsets,
+    as a topic delivers it; pass False to replay files in any order.
     """
+    spans, opened = Spans(ordered), []
+
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        folder = LoggedFolder(spark, root)
-        entry = folder.newest("parts")
-        versions = _versions(spark, entry) or dict.fromkeys(range(parts))
-        part = F.pmod(F.xxhash64("report_id"), F.lit(len(versions))).cast("int")
-        updates = versions_of(batch).persist()
+        if not opened:
+            opened.append(LoggedFolder(spark, root))
+        folder = opened[0]
+        state = folder.state()
+        versions, held = state.get("versions", [None] * parts), Held(state.get("held"))
+        batch = batch.persist()
         try:
-            touched = [r.part for r in updates.select(part.alias("part")).distinct().collect()]
-            if not touched:
-                return
-            marks = spark.read.schema(MARKS_SCHEMA).parquet(f"{entry}/marks") if entry else spark.createDataFrame([], MARKS_SCHEMA)
-            table, marks = merge_latest(_read_parts(spark, folder.root, {p: versions[p] for p in touched}), marks, updates)
-            version = uuid.uuid4().hex
-            table.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(f"{folder.root}/{version}")
-            entry = folder.next_entry()
-            marks.write.parquet(f"{entry}/marks")
-            spark.createDataFrame([*(versions | dict.fromkeys(touched, version)).items()], PARTS_SCHEMA) \
-                .coalesce(1).write.parquet(f"{entry}/parts")
+            found = spans.of(batch, batch_id)
+            taken = held.add(found)
+            if taken.ranges != held.ranges:
+                part = F.pmod(F.xxhash64("report_id"), F.lit(len(versions))).cast("int")
+                updates = versions_of(held.new(batch, found))
+                touched = [r.part for r in updates.select(part.alias("part")).distinct().collect()]
+                if touched:
+                    version = uuid.uuid4().hex
+                    table = merge_versions(_read_parts(spark, folder.root, versions, touched), updates)
+                    table.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet(f"{folder.root}/{version}")
+                    versions = [version if p in touched else v for p, v in enumerate(versions)]
+                folder.set_state({"versions": versions, "held": taken.ranges})
+            spans.done(found, batch_id)
         finally:
-            updates.unpersist()
+            batch.unpersist()
     return run
 
 
