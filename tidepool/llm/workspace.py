@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -25,10 +24,8 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, prefix: str):
-        local = spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
-        unset = not spark.conf.get("spark.checkpoint.dir", None)
         self.spark = spark
-        self.root = fresh_subdir(checkpoint_root(spark, tempfile.mkdtemp() if local and unset else None), prefix)
+        self.root = fresh_subdir(checkpoint_root(spark), prefix)
         self._steps = 0
 
     def path(self, name: str) -> str:
