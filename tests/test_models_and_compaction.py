@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -161,3 +162,19 @@ def test_lines_that_follow_a_compaction_are_read_and_compacted(spark, tmp_path):
     assert archive.compact_archive(spark, str(src), out) == []
     # Each folder has one file again.
     assert len({r.file for r in archive.read_archive(spark, str(src), out).collect()}) == 2
+
+
+@pytest.mark.parametrize("most", [archive.MAX_FILE_BYTES, 3000])
+def test_compacted_files_hold_their_folder(spark, most):
+    tables = os.path.join(data_root(), "odd")
+    files = archive.archive_compaction_files(spark, tables, most).collect()
+    assert len({r.file for r in files}) == len(files) and all(r.lines > 0 for r in files)
+    assert all(r.bytes <= most or r.lines == 1 for r in files)
+    sums = {}
+    for r in files:
+        lines, size, count = sums.get(r.folder, (0, 0, 0))
+        sums[r.folder] = lines + r.lines, size + r.bytes, count + 1
+    want = {r.folder: (r.lines, r.bytes) for r in archive.archive_compaction(spark, tables).collect()}
+    assert {f: s[:2] for f, s in sums.items()} == want
+    if most == archive.MAX_FILE_BYTES:
+        assert all(count <= 1 + 2 * size / most for _, size, count in sums.values())

@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidepool.functions import reports as R
 from tidepool.functions.timefmt import hour_bucket
 from tidepool.operators import offsets as O
 from tidepool.plans.inputs import report_records
-from tidepool.sources.archive import read_archive_folder, with_archive_entry
+from tidepool.session import checkpoint_root, fresh_subdir
+from tidepool.sources.archive import list_archive_files, measure_text_files, read_archive_folder, with_archive_entry
 from tidepool.sources.folders import LoggedFolder
 from tidepool.sources.tables import read_table
 from tidepool.sources.text_files import MAX_FILE_BYTES, write_lines
@@ -25,8 +26,8 @@ def _entries(spark: SparkSession, tables_dir: str, archive_root: str | None = No
     """The lines of the archive table or, if named, of an archive folder."""
     if archive_root is None:
         return with_archive_entry(read_table(spark, tables_dir, ARCHIVE_TABLE))
-    lines = _uncovered(spark, archive_root, set())
-    return with_archive_entry(_no_lines(spark) if lines is None else lines)
+    folders = _archive_folders(spark, archive_root)
+    return with_archive_entry(read_archive_folder(spark, archive_root, folders) if folders else _no_lines(spark))
 
 
 def archive_bucket_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +66,15 @@ def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    F.sum(F.octet_length("value") + 1).cast("long").alias("bytes"))
 
 
+def archive_compaction_files(spark: SparkSession, tables_dir: str, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Compact the archive into a new folder below the session's checkpoint
+    folder and list the files written, each counted and measured on disk."""
+    root = fresh_subdir(checkpoint_root(spark), "compacted-archive")
+    write_lines(_entries(spark, tables_dir).where("finished").select("value", F.col("folder").alias("bucket")), root, max_bytes)
+    folder = F.when(_written_bucket(1) != "__HIVE_DEFAULT_PARTITION__", _written_bucket(1)).otherwise("")
+    return measure_text_files(spark, root).select(folder.alias("folder"), "file", "lines", "bytes")
+
+
 def archive_reconcile(spark: SparkSession, tables_dir: str, group_id: str = "report-archiver",
                       topic: str = "reports.raw", archive_root: str | None = None) -> DataFrame:
     """Whether each report the stopped archiver committed is in finished files
@@ -141,27 +151,20 @@ def _add_lines(lines: DataFrame, archive_root: str, max_bytes: int) -> None:
                     raise OSError(f"can't move {file} to {folder}")
 
 
-#: Log of a compacted copy: its folders that readers take (below the copy's
-#: root), and the archive files whose lines they hold (below the archive).
-COMPACTED_SCHEMA = "path string, compacted boolean"
-
-
-def _compacted(home: LoggedFolder) -> tuple[set[str], set[str]]:
-    """The folders of a compacted copy, and the archive files they cover.
-
-    Entries that don't name files cover none: the archive still has those.
-    """
-    entry = home.newest()
-    rows = home.spark.read.schema(COMPACTED_SCHEMA).parquet(entry).where("path is not null").collect() if entry else []
-    return {r.path for r in rows if r.compacted}, {r.path for r in rows if not r.compacted}
-
-
 def _bucket(folder: str) -> str:
     return folder.split("=", 1)[-1]
 
 
-def _top(file: str) -> str:
-    return file.split("/", 1)[0]
+def _bucket_of(file: Column) -> Column:
+    """The bucket that names the top folder of an archive file."""
+    return F.regexp_replace(F.split_part(file, F.lit("/"), F.lit(1)), "^[^=]*=", "")
+
+
+def _written_bucket(level: int) -> Column:
+    """The bucket of a file that Spark wrote, from the folder at ``level`` of
+    its path; Spark escapes buckets in the names of folders."""
+    escaped = F.regexp_replace(F.split_part("file", F.lit("/"), F.lit(level)), "^bucket=", "")
+    return F.url_decode(F.regexp_replace(escaped, "\\+", "%2B"))
 
 
 def _archive_folders(spark: SparkSession, archive_root: str) -> list[str]:
@@ -172,20 +175,64 @@ def _no_lines(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "file string, modified timestamp, value string")
 
 
-def _files(lines: DataFrame, root: str) -> list[str]:
-    """Paths below ``root`` of the files that ``lines`` reads."""
-    home = LoggedFolder(lines.sparkSession, root)
-    base = home.fs.makeQualified(home.path(home.root)).toUri().getPath()
-    return [unquote(urlsplit(f).path)[len(base) + 1:] for f in lines.inputFiles()]
+class CompactedArchive:
+    """An archive and its compacted copy below ``out_root``.
+
+    The copy's log names the folders that readers take from it, one for each
+    bucket, and the tables (below ``covered``) of the archive files whose
+    lines they hold.  Those tables are only ever joined with, so there may be
+    any number of files.
+    """
 
+    def __init__(self, spark: SparkSession, archive_root: str, out_root: str):
+        self.spark, self.archive_root, self.home = spark, archive_root, LoggedFolder(spark, out_root)
+        state = self.home.state()
+        self.folders, self.tables = state.get("folders", []), state.get("covered", [])
+
+    def _covered(self) -> DataFrame:
+        paths = [f"{self.home.root}/covered/{t}" for t in self.tables]
+        return self.spark.read.schema("file string").parquet(*paths) if paths else self.spark.createDataFrame([], "file string")
+
+    def new_files(self, before: str | None = None) -> DataFrame | None:
+        """The finished archive files that no compaction covered yet."""
+        names = [n for n in _archive_folders(self.spark, self.archive_root) if before is None or _bucket(n) < before]
+        files = list_archive_files(self.spark, self.archive_root, names).where("bytes > 0").select("file") if names else None
+        return files.join(self._covered(), "file", "left_anti") if names else None
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some archive files.  Only folders that have one of
+        them are read."""
+        top = F.split_part("file", F.lit("/"), F.lit(1))
+        names = [r[0] for r in files.select(top).distinct().collect()]
+        return read_archive_folder(self.spark, self.archive_root, names).join(files, "file", "left_semi") if names \
+            else _no_lines(self.spark)
+
+    def compact(self, before: str | None, max_bytes: int) -> list[str]:
+        files = self.new_files(before)
+        if files is None:
+            return []
+        # Written first: what is covered must not change with new arrivals.
+        table, tree = uuid.uuid4().hex, f"tree-{uuid.uuid4().hex}"
+        files.write.parquet(f"{self.home.root}/covered/{table}")
+        files = self.spark.read.schema("file string").parquet(f"{self.home.root}/covered/{table}")
+        names = sorted(r[0] for r in files.select(F.split_part("file", F.lit("/"), F.lit(1))).distinct().collect())
+        if not names:
+            return []
+        buckets = set(map(_bucket, names))
+        old = [f for f in self.folders if unquote(_bucket(f)) in buckets]
+        rows = self.lines_of(files).select("value", _bucket_of(F.col("file")).alias("bucket"))
+        if old:
+            rows = rows.unionByName(read_archive_folder(self.spark, self.home.root, old).select(
+                "value", _written_bucket(2).alias("bucket")))
+        write_lines(rows, f"{self.home.root}/{tree}", max_bytes)
+        new = [f"{tree}/{n}" for n in self.home.names(f"{self.home.root}/{tree}") if n.startswith("bucket=")]
+        self.home.set_state({"folders": [f for f in self.folders if f not in old] + new, "covered": [*self.tables, table]})
+        return names
 
-def _uncovered(spark: SparkSession, archive_root: str, covered: set[str], before: str | None = None) -> DataFrame | None:
-    """The lines of finished archive files that aren't in ``covered``."""
-    names = [n for n in _archive_folders(spark, archive_root) if before is None or _bucket(n) < before]
-    partly = sorted({_top(f) for f in covered}.intersection(names))
-    late = [f for f in _files(read_archive_folder(spark, archive_root, partly), archive_root) if f not in covered] if partly else []
-    paths = sorted(set(names).difference(partly)) + late
-    return read_archive_folder(spark, archive_root, paths) if paths else None
+    def read(self) -> DataFrame:
+        late = self.new_files()
+        parts = [read_archive_folder(self.spark, self.home.root, self.folders)] if self.folders else []
+        return reduce(DataFrame.unionByName, parts + ([self.lines_of(late)] if late is not None else []), _no_lines(self.spark))
 
 
 def compact_archive(spark: SparkSession, archive_root: str, out_root: str, before: str | None = None,
@@ -197,37 +244,15 @@ def compact_archive(spark: SparkSession, archive_root: str, out_root: str, befor
     before it.  A folder that got more files since its last compaction is
     rewritten from its compacted lines and the new files, so it has few files
     again.  The files go to a new tree below ``out_root``; the log entry
-    written last names the files covered and makes readers (``read_archive``)
-    switch.  Hidden leftovers are not carried over, and the old files stay.
-    Returns the names of the folders.
+    written last makes readers (``read_archive``) switch.  Hidden leftovers
+    are not carried over, and the old files stay.  Returns the names of the
+    folders.
     """
-    home = LoggedFolder(spark, out_root)
-    folders, covered = _compacted(home)
-    lines = _uncovered(spark, archive_root, covered, before)
-    files = _files(lines, archive_root) if lines is not None else []
-    names = sorted(set(map(_top, files)))
-    if names:
-        buckets = set(map(_bucket, names))
-        old = {f for f in folders if unquote(_bucket(f)) in buckets}
-        rows = lines.select("value", F.regexp_replace(F.split_part("file", F.lit("/"), F.lit(1)), "^[^=]*=", "").alias("bucket"))
-        if old:
-            # Spark escapes the bucket in the name of its folder.
-            escaped = F.regexp_replace(F.split_part("file", F.lit("/"), F.lit(2)), "^bucket=", "")
-            rows = rows.unionByName(read_archive_folder(spark, out_root, sorted(old)).select(
-                "value", F.url_decode(F.regexp_replace(escaped, "\\+", "%2B")).alias("bucket")))
-        tree = f"tree-{uuid.uuid4().hex}"
-        write_lines(rows, f"{home.root}/{tree}", max_bytes)
-        new = {f"{tree}/{n}" for n in home.names(f"{home.root}/{tree}") if n.startswith("bucket=")}
-        spark.createDataFrame([*((f, True) for f in folders - old | new), *((f, False) for f in covered.union(files))],
-                              COMPACTED_SCHEMA).coalesce(1).write.parquet(home.next_entry())
-    return names
+    return CompactedArchive(spark, archive_root, out_root).compact(before, max_bytes)
 
 
 def read_archive(spark: SparkSession, archive_root: str, out_root: str) -> DataFrame:
     """``file, modified, value``: every line of an archive once, from the
     compacted copy where it has the line's file and from the archive itself
     elsewhere."""
-    folders, covered = _compacted(LoggedFolder(spark, out_root))
-    parts = [read_archive_folder(spark, out_root, sorted(folders)) if folders else None,
-             _uncovered(spark, archive_root, covered)]
-    return reduce(DataFrame.unionByName, [p for p in parts if p is not None], _no_lines(spark))
+    return CompactedArchive(spark, archive_root, out_root).read()

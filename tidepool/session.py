@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,21 +37,26 @@ def build_session(app_name: str = "tidepool", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the shared checkpoint folder the cluster names.
+#: Folders made for sessions in one process that name none.
+_OWN_ROOTS: dict[str, str] = {}
 
-    The folder comes from ``spark.checkpoint.dir``.  Only when that is unset
-    (a local test session) is ``fallback`` used, and then it is also set on the
-    session so later calls agree.
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder that all executors share, from ``spark.checkpoint.dir``.
+
+    A session that runs in one process may leave it unset and gets a
+    temporary folder, the same one each time; a cluster must name one.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    master = spark.sparkContext.master
+    if not master.startswith("local") or "cluster" in master:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    app = spark.sparkContext.applicationId
+    if app not in _OWN_ROOTS:
+        _OWN_ROOTS[app] = tempfile.mkdtemp(prefix="checkpoints-")
+    return _OWN_ROOTS[app]
 
 
 def fresh_subdir(root: str, prefix: str) -> str:

@@ -17,6 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 GLOB, ESCAPED = re.compile(r"([\\{}\[\]*?])"), r"\\\1"
 
 
+def _below(root: str) -> Column:
+    """The path below ``root`` of the file that a row comes from."""
+    # The scan reports paths as URIs; decode them ('+' is literal in a path).
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
+    rel = F.regexp_extract(path, r"^(?:file:)?/*(.*)$", 1)
+    want = (root.rstrip("/") + "/").lstrip("/")
+    return F.when(F.startswith(rel, F.lit(want)), F.substring(rel, len(want) + 1, 1 << 30)).otherwise(rel)
+
+
+def _paths(root: str, names: list[str] | None) -> str | list[str]:
+    return [f"{root.rstrip('/')}/{GLOB.sub(ESCAPED, n)}" for n in names] if names else root
+
+
 def read_archive_folder(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Every line of every finished file below ``root``, or of those of its
     folders and files that ``names`` lists.
@@ -26,18 +39,23 @@ def read_archive_folder(spark: SparkSession, root: str, names: list[str] | None
     hidden ``_metadata`` column, so nothing is listed on the driver beyond
     Spark's own file index.
     """
-    # The scan reports paths as URIs; decode them ('+' is literal in a path).
-    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), "\\+", "%2B"))
-    df = (spark.read.option("recursiveFileLookup", "true")
-          .text([f"{root.rstrip('/')}/{GLOB.sub(ESCAPED, n)}" for n in names] if names else root)
-          .select(path.alias("path"),
-                  F.col("_metadata.file_modification_time").alias("modified"),
-                  "value"))
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_extract(F.col("path"), r"^(?:file:)?/*(.*)$", 1)
-    want = prefix.lstrip("/")
-    file_col = F.when(F.startswith(rel, F.lit(want)), F.substring(rel, len(want) + 1, 1 << 30)).otherwise(rel)
-    return df.select(file_col.alias("file"), "modified", "value")
+    return spark.read.option("recursiveFileLookup", "true").text(_paths(root, names)).select(
+        _below(root).alias("file"), F.col("_metadata.file_modification_time").alias("modified"), "value")
+
+
+def list_archive_files(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """``file`` and ``bytes`` of every finished file, without reading any."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(_paths(root, names)).select(
+        _below(root).alias("file"), F.col("length").alias("bytes"))
+
+
+def measure_text_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file``, ``lines`` and ``bytes`` of every finished text file below
+    ``root``, counted and measured on the files themselves.  Only a line feed
+    ends a line.  An empty file gives no row."""
+    return (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+            .select(_below(root).alias("file"), F.col("_metadata.file_size").alias("bytes"))
+            .groupBy("file", "bytes").agg(F.count("*").alias("lines")).select("file", "lines", "bytes"))
 
 
 def file_name(file: Column) -> Column:
