@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame, functions as F, types as T
 
-TABLES = ["line_messages", "report_messages", "socket_lines", "report_archive", "offset_commits"]
+TABLES = ["line_messages", "report_messages", "socket_lines", "report_archive", "offset_commits", "record_arrivals"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

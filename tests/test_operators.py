@@ -10,7 +10,7 @@ from tidepool.operators.offsets import consumer_lag, latest_commits
 from tidepool.operators.ordered import offset_bucket, with_previous
 from tidepool.operators.sessions import slice_sessions
 from tidepool.operators.topk import top_k
-from tidepool.operators.watermarks import with_watermark_before
+from tidepool.operators.watermarks import with_latest_seen, with_watermark_before
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
@@ -100,6 +100,17 @@ def test_watermark_before_equals_running_max(spark):
             seen = t if seen is None else max(seen, t)
 
 
+def test_latest_seen_covers_all_partitions(spark):
+    rnd = random.Random(14)
+    # Many records arrive at the same time; none of these sees another.
+    rows = [(p, o, T0 + dt.timedelta(seconds=rnd.randint(0, 90)), T0 + dt.timedelta(seconds=rnd.randint(0, 40)))
+            for p in range(3) for o in range(60)]
+    df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, arrived_at timestamp")
+    got = {(r.partition, r.offset): r.latest_seen and r.latest_seen.replace(tzinfo=None)
+           for r in with_latest_seen(df, slice_s=7).collect()}
+    assert got == {(p, o): max((t.replace(tzinfo=None) for _, _, t, b in rows if b < a), default=None) for p, o, _, a in rows}
+
+
 def test_report_dedup_equals_brute_force(spark, tmp_path):
     from tidepool.plans.reports import report_dedup
     from tidepool.sources.topics import MESSAGE_SCHEMA

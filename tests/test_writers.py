@@ -3,6 +3,7 @@ word count equals the batch job on closed windows."""
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,25 @@ def test_archive_reader_keeps_odd_names_and_skips_hidden(spark, tmp_path):
     assert got == [("report/2024-03-04--02/part-0-0", "2024-03-04--02", "1\ta\t"),
                    ("report/2024-03-04--02/part-0-0", "2024-03-04--02", "2\tb\t"),
                    ("report/h+1 x/part=1", "h+1 x", "3\tc\t")]
+
+
+def test_stream_and_batch_drop_the_same_late_records(spark, tmp_path):
+    """Made-up lines of two partitions, one batch for each; a record is late
+    by what the other partition saw."""
+    from tests.test_streaming import MESSAGE_SCHEMA, Collect, _at
+    sent = [(0, 0, "a"), (1, 500, "b"), (0, 60_000, "new"), (1, 60_100, "new"), (1, 700, "late"), (0, 49_000, "late"),
+            (0, 55_000, "in time"), (1, 120_000, "end"), (0, 120_001, "end"), (0, 61_000, "late")]
+    tables, offsets = str(tmp_path / "tables"), [0, 0]
+    for i, (p, ms, text) in enumerate(sent):
+        row = (None, bytearray(text.encode()), "lines.raw", p, offsets[p], _at(ms), 0)
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables}/line_messages.parquet")
+        spark.createDataFrame([("lines.raw", p, offsets[p], _at(1000 * i))], "topic string, partition int, offset long, arrived_at timestamp") \
+            .write.mode("append").parquet(f"{tables}/record_arrivals.parquet")
+        offsets[p] += 1
+        time.sleep(0.02)
+    out = Collect(["window_start", "word", "count"])
+    stream = read_message_files_stream(spark, f"{tables}/line_messages.parquet", max_files_per_trigger=1)
+    J.start_event_time_word_count(spark, stream, str(tmp_path / "ck"), [out], size_s=2, delay_s=10, trigger_s=None).awaitTermination(300)
+    batch = words.event_time_word_count(spark, tables).where("count > 0 and word <> 'end'")
+    want = sorted((r.window_start, r.word, r["count"]) for r in batch.collect())
+    assert sorted(r for r in out.rows if r[1] != "end") == want and "late" not in {w for _, w, _ in want}

@@ -277,19 +277,28 @@ t AS (SELECT unnest({_tokens("note")}) AS word FROM n)
 SELECT word, count(*) AS count FROM t GROUP BY word
 """
 
+_ARRIVED_LINES = f"""{_LINE_RECS},
+ar AS (SELECT "partition", "offset", min(arrived_at) AS arrived_at FROM record_arrivals WHERE topic = 'lines.raw' GROUP BY ALL),
+al AS (SELECT "partition", "offset", timestamp, line, max(timestamp) OVER (
+           ORDER BY epoch_us(coalesce(arrived_at, timestamp)) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+       FROM lr LEFT JOIN ar USING ("partition", "offset") WHERE timestampType <> -1)"""
+
 EVENT_TIME_WORD_COUNT_SQL = f"""
-WITH {_LINE_RECS},
-w AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
-                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
-      FROM lr WHERE timestampType <> -1),
+WITH {_ARRIVED_LINES},
 f AS (SELECT {_floor_us("timestamp", 2000000)} AS s, line,
-             coalesce({_floor_us("timestamp", 2000000)} + 2000000 <= epoch_us(seen) - 10000000, false) AS late FROM w),
+             coalesce({_floor_us("timestamp", 2000000)} + 2000000 <= epoch_us(seen) - 10000000, false) AS late FROM al),
 t AS (SELECT s, late, unnest({_tokens("line")}) AS word FROM f)
 SELECT {_ts("s")} AS window_start, {_ts("s + 2000000")} AS window_end, word,
        count(*) FILTER (WHERE NOT late) AS count, count(*) FILTER (WHERE late) AS dropped_late
 FROM t GROUP BY s, word
 """
 
+LATE_LINES_SQL = f"""
+WITH {_ARRIVED_LINES}, e AS (SELECT *, {_floor_us("timestamp", 2000000)} + 2000000 AS e FROM al)
+SELECT "partition", "offset", {_ts("e")} AS window_end, seen AS latest_seen, coalesce(len({_tokens("line")}), 0) AS tokens
+FROM e WHERE e <= epoch_us(seen)
+"""
+
 REPORT_FIELDS_SQL = f"""
 WITH {_REPORT_RECS}, f AS (SELECT "partition", "offset", {_fields("line")} AS a FROM rr)
 SELECT "partition", "offset", CAST(unnest(range(len(a))) AS INTEGER) AS pos, unnest(a) AS field FROM f
@@ -518,6 +527,7 @@ ORACLE_SQL: dict[str, str] = {
     "socket_sessions": SOCKET_SESSIONS_SQL,
     "report_note_word_counts": REPORT_NOTE_WORD_COUNTS_SQL,
     "event_time_word_count": EVENT_TIME_WORD_COUNT_SQL,
+    "late_lines": LATE_LINES_SQL,
     "report_fields": REPORT_FIELDS_SQL,
     "strip_labels": STRIP_LABELS_SQL,
     "report_republish": REPORT_REPUBLISH_SQL,

@@ -14,6 +14,7 @@ from tidepool.operators.records import NO_TIMESTAMP
 from tidepool.operators.sessions import slice_sessions
 from tidepool.operators.tokens import explode_tokens
 from tidepool.operators.topk import top_k
+from tidepool.operators.watermarks import with_latest_seen
 from tidepool.operators.windows import windowed_counts
 from tidepool.plans.inputs import line_records, report_records, timed_line_records
 from tidepool.sources.tables import read_table
@@ -198,24 +199,32 @@ def report_note_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_tokens(notes, line_col="note").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _arrived_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line records with a timestamp, and the greatest timestamp that the
+    stream had seen when each one arrived.  A record that the broker's log
+    lacks arrived at its own timestamp."""
+    arrivals = (read_table(spark, tables_dir, "record_arrivals").where("topic = 'lines.raw'")
+                .groupBy("partition", "offset").agg(F.min("arrived_at").alias("arrived_at")))
+    records = timed_line_records(spark, tables_dir).join(arrivals, ["partition", "offset"], "left")
+    return with_latest_seen(records.withColumn("arrived_at", F.coalesce("arrived_at", "timestamp")))
+
+
 def event_time_word_count(spark: SparkSession, tables_dir: str, size_s: int = 2,
                           delay_s: int = 10) -> DataFrame:
-    """Word counts in event-time windows with a watermark, replayed in
-    arrival (offset) order.
+    """Word counts in event-time windows with a watermark, replayed in the
+    order of arrival.
 
     A record arrives after its window closed when the window ends at or
-    before the watermark it meets: the greatest record time seen earlier in
-    its partition minus ``delay_s``.  Such records are dropped, as the stream
-    job drops them.  Output: window_start, window_end, word, count,
-    dropped_late (tokens of late records in that window and word).
+    before the watermark it meets: the greatest record time that the stream
+    saw earlier, in any partition, minus ``delay_s``.  Such records are
+    dropped, as the stream job drops them.  Output: window_start, window_end,
+    word, count, dropped_late (tokens of late records in that window and word).
     """
-    from tidepool.operators.watermarks import with_watermark_before
-    recs = timed_line_records(spark, tables_dir)
-    marked = with_watermark_before(recs, delay_s)
     win_us = size_s * 1_000_000
     start = floor_time(F.col("timestamp"), win_us)
-    flagged = marked.withColumn("window_start", start).withColumn(
-        "late", F.coalesce(F.unix_micros("window_start") + win_us <= F.unix_micros("watermark"), F.lit(False)))
+    watermark = F.unix_micros("latest_seen") - delay_s * 1_000_000
+    flagged = _arrived_lines(spark, tables_dir).withColumn("window_start", start).withColumn(
+        "late", F.coalesce(F.unix_micros("window_start") + win_us <= watermark, F.lit(False)))
     toks = explode_tokens(flagged, keep=["window_start", "late"])
     out = toks.groupBy("window_start", "word").agg(
         F.count_if(~F.col("late")).alias("count"), F.count_if(F.col("late")).alias("dropped_late"))
@@ -224,6 +233,17 @@ def event_time_word_count(spark: SparkSession, tables_dir: str, size_s: int = 2,
                       "word", "count", "dropped_late")
 
 
+def late_lines(spark: SparkSession, tables_dir: str, size_s: int = 2) -> DataFrame:
+    """Lines that arrived after the stream had passed the end of their
+    window.  A watermark delay longer than ``latest_seen - window_end`` would
+    keep a line; ``tokens`` tells what dropping it costs."""
+    win_us = size_s * 1_000_000
+    end = F.timestamp_micros(F.unix_micros(floor_time(F.col("timestamp"), win_us)) + win_us)
+    return _arrived_lines(spark, tables_dir).withColumn("window_end", end).where(F.col("window_end") <= F.col("latest_seen")).select(
+        "partition", "offset", "window_end", "latest_seen",
+        F.coalesce(F.size(split_whitespace(F.col("line"))), F.lit(0)).cast("long").alias("tokens"))
+
+
 def word_count_restart(spark: SparkSession, tables_dir: str, group_id: str = "wordcount-2s",
                        topic: str = "lines.raw", size_s: int = 2, delay_s: int = 10) -> DataFrame:
     """Finish the windows a stopped windowed word count left open.
