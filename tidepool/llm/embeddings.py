@@ -44,7 +44,8 @@ class Projections:
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
         bins = np.floor((vectors @ self.axes + self.shift) / self.width).astype(np.int64).reshape(self.shape)
-        key = np.broadcast_to(np.arange(self.shape[1], dtype=np.uint64) + np.uint64(self.axes.shape[0] << 16),
+        # Mixed first: a table's number must not cancel out against a bin's.
+        key = np.broadcast_to(mixed(np.arange(self.shape[1], dtype=np.uint64) + np.uint64(self.axes.shape[0] << 16)),
                               bins.shape[:2])
         for i in range(self.shape[2]):
             key = mixed(key ^ bins[:, :, i].view(np.uint64))
@@ -93,6 +94,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = TABLES
                     for table in range(tables):
                         out = {"bucket": pa.array(keys[:, table])}
                         if whole:
+                            out["table"] = pa.array(np.full(part.num_rows, table, np.int32))
                             out |= {c: part.column(c) for c in ("id", "copies", "embedding")}
                         yield pa.record_batch(out)
 
@@ -116,7 +118,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = TABLES
                     continue
                 # A pair counts in the first table where it meets.
                 keys = projections(found, x.shape[1]).buckets(x)
-                table = int(np.flatnonzero(keys[0] == bucket[start])[0])
+                table = runs.column("table")[int(start)].as_py()
                 first = np.ones(len(i), bool)
                 for t in range(table):
                     first &= keys[i, t] != keys[j, t]
@@ -130,7 +132,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.9, tables: int = TABLES
             if us:
                 yield pa.record_batch({"u": np.concatenate(us), "v": np.concatenate(vs), "n": np.concatenate(ns)})
 
-    members = classes.mapInArrow(lambda b: deal(b, True), f"bucket long, id long, copies long, embedding {kind}")
+    members = classes.mapInArrow(lambda b: deal(b, True), f"bucket long, table int, id long, copies long, embedding {kind}")
     sizes = classes.mapInArrow(lambda b: deal(b, False), "bucket long")
     links = work.keep(in_blocks(work, members, sizes).mapInArrow(compare, "u long, v long, n long"), "links")
     joined = components(work, links.select("u", "v"))
