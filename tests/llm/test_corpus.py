@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm import brute
 from tidepool.llm import bpe, chat, decontaminate, embeddings, language, quality, sharding, simhash, substrings, warc
+from tidepool.llm.arrays import WordHashes
 from tidepool.llm.blocks import in_blocks
 from tidepool.llm.components import components
 from tidepool.llm.workspace import Workspace
@@ -301,3 +302,32 @@ def test_empty_tables(spark, docs, word_file):
                decontaminate.find_leaks(none, docs.select(F.col("doc_id").alias("item_id"), "text")),
                decontaminate.find_leaks(docs, docs.select(F.col("doc_id").alias("item_id"), "text").where("false"))):
         assert df.count() == 0
+
+
+def test_tables_of_buckets_stay_apart():
+    """A vector is in one bucket of each table, never twice in the same."""
+    x = embeddings.unit(np.random.default_rng(5).normal(size=(3000, 8)))
+    keys = np.sort(embeddings.Projections(8, embeddings.TABLES, embeddings.HASHES, embeddings.WIDTH).buckets(x), axis=1)
+    assert (keys[:, 1:] != keys[:, :-1]).all()
+
+
+def test_random_fingerprints_seldom_meet(spark):
+    """Fingerprints that have nothing in common are hardly ever compared."""
+    rng = np.random.default_rng(9)
+    fps = spark.createDataFrame([(int(x),) for x in rng.integers(0, 1 << 62, 20_000)], "id long")
+    met = simhash._grid(fps).groupBy("bucket").count().selectExpr("sum(count * (count - 1) / 2)").first()[0]
+    # Of 200 million pairs.
+    assert met < 1000
+
+
+def test_paragraphs_without_spaces_are_not_remembered():
+    """Made-up paragraphs of Han characters: a word each, none comes again."""
+    spec = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read()
+    tokenizer, rng = bpe.Tokenizer(spec), random.Random(4)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(300)).encode() for _ in range(300)]
+    first = [ids.tolist() for ids in tokenizer.encode(texts)]
+    assert not tokenizer.words and not tokenizer.pieces
+    assert [ids.tolist() for ids in tokenizer.encode(texts[::-1])][::-1] == first
+    assert [bpe.Tokenizer(spec).encode([t])[0].tolist() for t in texts[:3]] == first[:3]
+    hashes = WordHashes()
+    assert hashes.of(texts).tolist() == hashes.of(texts).tolist() and not hashes

@@ -29,16 +29,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
 
 
 class WordHashes(dict):
-    """64-bit hashes of words (bytes), remembered up to a bounded number."""
+    """64-bit hashes of words (bytes).  Those of short words are remembered,
+    up to a bounded number; a long word rarely comes again."""
 
-    LIMIT = 500_000
+    LIMIT, LONGEST = 500_000, 48
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word, 42)
+        value = self.value(word)
+        if len(word) <= self.LONGEST:
+            if len(self) >= self.LIMIT:
+                self.clear()
+            self[word] = value
         return value
 
+    def value(self, word: bytes) -> int:
+        return xxhash.xxh64_intdigest(word, 42)
+
     def of(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.llm.arrays import slices
 
-#: Encoded words, and pieces of words, that a task remembers.
-REMEMBERED = 300_000
+#: Encoded words, and pieces of words, that a task remembers, and the bytes
+#: or characters of the longest ones among them.
+REMEMBERED, LONGEST = 300_000, 48
 #: Symbols that a long piece is encoded by at a time, besides the lookahead.
 STEP = 256
 
@@ -208,7 +209,15 @@ class Tokenizer:
         self.learn_pieces({p for ps in new.values() for p in ps if isinstance(p, str)})
         for w, ps in new.items():
             self.words[w] = b"".join(self.pieces[p] if isinstance(p, str) else np.int32(p).tobytes() for p in ps)
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+        ids = [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in split]
+        # A script without spaces has whole paragraphs as words, which rarely come again.
+        for w, ps in new.items():
+            if len(w) > LONGEST:
+                del self.words[w]
+                for p in ps:
+                    if isinstance(p, str) and len(p) > LONGEST:
+                        self.pieces.pop(p, None)
+        return ids
 
 
 class Decoder:

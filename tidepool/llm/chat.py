@@ -12,7 +12,7 @@ somebody typed stay apart from its marks; reading undoes this.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 TURN, SAYS, REPLY, END = "<turn>", "<says>", "<reply>", "</s>"
 
@@ -47,27 +47,30 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     So a long conversation is stored once, not once for each reply;
     :func:`expand_examples` cuts the examples out.
     """
-    said = turns.select("conv_id", F.struct(
-        "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("t"))
-    parts = said.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("t")).select(
-        "conv_id", F.transform("t", lambda t: F.struct(
-            (t["role"] == "assistant").alias("reply"), render_turn(t["role"], t["text"]).alias("s"))).alias("parts"))
-    begin = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,stop:int>>)").alias("found"))
-    placed = F.aggregate("parts", begin, lambda acc, p: F.struct(
-        (acc["at"] + F.length(p["s"])).alias("at"),
-        F.when(p["reply"], F.concat(acc["found"], F.array(F.struct(
-            (acc["at"] + len(REPLY)).alias("start"), (acc["at"] + F.length(p["s"]) - len(END)).alias("stop")))))
-        .otherwise(acc["found"]).alias("found")))
+    said = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
+    before = F.sum(F.length("s").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = said.withColumn("s", render_turn(F.col("role"), F.col("text"))).select("conv_id", F.struct(
+        F.row_number().over(order).alias("place"), "s", (F.col("role") == "assistant").alias("reply"),
+        F.coalesce(before, F.lit(0)).cast("int").alias("at")).alias("t"))
+    parts = placed.groupBy("conv_id").agg(F.array_sort(F.collect_list("t")).alias("parts"))
+    replies = F.transform(F.filter("parts", lambda p: p["reply"]), lambda p: F.struct(
+        (p["at"] + len(REPLY)).alias("start"), (p["at"] + F.length(p["s"]) - len(END)).alias("stop")))
     return parts.select("conv_id", F.array_join(F.transform("parts", lambda p: p["s"]), "").alias("formatted"),
-                        placed["found"].alias("replies"))
+                        replies.alias("replies"))
 
 
 def expand_examples(formatted: DataFrame) -> DataFrame:
     """``conv_id, example, context, reply``: every assistant turn with all
-    turns before it, in the template; only ``reply`` is trainable."""
-    return formatted.select("conv_id", "formatted", F.posexplode("replies").alias("example", "r")).select(
-        "conv_id", "example", F.expr("substring(formatted, 1, r.start)").alias("context"),
-        F.expr("substring(formatted, r.start + 1, r.stop - r.start)").alias("reply"))
+    turns before it, in the template; only ``reply`` is trainable.
+
+    Replies alone are cheap to read; contexts repeat what came before, so
+    their size grows with the square of a conversation's turns.
+    """
+    said = F.filter(F.split("formatted", END), lambda p: p.startswith(REPLY))
+    cut = formatted.select("conv_id", "formatted", F.posexplode(F.arrays_zip("replies", said.alias("said"))).alias("example", "r"))
+    return cut.select("conv_id", "example", F.expr("substring(formatted, 1, r.replies.start)").alias("context"),
+                      F.substring("r.said", len(REPLY) + 1, 2**31 - 1).alias("reply"))
 
 
 def read_turns(formatted: Column) -> Column:

@@ -34,12 +34,9 @@ def plain(word: bytes) -> str:
 class PlainHashes(WordHashes):
     """Hashes of words by their letters and digits; 0 where there are none."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
+    def value(self, word: bytes) -> int:
         key = plain(word).encode()
-        value = self[word] = super().__missing__(b"\0" + key) if key else 0
-        return value
+        return super().value(b"\0" + key) if key else 0
 
 
 def shingles(text: bytes, n: int) -> list[str]:

@@ -21,9 +21,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 #: Bytes of a window.
 WINDOW = 256
-#: Labelled texts per language that the network learns from, and the
-#: characters taken from each, at a place that depends on its doc_id.
-SAMPLE, STRETCH = 1000, 600
+#: Labelled texts per language that the network learns from.
+SAMPLE = 1000
 #: Windows that a task looks at together.
 TOGETHER = 2048
 
@@ -109,12 +108,11 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Network | None:
     """Train on ``labelled`` (doc_id, text, lang); None without any labels.
 
     At most ``sample`` texts of each language are used, chosen by a hash of
-    doc_id, so a rare language counts as much as a common one.
+    doc_id, so a rare language counts as much as a common one.  The network
+    sees every window of these texts.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    place = 1 + F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - STRETCH, F.lit(1)))
-    labelled = labelled.where("lang is not null and length(text) > 0").select(
-        "lang", "doc_id", F.substring("text", place.cast("int"), F.lit(STRETCH)).alias("text"))
+    labelled = labelled.where("lang is not null and length(text) > 0").select("lang", "doc_id", "text")
     # About twice the sample goes to the ranking, however many texts a language has.
     shares = Workspace(labelled.sparkSession, "languages").keep(
         labelled.groupBy("lang").agg((F.lit(2.0 * sample + 50) / F.count("*")).alias("share")), "shares")

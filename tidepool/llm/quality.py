@@ -37,14 +37,17 @@ class WordFeatures(dict):
     form (letters as a or A, digits as 9, runs shortened), then of its
     letters, and of the stems that it starts with if it is longer."""
 
-    LIMIT = 500_000
+    #: Words, and their bytes, that a task remembers.
+    LIMIT, BYTES = 500_000, 32 << 20
 
     def __init__(self):
         super().__init__()
+        self.bytes = 0
         self.table = np.zeros((1 << 16, 2 + len(STEMS)), np.int64)
 
     def __missing__(self, word: bytes) -> int:
         number = self[word] = len(self)
+        self.bytes += len(word)
         if number == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
         text = word.decode("utf-8", "replace")
@@ -66,8 +69,9 @@ def features(texts: list[bytes], known: WordFeatures) -> list[np.ndarray]:
     """The distinct features of each text: its words and their stems, and
     for each form and for repeats of the word before, how large their share
     is."""
-    if len(known) > known.LIMIT:
+    if len(known) > known.LIMIT or known.bytes > known.BYTES:
         known.clear()
+        known.bytes = 0
     out = []
     for text in texts:
         words = text.split()

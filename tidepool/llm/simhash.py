@@ -2,9 +2,9 @@
 
 A document's fingerprint has 64 bits; two documents are linked when few of
 them differ.  Links are found without comparing all pairs: the number of set
-bits in each 2-bit segment turns a fingerprint into a vector of counts, and
-the Manhattan distance of two such vectors never exceeds the number of
-differing bits.  A grid over the counts therefore brings together all
+bits in each segment turns a fingerprint into a vector of counts, and the
+Manhattan distance of two such vectors never exceeds the number of differing
+bits.  Segments have one bit, the narrowest and so the most selective.  A grid over the counts therefore brings together all
 fingerprints that can be close; their bits are then compared exactly.
 """
 
@@ -58,17 +58,13 @@ def _grid(fps: DataFrame) -> DataFrame:
     """``bucket, id``: the grid cells that a fingerprint looks in.
 
     If at most three bits differ, one half of the fingerprint differs in at
-    most one.  Each half has 16 segments of two bits; fingerprints meet if
-    the counts of a half are equal or one count is higher by one.
+    most one.  Fingerprints meet if the counts of a half's 32 segments are
+    equal or one count is higher by one.
     """
-    even = F.lit(0x55555555).cast("long")
     halves = F.array(F.col("id").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned("id", 32))
-    counts = F.transform(halves, lambda h: h.bitwiseAND(even) + F.shiftright(h, 1).bitwiseAND(even))
-    step = [F.lit(1 << 2 * i).cast("long") for i in range(16)]
-    full = [F.lit(2 << 2 * i).cast("long") for i in range(16)]
-    higher = F.array(F.lit(0).cast("long"), *(F.when(F.col("half").bitwiseAND(f) == 0, s)
-                                              for s, f in zip(step, full)))
-    return (fps.select("id", F.posexplode(counts).alias("side", "half"))
+    step = [F.lit(1 << i).cast("long") for i in range(32)]
+    higher = F.array(F.lit(0).cast("long"), *(F.when(F.col("half").bitwiseAND(s) == 0, s) for s in step))
+    return (fps.select("id", F.posexplode(halves).alias("side", "half"))
             .select("id", "side", "half", F.explode(higher).alias("up")).where("up is not null")
             .select((F.col("side").cast("long") * F.lit(1 << 32) + F.col("half") + F.col("up")).alias("bucket"), "id"))
 
