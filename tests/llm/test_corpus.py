@@ -123,6 +123,28 @@ def test_pipeline_keeps_one_row_of_repeated_ones(spark):
     assert corpus_pipeline.without_repeats(spark, docs, "").count() == len(rows)
 
 
+def test_pipeline_keeps_the_smallest_of_different_texts(spark):
+    rng = random.Random(10)
+    a, b, c = sorted(sentence(rng, 60) for _ in range(3))
+    docs = spark.createDataFrame([(1, t, {"k": n}) for n, t in enumerate([b, a, c, a])], "doc_id long, text string, extra map<string,int>")
+    assert [(r.doc_id, r.text, r.extra) for r in corpus_pipeline.distinct_documents(spark, docs, "").collect()] == [(1, a, {"k": 1})]
+
+
+def test_pipeline_drops_leaks_and_encodes_the_rest(spark, tmp_path):
+    rng = random.Random(11)
+    item, clean = sentence(rng, 40), sentence(rng, 80)
+    # Made-up documents: a clean one, one that holds a benchmark item, and a copy.
+    rows = [(1, clean), (2, f"{sentence(rng, 30)} {item} {sentence(rng, 30)}"), (3, clean)]
+    tables = {"documents": ([(i, t, "en", "site", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long"),
+              "labels": ([], "doc_id long, quality int, toxic int"), "benchmark": ([(9, item)], "item_id long, text string")}
+    for name, (data, schema) in tables.items():
+        spark.createDataFrame(data, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert [r.doc_id for r in out] == [1] and len(out[0].ids) > 80
+    # This file names no decoder: tokens keep their own marks.
+    assert out[0].decoded.replace("</w>", "").replace(" ", "") == clean.replace(" ", "")
+
+
 def test_pipeline_keeps_documents_without_an_id(spark, tmp_path):
     rng = random.Random(4)
     a, b, c = (sentence(rng, 60) for _ in range(3))

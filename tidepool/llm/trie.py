@@ -174,8 +174,9 @@ def add_totals(work: Workspace, tree: DataFrame, paths: DataFrame, values: list[
     and the node above (``above``).
     """
     totals, sums = [f"total_{v}" for v in values], [f"sum_{v}" for v in values]
-    first = tree.where("depth = 0").select(F.col("conv_id").alias("top_conv_id"), F.lit(0).cast("long").alias("top_depth"))
-    left = tree.join(F.broadcast(first)).withColumns({t: F.lit(0).cast("long") for t in totals})
+    root = tree.where("depth = 0").first()
+    top = {"top_conv_id": root.conv_id if root else None, "top_depth": 0}
+    left = tree.withColumns({c: F.lit(v).cast("long") for c, v in (top | dict.fromkeys(totals, 0)).items()})
     columns, done, ready = left.columns, [], []
     while True:
         # At most one component for every task_rows rows is this large.
