@@ -35,14 +35,18 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates, in one row.
+    """Keep the first document of each group of near-duplicates, in one row:
+    of rows that share its doc_id, that with the smallest text.
 
     Only rows that share a doc_id are compared again, so the texts of all
     others stay where they are.
     """
     first = Workspace(spark, "distinct").keep(
         simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n")), "first")
-    return _only(docs, first.where("n = 1")).unionByName(_only(docs, first.where("n > 1")).dropDuplicates(["doc_id"]))
+    row = F.struct(*docs.columns)
+    repeated = _only(docs, first.where("n > 1")).groupBy("doc_id").agg(
+        F.min_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
+    return _only(docs, first.where("n = 1")).unionByName(repeated)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
