@@ -1,7 +1,11 @@
 """Replay, history, repair and incidents over small hand-written tables."""
 
 import datetime as dt
+import os
 
+import pytest
+
+from tests.conftest import data_root
 from tidepool.plans import archive, reports, stations
 from tidepool.sources.topics import MESSAGE_SCHEMA
 
@@ -91,3 +95,9 @@ def test_repair_starts_an_archive_that_has_nothing(spark, tmp_path):
     spark.createDataFrame([], "topic string, partition int, offset long, arrived_at timestamp").write.parquet(f"{tables}/record_arrivals.parquet")
     root = str(tmp_path / "report")
     assert [archive.repair_archive(spark, tables, root) for _ in range(2)] == [1, 0]
+
+
+@pytest.mark.parametrize("job", [reports.report_validation, reports.report_history_merge, reports.archive_bucket_crosstab])
+def test_reports_are_decoded_and_split_once(spark, job):
+    plan = job(spark, os.path.join(data_root(), "odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("makeValid()"), plan.count("split(")) == (1, 1), plan

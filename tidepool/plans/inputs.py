@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidepool.functions import reports as R
 from tidepool.functions.utf8 import decode_utf8
@@ -35,20 +35,23 @@ def report_records(spark: SparkSession, tables_dir: str, columns: list[str] | No
     return decoded_lines(df)
 
 
-def derived_per_record(spark: SparkSession, tables_dir: str, derive, with_tombstones: bool = False) -> DataFrame:
-    """One row per report record of ``partition``, ``offset`` and the columns
-    ``derive`` computes from the raw record (with its decoded ``line``).
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
 
-    Copies are whole-row equal, so what is derived from them is equal too:
-    the columns are computed where records are read and only they, with the
-    record key, go through the de-duplicating shuffle.
+    Spark copies an expression into every place that uses its column, filters
+    and branches included.  It doesn't look through ``inline``, so what is
+    costly to compute goes here.
     """
-    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE)
-    if not with_tombstones:
-        raw = raw.where(F.col("value").isNotNull())
-    key = ["topic", "partition", "offset"]
-    lines = raw.withColumn("line", decode_utf8(F.col("value")))
-    return lines.select(*key, *derive(lines)).distinct().drop("topic")
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def with_report_parts(records: DataFrame) -> DataFrame:
+    """Add ``line``, the decoded report, its ``fields`` and ``event_ms``, the
+    event time where it is valid."""
+    lines = compute_once(records, line=decode_utf8(F.col("value")))
+    parts = compute_once(lines, fields=R.split_fields(F.col("line")))
+    time = compute_once(parts, time_field=R.strip_label(F.get("fields", F.lit(R.EVENT_TIME_INDEX))))
+    return time.withColumn("event_ms", R.epoch_millis_field(F.col("time_field"))).drop("time_field")
 
 
 STRUCTURED_COLUMNS = ["report_id", "station", "status", "score", "note", "event_time", "extra"]

@@ -12,8 +12,8 @@ from tidepool.functions.utf8 import decode_utf8, is_wellformed_utf8
 from tidepool.operators import offsets as O
 from tidepool.operators.ordered import time_bucket, with_previous
 from tidepool.operators.records import decoded_lines, distinct_records
-from tidepool.plans.inputs import (REPORT_TOPIC_TABLE, derived_per_record, parsed_reports, report_records,
-                                   structured_reports)
+from tidepool.plans.inputs import (REPORT_TOPIC_TABLE, compute_once, parsed_reports, report_records, structured_reports,
+                                   with_report_parts)
 from tidepool.sources.archive import with_archive_entry
 from tidepool.sources.tables import read_table
 from tidepool.streaming.ranges import merge_ranges, offset_ranges, outside
@@ -74,23 +74,24 @@ def report_export_run_date(spark: SparkSession, tables_dir: str,
                        R.clean_terminated(F.col("line")).alias("line"))
 
 
-def validation_status(value: str = "value", line: str = "line"):
-    """First reason a report is unusable, or ``ok``."""
-    v, ln = F.col(value), F.col(line)
-    fields = R.split_fields(ln)
-    return (F.when(v.isNull(), F.lit("tombstone"))
-            .when(~is_wellformed_utf8(v), F.lit("invalid_utf8"))
-            .when(F.length(F.translate(ln, "\t", "")) == 0, F.lit("empty"))
-            .when(F.size(fields) < 6, F.lit("short"))
-            .when(R.epoch_millis_field(R.strip_label(F.get(fields, R.EVENT_TIME_INDEX))).isNull(),
-                  F.lit("bad_time"))
-            .otherwise(F.lit("ok")))
+def with_report_status(records: DataFrame) -> DataFrame:
+    """Add ``line``, the decoded report, and ``status``: the first reason
+    why it is unusable, or ``ok``."""
+    value, line = F.col("value"), F.col("line")
+    status = (F.when(value.isNull(), F.lit("tombstone"))
+              .when(~is_wellformed_utf8(value), F.lit("invalid_utf8"))
+              .when(F.length(F.translate(line, "\t", "")) == 0, F.lit("empty"))
+              .when(F.size("fields") < 6, F.lit("short"))
+              .when(F.col("event_ms").isNull(), F.lit("bad_time"))
+              .otherwise(F.lit("ok")))
+    return with_report_parts(records).withColumn("status", status).drop("fields", "event_ms")
 
 
 def report_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report record classified as ok or by its first fault."""
-    return derived_per_record(spark, tables_dir, lambda d: [validation_status().alias("status")],
-                              with_tombstones=True)
+    # Copies of a record are equal, so their status is too.
+    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE).select("topic", "partition", "offset", "value")
+    return with_report_status(raw).select("topic", "partition", "offset", "status").distinct().drop("topic")
 
 
 def report_structured(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,9 +275,12 @@ def report_dedup(spark: SparkSession, tables_dir: str, within_ms: int = 5_000) -
 
 def archive_bucket_crosstab(spark: SparkSession, tables_dir: str, arrival_zone: str = "+08:00") -> DataFrame:
     """Reports cross-counted by hourly arrival folder and event-date folder."""
-    buckets = derived_per_record(spark, tables_dir, lambda d: [
-        hour_bucket(F.col("timestamp"), arrival_zone).alias("arrival_bucket"),
-        R.event_date_bucket(F.col("line")).alias("event_bucket")])
+    raw = read_table(spark, tables_dir, REPORT_TOPIC_TABLE).where(F.col("value").isNotNull())
+    records = with_report_parts(raw.select("topic", "partition", "offset", "timestamp", "value")) \
+        .select("topic", "partition", "offset", "timestamp", "event_ms").distinct()
+    date = R.utc_date_of_millis(F.col("event_ms")).cast("string")
+    buckets = records.select(hour_bucket(F.col("timestamp"), arrival_zone).alias("arrival_bucket"),
+                             F.coalesce(date, F.lit(R.INVALID_BUCKET)).alias("event_bucket"))
     return buckets.groupBy("arrival_bucket", "event_bucket").agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -326,10 +330,10 @@ def report_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = stored.select(F.col("value").alias("line"), F.lit(True).alias("archived"), F.lit(False).alias("on_topic")).unionByName(
         kept.select(R.clean_separated(decode_utf8(F.col("value"))).alias("line"), F.lit(False).alias("archived"),
                     F.lit(True).alias("on_topic")))
-    field = lambda i, pattern: F.when(F.get(F.split("line", "\t"), F.lit(i)).rlike(pattern),
-                                      F.get(F.split("line", "\t"), F.lit(i)).try_cast("bigint"))
-    return (both.withColumn("line", F.rtrim("line", F.lit("\t\r\n")))
-            .groupBy("line").agg(F.max("archived").alias("archived"), F.max("on_topic").alias("on_topic"))
-            .withColumns({"report_id": field(0, r"\A[0-9]+\z"), "ms": field(5, r"\A[+-]?[0-9]+\z")})
+    lines = both.withColumn("line", F.rtrim("line", F.lit("\t\r\n"))).groupBy("line").agg(
+        F.max("archived").alias("archived"), F.max("on_topic").alias("on_topic"))
+    fields = compute_once(lines, fields=F.split("line", "\t"))
+    field = lambda i, pattern: F.when(F.get("fields", F.lit(i)).rlike(pattern), F.get("fields", F.lit(i)).try_cast("bigint"))
+    return (compute_once(fields, report_id=field(0, r"\A[0-9]+\z"), ms=field(5, r"\A[+-]?[0-9]+\z"))
             .where(F.col("report_id").isNotNull() & F.col("ms").between(-62135596800000, 253402300799999))
             .select("line", "report_id", F.timestamp_millis("ms").alias("event_time"), "archived", "on_topic"))

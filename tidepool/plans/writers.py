@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions import reports as R
 from tidepool.operators.records import decode_status, distinct_records
 from tidepool.plans.inputs import LINE_TOPIC_TABLE, REPORT_TOPIC_TABLE, report_records
-from tidepool.plans.reports import archive_rows, event_date_rows, validation_status
+from tidepool.plans.reports import archive_rows, event_date_rows, with_report_status
 from tidepool.sources.tables import read_table
 from tidepool.sources.text_files import MAX_FILE_BYTES, write_lines
 
@@ -33,10 +33,9 @@ def split_decodable(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def split_valid_reports(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(ok, quarantine)`` of report records by ``validation_status``; the
+    """``(ok, quarantine)`` of report records by ``with_report_status``; the
     quarantine keeps raw value, envelope and status."""
-    from tidepool.functions.utf8 import decode_utf8
-    marked = records.withColumn("line", decode_utf8(F.col("value"))).withColumn("status", validation_status())
+    marked = with_report_status(records)
     return (marked.where(F.col("status") == "ok").drop("status"),
             marked.where(F.col("status") != "ok").drop("line"))
 

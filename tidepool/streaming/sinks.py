@@ -108,14 +108,13 @@ def quarantine_batch(path: str, reports: bool = False, roll_s: float = 0, ordere
     bad time).  Put it on a job's raw tap.  ``roll_s`` and ``ordered`` are
     those of :func:`archive_batch`.
     """
-    from tidepool.functions.utf8 import decode_utf8
     from tidepool.operators.records import decode_status
-    from tidepool.plans.reports import validation_status
+    from tidepool.plans.reports import with_report_status
 
     def mark(df: DataFrame) -> DataFrame:
         raw = df.select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
         if reports:
-            return raw.withColumn("line", decode_utf8(F.col("value"))).withColumn("status", validation_status()).drop("line")
+            return with_report_status(raw).drop("line")
         return raw.withColumn("status", decode_status("value"))
 
     folder = OnceFolder(path, lambda new, to: new.write.partitionBy("status").parquet(to), roll_s, MAX_FILE_BYTES, ordered)
