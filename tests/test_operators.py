@@ -111,6 +111,18 @@ def test_latest_seen_covers_all_partitions(spark):
     assert got == {(p, o): max((t.replace(tzinfo=None) for _, _, t, b in rows if b < a), default=None) for p, o, _, a in rows}
 
 
+def test_lag_adds_up_buckets_of_offsets(spark):
+    from tidepool.operators.offsets import consumer_lag
+    offsets = {("t", 0): [o for o in range(3, 100) if o % 7], ("t", 1): [5], ("u", 0): []}
+    commits = [("g", "t", 0, 50), ("h", "t", 0, 3), ("g", "t", 1, 9), ("i", "t", 0, 99), ("g", "u", 0, 4)]
+    records = spark.createDataFrame([(t, p, o) for (t, p), found in offsets.items() for o in found], "topic string, partition int, offset long")
+    latest = spark.createDataFrame(commits, "group_id string, topic string, partition int, offset long")
+    got = {tuple(r) for r in consumer_lag(latest, records, width=8).collect()}
+    end = {k: max(found, default=None) for k, found in offsets.items()}
+    assert got == {(g, t, p, o, e, e - o, sum(x >= o for x in offsets[t, p]))
+                   for g, t, p, o in commits for e in [o if end[t, p] is None else end[t, p] + 1]}
+
+
 def test_report_dedup_equals_brute_force(spark, tmp_path):
     from tidepool.plans.reports import report_dedup
     from tidepool.sources.topics import MESSAGE_SCHEMA

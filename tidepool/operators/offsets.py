@@ -38,20 +38,23 @@ def from_resume(records: DataFrame, resume: DataFrame, before: bool = False) ->
     return joined.where(cond).drop("resume_offset")
 
 
-def consumer_lag(latest: DataFrame, records: DataFrame) -> DataFrame:
+def consumer_lag(latest: DataFrame, records: DataFrame, width: int = 1 << 16) -> DataFrame:
     """Lag of each latest commit behind its partition's log end.
 
     ``records`` holds one row per record (``topic, partition, offset``).
-    Records meet the latest commits of their partition in one join (the
-    commit table holds one row per group and partition, so adaptive
-    execution broadcasts it when small) and a single partial aggregation
-    gives both the log end and the pending count; each record is seen once
-    per group reading its partition.
+    They are counted per bucket of offsets first.  A group then adds up the
+    buckets above its commit, and only records of the bucket that holds the
+    commit are compared with it one by one.
     """
-    c = latest.select(*GROUP_KEY, F.col("offset").alias("committed_offset"))
-    per = (records.select("topic", "partition", "offset").join(c, ["topic", "partition"])
-           .groupBy(*GROUP_KEY).agg((F.max("offset") + 1).alias("end"),
-                                    F.count_if(F.col("offset") >= F.col("committed_offset")).alias("pending")))
+    key = ["topic", "partition"]
+    c = latest.select(*GROUP_KEY, F.col("offset").alias("committed_offset"), offset_bucket("offset", width).alias("own"))
+    placed = records.select(*key, "offset", offset_bucket("offset", width).alias("bucket"))
+    buckets = placed.groupBy(*key, "bucket").agg(F.max("offset").alias("last"), F.count("*").alias("n"))
+    above = buckets.join(c, key).groupBy(*GROUP_KEY).agg(
+        (F.max("last") + 1).alias("end"), F.sum(F.when(F.col("bucket") > F.col("own"), F.col("n")).otherwise(0)).alias("above"))
+    near = placed.join(c.withColumnRenamed("own", "bucket"), [*key, "bucket"]).where("offset >= committed_offset") \
+        .groupBy(*GROUP_KEY).agg(F.count("*").alias("near"))
+    per = above.join(near, GROUP_KEY, "left").withColumn("pending", F.col("above") + F.coalesce("near", F.lit(0)))
     out = c.join(per, GROUP_KEY, "left")
     log_end = F.coalesce(F.col("end"), F.col("committed_offset"))
     return out.select(*GROUP_KEY, "committed_offset", log_end.alias("log_end_offset"),
