@@ -43,8 +43,8 @@ def source_options(spark, args: argparse.Namespace, client: dict[str, str]) -> d
     options = kafka_source_options(args.brokers, args.topic, args.start, extra=client)
     if not getattr(args, "commits", None):
         return options
-    return jobs.resume_options(options, sinks.Commits(spark, args.commits, args.group), args.topic,
-                               lambda: topic_partitions(spark, options))
+    return jobs.continue_options(options, sinks.Commits(spark, args.commits, args.group), args.topic,
+                                 lambda: topic_partitions(spark, options))
 
 
 def serve(spark, queries, archives=()) -> None:

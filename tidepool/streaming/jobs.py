@@ -249,17 +249,26 @@ def _offsets_json(known: dict[int, int], topic: str, partitions: list[int]) -> s
     return json.dumps({topic: {str(p): known.get(p, -1) for p in partitions}})
 
 
-def resume_options(base: dict[str, str], commits: S.Commits, topic: str,
-                   partitions: Callable[[], list[int]]) -> dict[str, str]:
+def _starting_at(base: dict[str, str], offsets: str) -> dict[str, str]:
+    return {k: v for k, v in base.items() if not k.startswith("starting")} | {"startingOffsets": offsets}
+
+
+def resume_options(base: dict[str, str], commits: DataFrame, group_id: str, topic: str,
+                   partitions: list[int]) -> dict[str, str]:
     """Kafka source options that restart a stopped consumer group from its
-    latest committed offsets; ``base`` if it has none.
+    latest offsets in a table of commits.
 
     The source wants a start for every partition of the topic, so
-    ``partitions`` must give all of them, not only those with commits; the
+    ``partitions`` must name all of them, not only those with commits; the
     others start at the latest offset.  A fresh checkpoint takes these
     offsets; a restarted query keeps following its own checkpoint."""
+    from tidepool.operators.offsets import resume_offsets
+    return _starting_at(base, starting_offsets(resume_offsets(commits, group_id, topic), topic, partitions))
+
+
+def continue_options(base: dict[str, str], commits: S.Commits, topic: str,
+                     partitions: Callable[[], list[int]]) -> dict[str, str]:
+    """As :func:`resume_options`, for a group that keeps its newest commits
+    at hand; ``base`` if it has none on this topic."""
     known = {p: offset for t, p, offset in commits.latest()["offsets"] if t == topic}
-    if not known:
-        return base
-    start = {"startingOffsets": _offsets_json(known, topic, partitions())}
-    return {k: v for k, v in base.items() if not k.startswith("starting")} | start
+    return _starting_at(base, _offsets_json(known, topic, partitions())) if known else base
