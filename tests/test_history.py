@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -40,6 +41,31 @@ def test_incidents_end_at_the_next_good_report(spark, tmp_path):
         ("s", ms(1, 5), ms(4), ms(4), 2), ("s", ms(6, 1), ms(8), None, 2), ("t", ms(0, 59), ms(0, 59), ms(1), 1)]
 
 
+def test_incidents_of_a_busy_station_are_found_in_one_pass(spark, tmp_path, capsys):
+    draw = random.Random(3)
+    events = [(draw.choice("aab"), draw.choice(["ok", "fail", "fail", "FAIL"]), ms(1) + draw.randrange(3_000) * 2_000) for _ in range(3_000)]
+    events += [("a", "fail", ms(20) + i * 1_000) for i in range(2_000)] + [("a", "ok", ms(22))]
+    want = []
+    for station in "ab":
+        run = []
+        for t, good in sorted((t, s == "ok") for name, s, t in events if name == station) + [(None, True)]:
+            if not good:
+                run.append(t)
+            elif run:
+                want.append((station, run[0], run[-1], t, len(run)))
+                run = []
+    rows = [(0, i, f"id:{i}\tstation:{s}\t{status}\t1\tn\ttime:{t}", 9) for i, (s, status, t) in enumerate(events)]
+    got = stations.station_incidents(spark, messages(spark, tmp_path, rows))
+    key = lambda t: None if t is None else round(t.timestamp() * 1000)
+    assert sorted((r.station, key(r.started_at), key(r.last_failure_at), key(r.recovered_at) or 0, r.failures) for r in got.collect()) == sorted(
+        (s, a, b, c or 0, n) for s, a, b, c, n in want)
+    # A frame that reaches to the last row is summed up anew for every row.
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_history_holds_every_usable_line_once(spark, tmp_path):
     tables = messages(spark, tmp_path, [(0, 1, "id:1\ts\tok\t1\tn\ttime:5", 1), (0, 2, "id:2\ts\tok\t1\tn\ttime:+7\t\r\n", 1),
                                         (0, 3, "id:x\ts\tok\t1\tn\t5", 1), (0, 4, "99999999999999999999\ts\tok\t1\tn\t5", 1)])
