@@ -3,6 +3,7 @@ with bucket sizes small enough that every cross-bucket path runs."""
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -169,3 +170,20 @@ def test_resume_options(spark):
         "group_id string, topic string, partition int, offset long, checkpoint_id long, committed_at timestamp, metadata string")
     opts = resume_options({"subscribe": "t"}, commits, "g", "t", [0, 1])
     assert opts == {"subscribe": "t", "startingOffsets": '{"t": {"0": 7, "1": -1}}'}
+
+
+def test_word_counts_take_more_tasks_for_more_text(spark, tmp_path, capsys):
+    from tidepool.plans import words
+    # 48 MB of text that takes little room when stored; each record comes twice.
+    rows = spark.range(96).select(
+        F.lit(None).cast("binary").alias("key"), F.concat(F.lit("a b "), F.repeat(F.lit("c"), 1 << 19)).cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.lit(T0).alias("timestamp"), F.lit(0).alias("timestampType"))
+    rows.union(rows).write.parquet(f"{tmp_path}/line_messages.parquet")
+    counts = words.topic_word_count_sliding(spark, str(tmp_path))
+    got = sorted((r.window_start.timestamp() - T0.timestamp(), r.word[:2], r["count"]) for r in counts.collect())
+    assert got == [(s, w, 96) for s in (-1, 0) for w in ("a", "b", "cc")]
+    capsys.readouterr()
+    counts.explain()
+    tasks = re.search(r"Exchange hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L, (\d+)\)", capsys.readouterr().out)
+    assert tasks and int(tasks[1]) == 13

@@ -33,6 +33,23 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None,
     return df.select(*keep).distinct()
 
 
+def spread_by_text(df: DataFrame, table: DataFrame | None = None, task_bytes: int = 8 << 20) -> DataFrame:
+    """Deal records by their key to tasks that hold about ``task_bytes`` of
+    values each.
+
+    For records that are split into words and counted.  Spark sizes a task by
+    the bytes that it reads, but there each word becomes a row, or one per
+    window, and the task's counts need many times the memory of its text.
+    With more text there are more tasks, not larger ones.  The values' size is
+    summed up first, in a pass over that column of ``table``, the stored
+    records (``df`` itself by default).  A ``distinct_records`` that follows
+    keeps this partitioning.
+    """
+    size = (df if table is None else table).agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    tasks = max(-(-size // task_bytes), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks, *RECORD_KEY)
+
+
 def decoded_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the value decoded as UTF-8 (invalid sequences become U+FFFD)."""
     return df.withColumn(line_col, decode_utf8(F.col("value")))

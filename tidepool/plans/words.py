@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tidepool.functions.text import render_compact, render_named, split_whitespace
 from tidepool.functions import reports as R
 from tidepool.functions.timefmt import floor_time
-from tidepool.operators.records import NO_TIMESTAMP
+from tidepool.operators.records import NO_TIMESTAMP, spread_by_text, timed
 from tidepool.operators.sessions import slice_sessions
 from tidepool.operators.tokens import explode_tokens
 from tidepool.operators.topk import top_k
 from tidepool.operators.watermarks import with_latest_seen
 from tidepool.operators.windows import windowed_counts
-from tidepool.plans.inputs import line_records, report_records, timed_line_records
+from tidepool.plans.inputs import LINE_TOPIC_TABLE, line_records, report_records, timed_line_records
 from tidepool.sources.tables import read_table
 
 MINUTE_US = 60_000_000
@@ -31,7 +31,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tokens(spark: SparkSession, tables_dir: str, timed_only: bool = False) -> DataFrame:
-    recs = timed_line_records(spark, tables_dir) if timed_only else line_records(spark, tables_dir, ["value"])
+    recs = timed_line_records(spark, tables_dir) if timed_only else line_records(spark, tables_dir, ["value"], to_count=True)
     keep = ["timestamp"] if timed_only else []
     return explode_tokens(recs, keep=keep)
 
@@ -205,7 +205,7 @@ def _arrived_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lacks arrived at its own timestamp."""
     arrivals = (read_table(spark, tables_dir, "record_arrivals").where("topic = 'lines.raw'")
                 .groupBy("partition", "offset").agg(F.min("arrived_at").alias("arrived_at")))
-    records = timed_line_records(spark, tables_dir).join(arrivals, ["partition", "offset"], "left")
+    records = line_records(spark, tables_dir).transform(timed).join(arrivals, ["partition", "offset"], "left")
     return with_latest_seen(records.withColumn("arrived_at", F.coalesce("arrived_at", "timestamp")))
 
 
@@ -225,6 +225,7 @@ def event_time_word_count(spark: SparkSession, tables_dir: str, size_s: int = 2,
     watermark = F.unix_micros("latest_seen") - delay_s * 1_000_000
     flagged = _arrived_lines(spark, tables_dir).withColumn("window_start", start).withColumn(
         "late", F.coalesce(F.unix_micros("window_start") + win_us <= watermark, F.lit(False)))
+    flagged = spread_by_text(flagged, read_table(spark, tables_dir, LINE_TOPIC_TABLE))
     toks = explode_tokens(flagged, keep=["window_start", "late"])
     out = toks.groupBy("window_start", "word").agg(
         F.count_if(~F.col("late")).alias("count"), F.count_if(F.col("late")).alias("dropped_late"))
