@@ -12,6 +12,8 @@ from tidepool.operators.ordered import offset_bucket, with_previous
 from tidepool.operators.sessions import slice_sessions
 from tidepool.operators.topk import top_k
 from tidepool.operators.watermarks import with_latest_seen, with_watermark_before
+from tidepool.operators.windows import windowed_counts
+from tidepool.functions.timefmt import MINUTE_US, floor_time
 
 T0 = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
 
@@ -187,3 +189,44 @@ def test_word_counts_take_more_tasks_for_more_text(spark, tmp_path, capsys):
     counts.explain()
     tasks = re.search(r"Exchange hashpartitioning\(topic#\d+, partition#\d+, offset#\d+L, (\d+)\)", capsys.readouterr().out)
     assert tasks and int(tasks[1]) == 13
+
+
+def _write_lines(spark, folder, rows):
+    """A line topic of (offset, value, timestamp, timestampType); each record comes twice."""
+    df = spark.createDataFrame(rows, "offset long, value string, timestamp timestamp, timestampType int").select(
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), F.lit("t").alias("topic"),
+        F.lit(0).alias("partition"), "offset", "timestamp", "timestampType")
+    df.union(df).write.parquet(f"{folder}/line_messages.parquet")
+
+
+def _counted_in_place(counts, capsys):
+    """Whether a task's counts per minute and word are merged without an exchange."""
+    capsys.readouterr()
+    counts.explain()
+    return bool(re.search(r"HashAggregate\(keys=\[minute#.*\n\W*HashAggregate\(keys=\[minute#", capsys.readouterr().out))
+
+
+def test_windows_counted_by_minute_equal_plain_windows(spark):
+    rnd = random.Random(13)
+    times = [T0 + dt.timedelta(milliseconds=rnd.choice([rnd.randint(-200_000, 200_000), 60_000 * rnd.randint(-3, 3) + rnd.randint(-2100, 2100)]))
+             for _ in range(600)]
+    rows = [(t, rnd.choice(["a", "b", "", None]), rnd.randint(1, 9)) for t in [*times, T0, T0 - dt.timedelta(microseconds=1), None]]
+    df = spark.createDataFrame(rows, "ts timestamp, word string, n int").withColumn("minute", floor_time(F.col("ts"), MINUTE_US))
+    dealt = df.repartition(5, "minute")
+    for size, slide in [(2, 1), (2, 2), (30, 10), (60, 20), (60, 60), (0.5, 0.25)]:
+        for weight in (None, "n"):
+            want = windowed_counts(df, "ts", "word", size, slide, weight_col=weight).collect()
+            got = windowed_counts(dealt, "ts", "word", size, slide, weight_col=weight, minute_col="minute").collect()
+            assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_sliding_word_counts_stay_where_their_minute_is(spark, tmp_path, capsys):
+    from tidepool.plans import words
+    at = [0.5, 30, 59.2, 60, 61.5]
+    _write_lines(spark, tmp_path, [(i, "a b a", T0 + dt.timedelta(seconds=s), 0) for i, s in enumerate(at)]
+                 + [(8, None, T0, 0), (9, "a", T0 - dt.timedelta(days=9), -1)])
+    counts = words.topic_word_count_sliding(spark, str(tmp_path))
+    got = {(r.window_start.timestamp() - T0.timestamp(), r.word): r["count"] for r in counts.collect()}
+    starts = {-1: 1, 0: 1, 29: 1, 30: 1, 58: 1, 59: 2, 60: 2, 61: 1}
+    assert got == {(s, w): n * k for s, n in starts.items() for w, k in (("a", 2), ("b", 1))}
+    assert _counted_in_place(counts, capsys)

topic_word_count_sliding: count words where their minute's lines are

Symptom: the job shuffled about ten times the size of the stored lines. Nearly
every word went through the network once per window.
Evidence: over 560,000 lines (23 MB stored), 226 MB were shuffled: 41 MB of
lines to drop repeated records, then 185 MB of counts. Lines were dealt by
record key, so each window's words lay scattered over all tasks.
Fix: timed lines are dealt by the minute of their timestamp, and windows within
a minute are counted right there. Only windows that reach into the next minute
still exchange counts. Tasks get less text, as they now hold counts before and
after merging. If one minute has more than 4 MB of text, lines are dealt by key
and counts are exchanged as before. The other timed word counts share this
dealing; their costs were not measured for this change.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 520 -> 454 s, shuffle 2.75 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.70 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 310 -> 256 MB; at 6 GB of input CPU 2256 -> 1507 s, shuffle 16.76 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 4.23 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 310 -> 285 MB; with hot keys, at 1 GB of input CPU 554 -> 439 s, shuffle 2.75 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.70 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 310 -> 256 MB.

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tidepool.functions.timefmt import MINUTE_US, floor_time
 from tidepool.functions.utf8 import decode_utf8, is_wellformed_utf8
 
 RECORD_KEY = ["topic", "partition", "offset"]
 
+# Column with the minute of a record's timestamp, where records are dealt by it.
+MINUTE = "minute"
+
 # timestampType of a record that carries no timestamp.
 NO_TIMESTAMP = -1
 
@@ -26,16 +30,18 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None,
     de-duplicates within each task before the exchange (copies cost no
     network), and filters on kept columns (a non-null value, a timestamp
     type) are pushed below it into the Parquet scan.  The exchange hashes
-    the whole record, so a hot topic partition still spreads evenly.
+    the whole record, so a hot topic partition still spreads evenly.  The
+    ``minute`` that records were dealt by is kept too.
     """
     key = key or RECORD_KEY
-    keep = list(dict.fromkeys(key + ([c for c in df.columns if c not in key] if columns is None else columns)))
+    dealt_by = [MINUTE] if MINUTE in df.columns else []
+    keep = list(dict.fromkeys(key + ([c for c in df.columns if c not in key] if columns is None else columns) + dealt_by))
     return df.select(*keep).distinct()
 
 
 def spread_by_text(df: DataFrame, table: DataFrame | None = None, task_bytes: int = 8 << 20) -> DataFrame:
-    """Deal records by their key to tasks that hold about ``task_bytes`` of
-    values each.
+    """Deal records to tasks that hold at most about ``task_bytes`` of values
+    each.
 
     For records that are split into words and counted.  Spark sizes a task by
     the bytes that it reads, but there each word becomes a row, or one per
@@ -44,10 +50,28 @@ def spread_by_text(df: DataFrame, table: DataFrame | None = None, task_bytes: in
     summed up first, in a pass over that column of ``table``, the stored
     records (``df`` itself by default).  A ``distinct_records`` that follows
     keeps this partitioning.
+
+    Stored records that are counted by time (see ``timed``) are dealt by the
+    minute of their timestamp, which becomes the column ``minute``.  Counts
+    grouped by it need no further exchange.  As a task then holds them twice,
+    before and after they are merged, it gets a quarter of the text.  Other
+    records, and all if one minute alone would fill half a task, are dealt by
+    their key.
     """
-    size = (df if table is None else table).agg(F.sum(F.octet_length("value"))).first()[0] or 0
-    tasks = max(-(-size // task_bytes), df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(tasks, *RECORD_KEY)
+    length = F.octet_length("value")
+    if table is None and {"timestamp", "timestampType"} <= set(df.columns):
+        df = df.withColumn(MINUTE, floor_time(F.col("timestamp"), MINUTE_US))
+        minutes = timed(df).groupBy(MINUTE).agg(F.sum(length).alias("size"))
+        size, busiest = (n or 0 for n in minutes.agg(F.sum("size"), F.max("size")).first())
+        if busiest <= task_bytes // 2:
+            return df.repartition(_tasks(df, size, task_bytes // 4), MINUTE)
+    else:
+        size = (df if table is None else table).agg(F.sum(length)).first()[0] or 0
+    return df.repartition(_tasks(df, size, task_bytes), *RECORD_KEY)
+
+
+def _tasks(df: DataFrame, size: int, task_bytes: int) -> int:
+    return max(-(-size // task_bytes), df.sparkSession.sparkContext.defaultParallelism)
 
 
 def decoded_lines(df: DataFrame, line_col: str = "line") -> DataFrame:

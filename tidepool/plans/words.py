@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidepool.functions.text import render_compact, render_named, split_whitespace
 from tidepool.functions import reports as R
-from tidepool.functions.timefmt import floor_time
-from tidepool.operators.records import NO_TIMESTAMP, spread_by_text, timed
+from tidepool.functions.timefmt import MINUTE_US, floor_time
+from tidepool.operators.records import MINUTE, NO_TIMESTAMP, spread_by_text, timed
 from tidepool.operators.sessions import slice_sessions
 from tidepool.operators.tokens import explode_tokens
 from tidepool.operators.topk import top_k
@@ -19,7 +19,6 @@ from tidepool.operators.windows import windowed_counts
 from tidepool.plans.inputs import LINE_TOPIC_TABLE, line_records, report_records, timed_line_records
 from tidepool.sources.tables import read_table
 
-MINUTE_US = 60_000_000
 HOUR_US = 3_600_000_000
 
 
@@ -32,7 +31,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _tokens(spark: SparkSession, tables_dir: str, timed_only: bool = False) -> DataFrame:
     recs = timed_line_records(spark, tables_dir) if timed_only else line_records(spark, tables_dir, ["value"], to_count=True)
-    keep = ["timestamp"] if timed_only else []
+    keep = ["timestamp", MINUTE] if timed_only else []
     return explode_tokens(recs, keep=keep)
 
 
@@ -70,7 +69,7 @@ def topic_word_count_2s(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_word_count_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts in 2 s windows sliding every second, as named messages."""
-    counts = windowed_counts(_tokens(spark, tables_dir, True), "timestamp", "word", 2, 1)
+    counts = windowed_counts(_tokens(spark, tables_dir, True), "timestamp", "word", 2, 1, minute_col=MINUTE)
     return counts.withColumn("message", render_named("word", "count"))
 
 
