@@ -230,3 +230,13 @@ def test_sliding_word_counts_stay_where_their_minute_is(spark, tmp_path, capsys)
     starts = {-1: 1, 0: 1, 29: 1, 30: 1, 58: 1, 59: 2, 60: 2, 61: 1}
     assert got == {(s, w): n * k for s, n in starts.items() for w, k in (("a", 2), ("b", 1))}
     assert _counted_in_place(counts, capsys)
+
+
+def test_tumbling_word_counts_stay_where_their_minute_is(spark, tmp_path, capsys):
+    from tidepool.plans import words
+    _write_lines(spark, tmp_path, [(i, "a b a", T0 + dt.timedelta(seconds=s), 0) for i, s in enumerate([0, 1.9, 2, 59.9, 60])]
+                 + [(8, None, T0, 0), (9, "a", T0 - dt.timedelta(days=9), -1)])
+    counts = words.topic_word_count_2s(spark, str(tmp_path))
+    got = {(r.window_start.timestamp() - T0.timestamp(), r.word): r["count"] for r in counts.collect()}
+    assert got == {(s, w): n * k for s, n in {0: 2, 2: 1, 58: 1, 60: 1}.items() for w, k in (("a", 2), ("b", 1))}
+    assert _counted_in_place(counts, capsys)

topic_word_count_2s: count words where their minute's lines are

Symptom: the job shuffled about six times the size of the stored lines.
Evidence: over 560,000 lines (23 MB stored), 134 MB were shuffled when lines
were dealt by record key: 41 MB of lines to drop repeated records, then 93 MB
of counts, almost one row per word.
Fix: a 2-second window never reaches into the next minute, so its words are
counted in the task that holds its minute's lines, and the exchange of counts
is gone. The lines' dealing by minute, from the preceding commit, is part of
these figures. Lines with a minute of more than 4 MB of text still exchange counts.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 347 -> 321 s, shuffle 1.56 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 235 -> 164 MB; at 6 GB of input CPU 1266 -> 990 s, shuffle 9.51 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.79 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 368 -> 336 s, shuffle 1.56 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 235 -> 164 MB.

@@ -63,7 +63,7 @@ def normalized_word_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_word_count_2s(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts in 2 s tumbling windows of record time, as compact messages."""
-    counts = windowed_counts(_tokens(spark, tables_dir, True), "timestamp", "word", 2)
+    counts = windowed_counts(_tokens(spark, tables_dir, True), "timestamp", "word", 2, minute_col=MINUTE)
     return counts.withColumn("message", render_compact("word", "count"))
 
 
