@@ -240,3 +240,18 @@ def test_tumbling_word_counts_stay_where_their_minute_is(spark, tmp_path, capsys
     got = {(r.window_start.timestamp() - T0.timestamp(), r.word): r["count"] for r in counts.collect()}
     assert got == {(s, w): n * k for s, n in {0: 2, 2: 1, 58: 1, 60: 1}.items() for w, k in (("a", 2), ("b", 1))}
     assert _counted_in_place(counts, capsys)
+
+
+def test_bursts_exchange_minute_counts_once(spark, tmp_path, capsys):
+    from tidepool.plans import words
+    # Per minute, how often the line "a" and the line "b" come; None is a line without a time.
+    times = {0: (20, 4), 1: (99, 20), 2: (500, 21), 4: (20, 19), None: (30, 30)}
+    lines = [(None if m is None else T0 + dt.timedelta(seconds=60 * m + i % 60), w)
+             for m, n in times.items() for w, k in zip("ab", n) for i in range(k)]
+    _write_lines(spark, tmp_path, [(i, w, t, 0) for i, (t, w) in enumerate(lines)])
+    bursts = words.word_burst_detection(spark, str(tmp_path))
+    capsys.readouterr()
+    bursts.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*word#", capsys.readouterr().out)) == 1
+    got = {((r.window_start.timestamp() - T0.timestamp()) / 60, r.word, r["count"], r.prev_count) for r in bursts.collect()}
+    assert got == {(0, "a", 20, 0), (1, "b", 20, 4), (2, "a", 500, 99), (4, "a", 20, 0)}

word_burst_detection: exchange minute counts once, by word

Symptom: the job shuffled about eight times the size of the stored lines, for a
result of a few thousand rows.
Evidence: over 560,000 lines (23 MB stored), 177 MB were written to shuffles and
229 MB read when lines were dealt by record key: 41 MB of lines, 52 MB of counts
per minute, then these counts twice more (84 MB) to pair each minute with the
one before.
Fix: words are counted in the task that holds their minute's lines. The counts
are then exchanged once, by word, and a window over each word's minutes looks up
the minute before. The lines' dealing by minute, from an earlier commit, is part
of these figures.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 331 -> 251 s, shuffle 1.49 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 145 MB; at 6 GB of input CPU 1114 -> 693 s, shuffle 7.36 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.79 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 285 -> 265 s, shuffle 1.49 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.46 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 268 -> 145 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from tidepool.functions.text import render_compact, render_named, split_whitespace
 from tidepool.functions import reports as R
@@ -81,8 +81,12 @@ def socket_word_count_5s(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("rendered", render_compact("word", "count"))
 
 
-def _minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    toks = _tokens(spark, tables_dir, True).withColumn("window_start", floor_time(F.col("timestamp"), MINUTE_US))
+def _minute_counts(spark: SparkSession, tables_dir: str, in_place: bool = False) -> DataFrame:
+    """How often each word occurs per minute; if ``in_place``, counted where
+    the minute's lines are.  Ranking or folding the counts in that same task
+    would add to its memory, so jobs that do this exchange them first."""
+    minute = F.col(MINUTE) if in_place else floor_time(F.col("timestamp"), MINUTE_US)
+    toks = _tokens(spark, tables_dir, True).withColumn("window_start", minute)
     return toks.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -137,17 +141,16 @@ def word_burst_detection(spark: SparkSession, tables_dir: str, factor: int = 5,
     """Words whose minute count is at least ``min_count`` and ``factor``
     times the previous minute's.
 
-    Each minute's counts are paired with the previous minute's by a second
-    aggregation over (minute, word) instead of a join.
+    Minutes are counted where their lines are.  The counts are exchanged once,
+    by word, and there each looks up the minute before.  A word has at most one
+    count per minute, however frequent it is.
     """
-    counts = _minute_counts(spark, tables_dir)
-    shifted = counts.select((F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_start"),
-                            "word", F.lit(0).cast("long").alias("count"), F.col("count").alias("prev_count"))
-    both = counts.withColumn("prev_count", F.lit(0).cast("long")).unionByName(shifted)
-    paired = both.groupBy("window_start", "word").agg(F.sum("count").alias("count"),
-                                                      F.sum("prev_count").alias("prev_count"))
-    return (paired.where((F.col("count") >= min_count) & (F.col("count") >= factor * F.col("prev_count")))
-            .select("window_start", "word", F.col("count").cast("long"), F.col("prev_count").cast("long")))
+    seconds = F.unix_seconds("window_start")
+    minute_before = Window.partitionBy("word").orderBy(seconds).rangeBetween(-60, -60)
+    counts = _minute_counts(spark, tables_dir, in_place=True).withColumn(
+        "prev_count", F.coalesce(F.sum("count").over(minute_before), F.lit(0)))
+    return (counts.where((F.col("count") >= min_count) & (F.col("count") >= factor * F.col("prev_count")))
+            .select("window_start", "word", "count", "prev_count"))
 
 
 def word_ewma_trend(spark: SparkSession, tables_dir: str, alpha: float = 0.3) -> DataFrame:
