@@ -255,3 +255,19 @@ def test_bursts_exchange_minute_counts_once(spark, tmp_path, capsys):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*word#", capsys.readouterr().out)) == 1
     got = {((r.window_start.timestamp() - T0.timestamp()) / 60, r.word, r["count"], r.prev_count) for r in bursts.collect()}
     assert got == {(0, "a", 20, 0), (1, "b", 20, 4), (2, "a", 500, 99), (4, "a", 20, 0)}
+
+
+def test_crowded_minutes_are_split_between_tasks(spark, tmp_path, capsys):
+    from tidepool.plans import words
+    # Each of four minutes has 6 MB of text that takes little room when stored.
+    rows = spark.range(48).select(
+        F.lit(None).cast("binary").alias("key"), F.concat(F.lit("a b "), F.repeat(F.lit("c"), 1 << 19)).cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.lit(int(T0.timestamp())) + F.col("id") % 4 * 60).alias("timestamp"), F.lit(0).alias("timestampType"))
+    rows.write.parquet(f"{tmp_path}/line_messages.parquet")
+    counts = words.topic_word_count_sliding(spark, str(tmp_path))
+    capsys.readouterr()
+    counts.explain()
+    assert re.search(r"Exchange rangepartitioning\(minute#\d+ ASC NULLS FIRST, topic#\d+ .*, 13\)", capsys.readouterr().out)
+    got = sorted((r.window_start.timestamp() - T0.timestamp(), r.word[:2], r["count"]) for r in counts.collect())
+    assert got == [(60 * m + s, w, 12) for m in range(4) for s in (-1, 0) for w in ("a", "b", "cc")]

topic_word_count_sliding: keep lines in time order when a minute is crowded

Symptom: a single minute with more than 4 MB of text sent the whole topic back
to tasks dealt by record key, where a window's words lie scattered.
Evidence: with a fifth of 560,000 lines moved into one minute, 194 MB were
shuffled, and 243 MB was the most execution memory of a task (Spark's event log,
6 local cores).
Fix: such a topic is dealt in ranges of time, and the crowded minute is split
between tasks. Counts are still exchanged, but most of a window's words have met
before. A topic that mostly comes from one minute is still dealt by key.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 520 -> 454 s, shuffle 2.75 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.70 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 310 -> 256 MB; at 6 GB of input CPU 2256 -> 1507 s, shuffle 16.76 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 4.23 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 310 -> 285 MB; with hot keys, at 1 GB of input CPU 554 -> 439 s, shuffle 2.75 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.70 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 310 -> 256 MB.

@@ -54,17 +54,23 @@ def spread_by_text(df: DataFrame, table: DataFrame | None = None, task_bytes: in
     Stored records that are counted by time (see ``timed``) are dealt by the
     minute of their timestamp, which becomes the column ``minute``.  Counts
     grouped by it need no further exchange.  As a task then holds them twice,
-    before and after they are merged, it gets a quarter of the text.  Other
-    records, and all if one minute alone would fill half a task, are dealt by
-    their key.
+    before and after they are merged, it gets a quarter of the text.
+
+    A minute that would fill half a task alone is split: tasks get ranges of
+    time with equally many records.  Counts are exchanged then, but most of a
+    window's words have met before.  Other records, and those that mostly come
+    from a single minute, are dealt by their key.
     """
     length = F.octet_length("value")
     if table is None and {"timestamp", "timestampType"} <= set(df.columns):
         df = df.withColumn(MINUTE, floor_time(F.col("timestamp"), MINUTE_US))
         minutes = timed(df).groupBy(MINUTE).agg(F.sum(length).alias("size"))
         size, busiest = (n or 0 for n in minutes.agg(F.sum("size"), F.max("size")).first())
+        tasks = _tasks(df, size, task_bytes // 4)
         if busiest <= task_bytes // 2:
-            return df.repartition(_tasks(df, size, task_bytes // 4), MINUTE)
+            return df.repartition(tasks, MINUTE)
+        if busiest <= size // 2:
+            return df.repartitionByRange(tasks, MINUTE, *RECORD_KEY)
     else:
         size = (df if table is None else table).agg(F.sum(length)).first()[0] or 0
     return df.repartition(_tasks(df, size, task_bytes), *RECORD_KEY)
